@@ -1,23 +1,23 @@
 """Strict parsing of numeric text.
 
 These helpers take and return SQL text. They are applied to dozens of columns at a time, and one
-``selectExpr`` builds such a projection in a single call to the JVM.
+``selectExpr`` builds such a projection in a single call to the JVM. They are also kept short on
+purpose: the JVM only interprets a generated method of more than 8,000 bytes.
 """
 
-INFINITY = "double('inf')"
-
 # Spark's cast also takes NaN, hexadecimal, type suffixes (1d) and control characters as padding.
-# Each of those needs a character outside this set, and the cast checks the rest of the grammar.
-_DECIMAL_CHARACTERS = r"r'\A[0-9.eE+\- \t]++\z'"
-_INFINITY_WORD = r"r'\A[ \t]*[+-]?(?i:inf|infinity)[ \t]*\z'"
+# This pattern keeps those out, and the cast checks the rest of the grammar.
+_PLAUSIBLE_NUMBER = r"r'\A(?:[0-9.eE+\- \t]++|[ \t]*[+-]?(?i:inf|infinity)[ \t]*)\z'"
 
 
 def parse_number(text: str) -> str:
     """The double that ``text`` spells, or null. Infinite and overflowing numbers give an infinity."""
-    is_plausible = f"{text} RLIKE {_DECIMAL_CHARACTERS} OR {text} RLIKE {_INFINITY_WORD}"
-    return f"IF({is_plausible}, try_cast({text} AS DOUBLE), NULL)"
+    return f"IF({text} RLIKE {_PLAUSIBLE_NUMBER}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def finite(value: str) -> str:
-    """``value``, or null if it is infinite or NaN. Spark orders NaN above infinity."""
-    return f"IF(abs({value}) < {INFINITY}, {value}, NULL)"
+    """The double ``value``, or null if it is infinite or NaN.
+
+    The remainder by infinity is the value itself if that is finite and NaN if not, so ``value`` is evaluated once.
+    """
+    return f"nanvl(({value}) % double('inf'), NULL)"

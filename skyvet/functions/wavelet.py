@@ -4,6 +4,8 @@ One level of the transform is a linear map, so a whole Arrow batch of frames tak
 product. Spark SQL has no such product, and spelling it out generates more code than the JVM compiles.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -39,8 +41,8 @@ def detail_matrix(size: int) -> np.ndarray:
     return np.array([np.convolve(impulse, DAUBECHIES_8, mode="valid")[1::2] for impulse in impulses])
 
 
-def detail_entropy(frame: Column, size: int) -> Column:
-    """Shannon entropy, in bits, of the detail magnitudes of ``frame``, an array with the oldest sample first.
+def detail_entropy(size: int) -> Callable[[Column | str], Column]:
+    """A function from an array of samples, oldest first, to the Shannon entropy in bits of its detail magnitudes.
 
     A frame of fewer than ``size`` samples, or of zeros only, gives 0.
     """
@@ -57,4 +59,4 @@ def detail_entropy(frame: Column, size: int) -> Column:
             bits[is_full] = np.where(samples.any(axis=1), -np.vecdot(weights, np.log2(weights)), 0.0)
         return pa.array(bits)
 
-    return entropy(frame)
+    return entropy

@@ -74,7 +74,7 @@ class EpochFeatures:
 
 def feature_names(log: DataFrame) -> tuple[str, ...]:
     """The features that ``epoch_features`` makes from a log with these columns. No data is read."""
-    return tuple(_definitions(log, list(all_series_features().columns)))
+    return tuple(_definitions(log))
 
 
 def epoch_features(log: DataFrame, tags: Statistics | None = None) -> EpochFeatures:
@@ -84,9 +84,8 @@ def epoch_features(log: DataFrame, tags: Statistics | None = None) -> EpochFeatu
     statistic is 0. A labelled log also yields ``spoofed``; ``tags`` asks for more integer columns
     of that kind, each as a statistic and the SQL of its input.
     """
-    series_features = all_series_features()
-    channels = channel_rows(log, series_features)
-    definitions = _definitions(log, list(series_features.columns))
+    channels = channel_rows(log, all_series_features())
+    definitions = _definitions(log)
     tags = {**(EPOCH_LABEL if "spoofed" in log.columns else {}), **(tags or {})}
     arrays = {"features": list(definitions.values())} | {name: [statistic] for name, statistic in tags.items()}
     epochs = summarize_groups(channels.rows.where("epoch_time IS NOT NULL"), EPOCH, arrays, channels.whole_epochs)
@@ -94,12 +93,12 @@ def epoch_features(log: DataFrame, tags: Statistics | None = None) -> EpochFeatu
     return EpochFeatures(rows, tuple(definitions))
 
 
-def _definitions(log: DataFrame, series_names: Sequence[str]) -> dict[str, tuple[str, str]]:
+def _definitions(log: DataFrame) -> dict[str, tuple[str, str]]:
     """The statistic and input of every feature, by ascending name."""
     readings = [name for name in reading_names(log) if name not in IDENTIFYING_READINGS]
     definitions = {
         f"{name}_{statistic}": (statistic, quoted(name))
-        for name in (*readings, *SIGNAL_QUALITY, *series_names)
+        for name in (*readings, *SIGNAL_QUALITY, *all_series_features().columns)
         for statistic in ROLL_UP
     }
     # A cross-channel value is the same on all lines of an epoch: it is its own mean and extremes.

@@ -142,7 +142,7 @@ def fold_boundary_leakage(log: DataFrame) -> DataFrame:
     timed = log.where("epoch_time IS NOT NULL")
     lines = drop_corrupt_lines(timed).select(*LINE, plan_time_folds(epoch_labels(log)).fold)
     lookback = rolling_statistics().lookback
-    in_window = SeriesFeatures({"folds_seen": F.expr(trailing("bit_or(shiftleft(1, fold))", lookback + 1))}, lookback)
+    in_window = SeriesFeatures({"folds_seen": trailing("bit_or(shiftleft(1, fold))", lookback + 1)}, lookback)
     counts = [
         f"struct({fold} AS fold, count_if(fold != {fold}) AS train_epochs, "
         f"count_if(fold != {fold} AND getbit(folds_seen, {fold}) = 1) AS exposed_epochs)"
@@ -151,7 +151,7 @@ def fold_boundary_leakage(log: DataFrame) -> DataFrame:
     return (
         with_series_features(lines, in_window, plan_receiver_slices(timed))
         .rows.groupBy(*EPOCH, "fold")
-        .agg(F.bit_or("folds_seen").alias("folds_seen"))
+        .agg(F.expr("bit_or(int(folds_seen)) AS folds_seen"))
         .selectExpr(f"array({', '.join(counts)}) AS folds")
         .select(F.inline("folds"))
         .withColumn("exposed_share", ratio(F.col("exposed_epochs"), F.col("train_epochs")))

@@ -6,29 +6,46 @@ cross the network. A receiver too large for one task is cut into slices of time,
 borrows the few lines of other slices that its windows reach.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyvet.functions.numbers import INFINITY
+from skyvet.functions.numbers import finite
 from skyvet.functions.signal import with_signal_quality
 from skyvet.operators.cleaning import clean_log
 from skyvet.operators.windows import SeriesFeatures
 from skyvet.primitives.slices import SLICE, Slices, plan_slices
 from skyvet.schema import SERIES, quoted
 
+_FEWEST_LINES_PER_TASK = 5_000
+_MOST_LINES_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class ChannelRows:
     """Clean lines with their features, partitioned by slice.
 
     ``whole_epochs`` is false in the rare case that an epoch's lines lie in several partitions.
+    Spark forgets how rows are partitioned once they pass through Python, so further windows should
+    start from ``windowed``, where frames are not yet reduced, and end with ``reduce_frames``.
     """
 
-    rows: DataFrame
+    windowed: DataFrame
+    features: SeriesFeatures
     whole_epochs: bool
 
+    @property
+    def rows(self) -> DataFrame:
+        """The lines with all their features as numbers."""
+        return self.reduce_frames(self.windowed)
+
+    def reduce_frames(self, rows: DataFrame) -> DataFrame:
+        """Replace the gathered frames in ``rows`` by their features."""
+        reduced = rows.withColumns({name: reduce(name) for name, reduce in self.features.reducers.items()})
+        return reduced.withColumns({name: F.expr(_checked(name)) for name in self.features.reducers})
+
 
 def plan_receiver_slices(log: DataFrame) -> Slices:
     """Choose where to cut the log's large receivers: between seconds, unless one second is too large itself."""
@@ -41,25 +58,37 @@ def channel_rows(log: DataFrame, features: SeriesFeatures) -> ChannelRows:
 
 
 def with_series_features(lines: DataFrame, features: SeriesFeatures, slices: Slices) -> ChannelRows:
-    """Add ``features`` to clean lines. They are null on lines without a channel and where they overflow."""
+    """Add ``features`` to clean lines as doubles: null on lines without a channel and where they overflow."""
     rows = slices.assign(lines).withColumn("_borrowed", F.lit(False))
     if slices.is_split:
         in_cut_series = slices.assign(slices.in_split_groups(lines.where("channel IS NOT NULL")))
         rows = rows.unionByName(_borrowed_lines(in_cut_series, features).withColumn("_borrowed", F.lit(True)))
 
-    computed = (
-        rows.repartition(*slices.partition_keys)
-        .withColumns({**features.columns, "_bound": F.expr(f"IF(channel IS NULL, 0, {INFINITY})")})
+    columns = [
+        f"{window if name in features.reducers else _checked(window)} AS {name}"
+        for name, window in features.columns.items()
+    ]
+    windowed = (
+        rows.drop(*features.columns)
+        .repartition(_task_count(rows, slices), *slices.partition_keys)
+        .selectExpr("*", *columns)
         .where("NOT _borrowed")
-        .selectExpr(
-            *map(quoted, lines.columns),
-            SLICE,
-            *(f"IF(abs({name}) < _bound, {name}, NULL) AS {name}" for name in features.columns),
-        )
+        .drop("_borrowed")
     )
     # Under this setting Spark shuffles again by channel for the windows, which scatters the epochs.
     reshuffled = lines.sparkSession.conf.get("spark.sql.requireAllClusterKeysForDistribution").lower() == "true"
-    return ChannelRows(computed, whole_epochs=not (slices.splits_ties or reshuffled))
+    return ChannelRows(windowed, features, whole_epochs=not (slices.splits_ties or reshuffled))
+
+
+def _checked(value: str) -> str:
+    return f"IF(channel IS NULL, NULL, {finite(value)})"
+
+
+def _task_count(rows: DataFrame, slices: Slices) -> int:
+    """Size the shuffle by lines. Adaptive execution goes by bytes, and can't see how much work follows on each."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = min(configured, slices.total_rows / _FEWEST_LINES_PER_TASK)
+    return math.ceil(max(worthwhile, slices.total_rows / _MOST_LINES_PER_TASK, 2))
 
 
 def _borrowed_lines(rows: DataFrame, features: SeriesFeatures) -> DataFrame:
@@ -69,17 +98,16 @@ def _borrowed_lines(rows: DataFrame, features: SeriesFeatures) -> DataFrame:
     last lines of the series, which show whether enough lines follow that value to shift it.
     """
     along_series = "PARTITION BY receiver_id, channel ORDER BY epoch_time NULLS LAST, line_id"
-    edges = _edge_lines(rows, features).withColumns(
-        {
-            "_line": F.struct(*(quoted(name) for name in rows.columns if name != SLICE)),
-            "_followers": F.count("*").over(Window.partitionBy(*SERIES))
-            - F.expr(f"row_number() OVER ({along_series})"),
-        }
+    edges = _edge_lines(rows, features).selectExpr(
+        "*",
+        f"struct({', '.join(quoted(name) for name in rows.columns if name != SLICE)}) AS _line",
+        f"count(*) OVER (PARTITION BY receiver_id, channel) - row_number() OVER ({along_series}) AS _followers",
     )
     wanted_later = [f"{signal} IS NOT NULL" for signal in features.back_filled]
     wanted_later += [f"_followers = {count}" for count in range(features.lookahead)]
     later = ", ".join(f"lead(IF({wanted}, _line, NULL)) IGNORE NULLS OVER ({along_series})" for wanted in wanted_later)
-    earlier = f"collect_list(_line) OVER ({along_series} ROWS BETWEEN {max(features.lookback, 1)} PRECEDING AND 1 PRECEDING)"
+    just_before = f"ROWS BETWEEN {max(features.lookback, 1)} PRECEDING AND 1 PRECEDING"
+    earlier = f"collect_list(_line) OVER ({along_series} {just_before})"
     return edges.selectExpr(
         SLICE,
         f"IF(lag({SLICE}) OVER ({along_series}) != {SLICE}, {earlier}, array()) AS _earlier",

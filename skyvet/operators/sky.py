@@ -6,7 +6,7 @@ ones leave a single antenna, so they look alike and are disturbed together.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyvet.functions.numbers import finite
@@ -20,7 +20,6 @@ from skyvet.workspace import materialize
 
 # The statistics taken across the channels of an epoch, by input.
 _STATISTICS_BY_INPUT = {
-    "is_active": ("sum",),
     "cn0": ("std", "mean", "max", "min", "range"),
     "carrier_doppler_hz": ("std", "mean", "range"),
     "delta_metric": ("max", "std", "mean"),
@@ -34,24 +33,27 @@ _STATISTICS_BY_INPUT = {
 
 # Each column's statistic and the SQL of its input. Saved detectors know the mean absolute residual as a range.
 CROSS_CHANNEL = {
-    f"{value}_{statistic}": (statistic, value)
-    for value, statistics in _STATISTICS_BY_INPUT.items()
-    for statistic in statistics
-} | {"doppler_pseudo_residual_range": ("mean", "abs(doppler_pseudo_residual)")}
+    "is_active_sum": ("count", "is_active = 1"),
+    **{f"{value}_{kind}": (kind, value) for value, kinds in _STATISTICS_BY_INPUT.items() for kind in kinds},
+    "doppler_pseudo_residual_range": ("mean", "abs(doppler_pseudo_residual)"),
+}
 
 # An attack hits the whole receiver, so one spoofed line marks its epoch.
-EPOCH_LABEL = {"spoofed": ("max", "IF(spoofed = 1, 1, 0)")}
+EPOCH_LABEL = {"spoofed": ("any", "spoofed = 1")}
 
 # Below this a deviation is numerical noise, and nothing is divided by it.
 LEAST_DEVIATION = 1e-6
 
+# The first two take a condition; the others take a number and are null where they overflow.
 _AGGREGATES = {
-    "sum": "coalesce(sum({value}) {over}, 0)",
-    "mean": "avg({value}) {over}",
-    "std": "stddev_samp({value}) {over}",
+    "count": "count_if({value}) {over}",
+    "any": "max(IF({value}, 1, 0)) {over}",
+    "sum": finite("coalesce(sum({value}) {over}, 0)"),
+    "mean": finite("avg({value}) {over}"),
+    "std": finite("stddev_samp({value}) {over}"),
     "max": "max({value}) {over}",
     "min": "min({value}) {over}",
-    "range": "max({value}) {over} - min({value}) {over}",
+    "range": finite("max({value}) {over} - min({value}) {over}"),
 }
 
 Statistics = Mapping[str, tuple[str, str]]
@@ -59,12 +61,7 @@ Statistics = Mapping[str, tuple[str, str]]
 
 def aggregate_epochs(lines: DataFrame, statistics: Statistics, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per epoch of a batch or stream of lines. ``within`` names columns that are constant in an epoch."""
-    return (
-        lines.where("epoch_time IS NOT NULL")
-        .groupBy(*EPOCH, *within)
-        .agg(*map(F.expr, _aggregates(statistics)))
-        .selectExpr(*EPOCH, *(f"{finite('_' + name)} AS {name}" for name in statistics))
-    )
+    return lines.where("epoch_time IS NOT NULL").groupBy(*EPOCH, *within).agg(*_aggregates(statistics)).drop(*within)
 
 
 def epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame:
@@ -74,22 +71,25 @@ def epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame
 
 def with_epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame:
     """Put the statistics of its epoch on every line. Lines without a time get nulls."""
-    rows = channels.rows
+    rows = channels.windowed
+    kept = [quoted(name) for name in rows.columns if name != SLICE and name not in statistics]
     if channels.whole_epochs:
-        widened = rows.selectExpr("*", *_aggregates(statistics, f"OVER (PARTITION BY receiver_id, {SLICE}, epoch_time)"))
-    else:
-        # The slice salts the join: an oversized epoch sends one copy of its statistics to each of its slices.
-        per_slice = (
-            rows.where("epoch_time IS NOT NULL")
-            .groupBy(*EPOCH)
-            .agg(F.collect_set(SLICE).alias(SLICE), *map(F.expr, _aggregates(statistics)))
-            .withColumn(SLICE, F.explode(SLICE))
-        )
-        widened = rows.join(per_slice, [*EPOCH, SLICE], "left")
-    return widened.selectExpr(
-        *(quoted(name) for name in rows.columns if name != SLICE and name not in statistics),
-        *(f"IF(epoch_time IS NULL, NULL, {finite('_' + name)}) AS {name}" for name in statistics),
+        over = f"OVER (PARTITION BY receiver_id, {SLICE}, epoch_time)"
+        values = [
+            f"IF(epoch_time IS NULL, NULL, {_AGGREGATES[kind].format(value=value, over=over)}) AS {name}"
+            for name, (kind, value) in statistics.items()
+        ]
+        return channels.reduce_frames(rows.selectExpr(*kept, *values))
+
+    # The slice salts the join: an oversized epoch sends one copy of its statistics to each of its slices.
+    per_slice = (
+        rows.where("epoch_time IS NOT NULL")
+        .groupBy(*EPOCH)
+        .agg(F.collect_set(SLICE).alias(SLICE), *_aggregates(statistics))
+        .withColumn(SLICE, F.explode(SLICE))
     )
+    joined = rows.select(*kept, SLICE).join(per_slice, [*EPOCH, SLICE], "left")
+    return channels.reduce_frames(joined.select(*kept, *statistics))
 
 
 def cross_channel_stats(log: DataFrame, labelled: bool = False) -> DataFrame:
@@ -141,20 +141,18 @@ def raw_epochs(log: DataFrame) -> DataFrame:
 
 def active_channel_stats(log: DataFrame) -> DataFrame:
     """Spread of power and Doppler over the channels that track a satellite, whose likeness idle zeros would hide."""
-    lines = clean_log(log.where("epoch_time IS NOT NULL")).selectExpr(
-        *EPOCH,
-        "coalesce(pc > 0, false) AS active",
-        *(f"IF(pc > 0, {name}, NULL) AS {name}" for name in ("prn", "cn0", "carrier_doppler_hz")),
-    )
+    active_values = [f"IF(pc > 0, {name}, NULL) AS {name}" for name in ("prn", "cn0", "carrier_doppler_hz")]
     names = ("cn0_mean", "cn0_std", "cn0_range", "carrier_doppler_hz_std", "carrier_doppler_hz_range")
-    counts = {"active_rows": "count_if(active)", "idle_rows": "count_if(NOT active)", "satellites": "count(DISTINCT prn)"}
     return (
-        lines.groupBy(*EPOCH)
+        clean_log(log.where("epoch_time IS NOT NULL"))
+        .selectExpr(*EPOCH, "coalesce(pc > 0, false) AS active", *active_values)
+        .groupBy(*EPOCH)
         .agg(
-            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
-            *map(F.expr, _aggregates({name: CROSS_CHANNEL[name] for name in names})),
+            F.expr("count_if(active) AS active_rows"),
+            F.expr("count_if(NOT active) AS idle_rows"),
+            F.count_distinct("prn").alias("satellites"),
+            *_aggregates({name: CROSS_CHANNEL[name] for name in names}),
         )
-        .selectExpr(*EPOCH, *counts, *(f"{finite('_' + name)} AS {name}" for name in names))
     )
 
 
@@ -178,9 +176,8 @@ def range_doppler_disagreement(log: DataFrame) -> DataFrame:
     return materialize(epochs).orderBy(F.col("doppler_pseudo_residual_range").desc_nulls_last(), *EPOCH)
 
 
-def _aggregates(statistics: Statistics, over: str = "") -> list[str]:
-    """SQL for each statistic, named with a leading underscore until it is checked for overflow."""
+def _aggregates(statistics: Statistics) -> list[Column]:
     return [
-        f"{_AGGREGATES[statistic].format(value=value, over=over)} AS _{name}"
-        for name, (statistic, value) in statistics.items()
+        F.expr(f"{_AGGREGATES[kind].format(value=value, over='')} AS {name}")
+        for name, (kind, value) in statistics.items()
     ]

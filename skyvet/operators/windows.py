@@ -4,11 +4,10 @@ Frames count clean lines rather than seconds, and run on across gaps and changes
 Each family states how far it looks, so that a series can be computed in slices or in increments.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from skyvet.functions.wavelet import detail_entropy
 from skyvet.primitives.slices import SLICE
@@ -26,16 +25,18 @@ _ALONG_SERIES = f"PARTITION BY receiver_id, {SLICE}, channel ORDER BY epoch_time
 
 @dataclass(frozen=True)
 class SeriesFeatures:
-    """Window expressions by name, and the lines they need besides a line's own.
+    """SQL window expressions by name, and the lines they need besides a line's own.
 
     ``lookback`` counts preceding lines. For each ``back_filled`` signal the next line with a value
     is needed too, however far away, and whether up to ``lookahead`` lines follow that one.
+    A column that has an entry in ``reducers`` only gathers a frame, which that function turns into a number.
     """
 
-    columns: dict[str, Column]
+    columns: dict[str, str]
     lookback: int
     back_filled: tuple[str, ...] = ()
     lookahead: int = 0
+    reducers: dict[str, Callable[[str], Column]] = field(default_factory=dict)
 
     def __add__(self, other: "SeriesFeatures") -> "SeriesFeatures":
         return SeriesFeatures(
@@ -43,6 +44,7 @@ class SeriesFeatures:
             max(self.lookback, other.lookback),
             tuple(dict.fromkeys(self.back_filled + other.back_filled)),
             max(self.lookahead, other.lookahead),
+            self.reducers | other.reducers,
         )
 
 
@@ -70,7 +72,7 @@ def physics_residuals(wavelength_m: float = L1_WAVELENGTH_M, clock_lines: int =
         "tcd_deviation": f"tcd - {trailing('avg(tcd)', clock_lines)}",
         "doppler_pseudo_residual": f"{_change('pseudorange_m', 1)} + carrier_doppler_hz * {wavelength_m!r}D",
     }
-    return SeriesFeatures(_parse(formulas), lookback=max(clock_lines - 1, 2))
+    return SeriesFeatures(formulas, lookback=max(clock_lines - 1, 2))
 
 
 def rolling_statistics(signals: Sequence[str] = TRACKED_SIGNALS, sizes: Sequence[int] = (5, 20)) -> SeriesFeatures:
@@ -80,7 +82,7 @@ def rolling_statistics(signals: Sequence[str] = TRACKED_SIGNALS, sizes: Sequence
     deviations = {
         f"{signal}_rollstd{size}": f"coalesce({trailing(f'stddev_samp({signal})', size)}, 0)" for signal, size in frames
     }
-    return SeriesFeatures(_parse(means | deviations), lookback=max(sizes) - 1)
+    return SeriesFeatures(means | deviations, lookback=max(sizes) - 1)
 
 
 def lag_features(signals: Sequence[str] = TRACKED_SIGNALS, steps: Sequence[int] = (1, 3)) -> SeriesFeatures:
@@ -90,16 +92,13 @@ def lag_features(signals: Sequence[str] = TRACKED_SIGNALS, steps: Sequence[int]
     for signal, step in shifts:
         shifted = earlier(signal, step)
         formulas[f"{signal}_lag{step}"] = f"coalesce({shifted}, lead({shifted}) IGNORE NULLS OVER ({_ALONG_SERIES}))"
-    return SeriesFeatures(_parse(formulas), lookback=max(steps), back_filled=tuple(signals), lookahead=max(steps))
+    return SeriesFeatures(formulas, lookback=max(steps), back_filled=tuple(signals), lookahead=max(steps))
 
 
 def wavelet_entropy(signals: Sequence[str] = CORRELATORS, size: int = 16) -> SeriesFeatures:
     """Disorder of the last ``size`` values; 0 unless all of them exist and one differs from 0."""
-    columns = {
-        f"{signal}_spectral_entropy": detail_entropy(F.expr(trailing(f"collect_list({signal})", size)), size)
-        for signal in signals
-    }
-    return SeriesFeatures(columns, lookback=size - 1)
+    frames = {f"{signal}_spectral_entropy": trailing(f"collect_list({signal})", size) for signal in signals}
+    return SeriesFeatures(frames, lookback=size - 1, reducers=dict.fromkeys(frames, detail_entropy(size)))
 
 
 def all_series_features() -> SeriesFeatures:
@@ -109,7 +108,3 @@ def all_series_features() -> SeriesFeatures:
 
 def _change(signal: str, lines: int) -> str:
     return f"coalesce({signal} - {earlier(signal, lines)}, 0)"
-
-
-def _parse(formulas: dict[str, str]) -> dict[str, Column]:
-    return {name: F.expr(formula) for name, formula in formulas.items()}

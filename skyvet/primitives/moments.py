@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from skyvet.functions.arrays import from_matrix, to_matrix
 
-STATISTICS = ("mean", "std", "max", "min", "range", "sum", "zero")
+# Where each statistic lies in the result of _statistics. A condition counts as 1 or 0.
+_PLANES = {"mean": 0, "std": 1, "max": 2, "any": 2, "min": 3, "range": 4, "sum": 5, "count": 5, "zero": 6}
 
 # Moments have the shape (5, columns, groups): count, sum, squared deviations, maximum and minimum.
 _MOMENT_COUNT = 5
@@ -34,7 +35,7 @@ def summarize_groups(
     keys = list(keys)
     columns = list(dict.fromkeys(column for pairs in arrays.values() for _, column in pairs))
     picks = {
-        name: ([STATISTICS.index(statistic) for statistic, _ in pairs], [columns.index(column) for _, column in pairs])
+        name: ([_PLANES[statistic] for statistic, _ in pairs], [columns.index(column) for _, column in pairs])
         for name, pairs in arrays.items()
     }
 
@@ -112,7 +113,7 @@ def _merge(moments: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _statistics(moments: np.ndarray) -> np.ndarray:
-    """Every one of ``STATISTICS`` for every column and group."""
+    """Every statistic for every column and group."""
     count, total, squares, greatest, least = moments
     with np.errstate(all="ignore"):
         deviation = np.sqrt(squares / np.maximum(count - 1, 1))

@@ -17,13 +17,17 @@ from skyvet.workspace import materialize
 
 SLICE = "_slice"
 
-# Session setting that fixes the rows per slice instead of deriving them from the input's size.
+# Session setting that cuts every group into slices of this many rows, whatever the input's size.
 SLICE_ROWS_SETTING = "spark.skyvet.sliceRows"
 
-MIN_SLICE_ROWS = 100_000
-MAX_SLICE_ROWS = 4_000_000
+# A group is oversized above half a shuffle partition's share of the rows, held within these bounds.
+NEVER_CUT_ROWS = 100_000
+ALWAYS_CUT_ROWS = 4_000_000
 
-# Slices grow beyond MAX_SLICE_ROWS rather than outnumber this, which keeps the cuts to tens of megabytes.
+# Slices are much smaller than an oversized group, so that hashing them fills the partitions evenly.
+_SLICES_PER_OVERSIZED_GROUP = 16
+
+# Slices grow rather than outnumber this, which keeps the cuts to tens of megabytes.
 MAX_CUTS = 500_000
 
 _SAMPLES_PER_SLICE = 16
@@ -35,6 +39,7 @@ class Slices:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    total_rows: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
     splits_ties: bool = False
@@ -71,13 +76,14 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tie_
     here are read.
     """
     full_order = (*order, tie_break) if tie_break else tuple(order)
-    whole_groups = Slices(tuple(keys), full_order)
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    slice_rows = _slice_rows(rows, total or 0)
-    if not total or largest <= slice_rows:
+    total, largest = (size or 0 for size in rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first())
+    whole_groups = Slices(tuple(keys), full_order, total)
+    whole_rows, slice_rows = _sizes(rows, total)
+    if largest <= whole_rows:
         return whole_groups
 
-    cuts = materialize(_choose_cuts(rows, keys, full_order, tie_break is not None, slice_rows))
+    positions = rows.selectExpr(*keys, f"{_position(full_order)} AS _position")
+    cuts = materialize(_gather_cuts(_sample_cuts(positions, keys, whole_rows, slice_rows), keys, tie_break is not None))
     cut_count, most_cuts, splits_ties = cuts.selectExpr(
         "sum(size(_cuts))", "max(size(_cuts))", "bool_or(_splits_ties)"
     ).first()
@@ -86,39 +92,46 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tie_
     cuts = cuts.drop("_splits_ties")
     if cut_count <= 2 * MAX_CUTS:
         cuts = F.broadcast(cuts)
-    return Slices(tuple(keys), full_order, cuts, most_cuts, splits_ties)
+    return Slices(tuple(keys), full_order, total, cuts, most_cuts, splits_ties)
 
 
 def _position(order: Sequence[str]) -> str:
     return "struct(" + ", ".join(f"{term} AS term{number}" for number, term in enumerate(order)) + ")"
 
 
-def _slice_rows(rows: DataFrame, total: int) -> int:
-    """Half a shuffle partition's fair share, within what is worth a task and what fits one."""
+def _sizes(rows: DataFrame, total: int) -> tuple[int, int]:
+    """The most rows of a group that stays whole, and the rows per slice of one that doesn't."""
     conf = rows.sparkSession.conf
-    half_share = total // (2 * int(conf.get("spark.sql.shuffle.partitions")))
-    wanted = conf.get(SLICE_ROWS_SETTING, None) or min(max(half_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(int(wanted), math.ceil(total / MAX_CUTS))
-
-
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_tie_break: bool, slice_rows: int
-) -> DataFrame:
-    """One row per oversized group, with the ascending positions at which its slices begin."""
+    if fixed := conf.get(SLICE_ROWS_SETTING, None):
+        whole_rows = slice_rows = int(fixed)
+    else:
+        half_share = total // (2 * int(conf.get("spark.sql.shuffle.partitions")))
+        whole_rows = min(max(half_share, NEVER_CUT_ROWS), ALWAYS_CUT_ROWS)
+        slice_rows = whole_rows // _SLICES_PER_OVERSIZED_GROUP
+    least = math.ceil(total / MAX_CUTS)
+    return max(whole_rows, least), max(slice_rows, least)
+
+
+def _sample_cuts(positions: DataFrame, keys: Sequence[str], whole_rows: int, slice_rows: int) -> DataFrame:
+    """Evenly spaced positions in each group that, going by a hash sample, has more than ``whole_rows`` rows."""
     stride = max(slice_rows // _SAMPLES_PER_SLICE, 1)
-    along_group = Window.partitionBy(*keys).orderBy("_position")
-    cuts = (
-        rows.selectExpr(*keys, f"{_position(order)} AS _position")
-        .where(F.pmod(F.xxhash64(*keys, "_position"), F.lit(stride)) == 0)
-        .withColumn("_samples_before", F.row_number().over(along_group) - 1)
-        .where(f"_samples_before > 0 AND _samples_before % {slice_rows // stride} = 0")
+    group = Window.partitionBy(*keys)
+    return (
+        positions.where(F.pmod(F.xxhash64(*keys, "_position"), F.lit(stride)) == 0)
+        .withColumn("_earlier", F.row_number().over(group.orderBy("_position")) - 1)
+        .withColumn("_group_rows", F.count("*").over(group) * stride)
+        .where(f"_group_rows > {whole_rows} AND _earlier > 0 AND _earlier % {slice_rows // stride} = 0")
     )
+
+
+def _gather_cuts(cuts: DataFrame, keys: Sequence[str], has_tie_break: bool) -> DataFrame:
+    """One row per cut group, with the ascending positions at which its slices begin."""
     position, splits_ties = F.col("_position"), F.lit(False)
     if has_tie_break:
         # A null sorts first, so blanking the tie-break moves a cut in front of all rows that tie with it.
         tie_field = cuts.schema["_position"].dataType[-1]
         before_ties = position.withField(tie_field.name, F.lit(None).cast(tie_field.dataType))
-        splits_ties = before_ties.eqNullSafe(F.lag(before_ties).over(along_group))
+        splits_ties = before_ties.eqNullSafe(F.lag(before_ties).over(Window.partitionBy(*keys).orderBy("_position")))
         position = F.when(splits_ties, position).otherwise(before_ties)
     return (
         cuts.select(*keys, position.alias("_cut"), splits_ties.alias("_splits_ties"))

@@ -193,11 +193,12 @@ SELECT feature, quantile_cont(v, 0.5) FILTER (spoofed = 0) AS authentic_median,
 FROM ({TRAINING_FEATURE_VALUES}) GROUP BY feature
 """
 
+# Huge differences of opposite sign cancel in these means, so they are summed with compensation.
 FEATURE_DRIFT = f"""
 SELECT feature, train_mean, train_std, scoring_mean, scoring_std,
        CASE WHEN train_std >= 1e-6 THEN (scoring_mean - train_mean) / train_std END AS mean_shift
-FROM (SELECT feature, avg(v) AS train_mean, stddev_samp(v) AS train_std FROM ({TRAINING_FEATURE_VALUES}) GROUP BY 1)
-FULL JOIN (SELECT feature, avg(v) AS scoring_mean, stddev_samp(v) AS scoring_std
+FROM (SELECT feature, favg(v) AS train_mean, stddev_samp(v) AS train_std FROM ({TRAINING_FEATURE_VALUES}) GROUP BY 1)
+FULL JOIN (SELECT feature, favg(v) AS scoring_mean, stddev_samp(v) AS scoring_std
            FROM ({SCORING_FEATURE_VALUES}) GROUP BY 1) USING (feature)
 """
 

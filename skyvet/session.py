@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A task holds one quantile sketch per feature; Spark's default of 128 would make it sort instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # One feature job generates about 100 classes. With the default cache every batch compiles them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams accept lines of any age, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -46,8 +46,9 @@ class SkyStatistics(UpsertJob):
     keys = EPOCH
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        statistics = {name: pair for name, pair in CROSS_CHANNEL.items() if "doppler_pseudo_residual" not in name}
-        return aggregate_epochs(with_signal_quality(clean_log(stream)), {"channel_rows": ("sum", "1"), **statistics})
+        statistics = {"channel_rows": ("count", "true")}
+        statistics |= {name: pair for name, pair in CROSS_CHANNEL.items() if "doppler_pseudo_residual" not in name}
+        return aggregate_epochs(with_signal_quality(clean_log(stream)), statistics)
 
 
 class ScoreMonitor(UpsertJob):
