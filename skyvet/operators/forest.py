@@ -141,8 +141,8 @@ class Forest:
         def address(node_no: pd.Series) -> pd.MultiIndex:
             return pd.MultiIndex.from_arrays([table.model_id, table.tree_no, node_no.mask(is_leaf, table.node_no)])
 
-        numbering = address(table.node_no)
-        children = np.column_stack([numbering.get_indexer(address(side)) for side in (table.left_node, table.right_node)])
+        find = address(table.node_no).get_indexer
+        children = np.column_stack([find(address(table.left_node)), find(address(table.right_node))])
         place = {name: index for index, name in enumerate(names)}
         column = np.full(len(table), len(names))
         for model in self.models:

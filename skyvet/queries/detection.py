@@ -6,6 +6,7 @@ from skyvet.operators import episodes, scoring
 from skyvet.operators.evaluation import log_losses
 from skyvet.operators.features import epoch_features, feature_names
 from skyvet.plans import detect
+from skyvet.plans.ingest import ingest_uploads
 from skyvet.queries.inputs import scoring_log, training_log
 from skyvet.schema import EPOCH
 from skyvet.sources.detectors import load_detector, read_registry
@@ -50,6 +51,16 @@ def detect_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.predictions.select(*EPOCH, "spoofed", "confidence")
 
 
+def detect_in_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploaded CSV files, then write and return a prediction for every epoch of their accepted rows.
+
+    A receiver's files form one log, so its windows continue from file to file.
+    """
+    store = ingest_uploads(spark, table_path(data_dir, "log_uploads"), scratch_path(spark, "uploads"))
+    detection = detect.detect_spoofing(spark, store.log(), data_dir, scratch_path(spark, "predictions"))
+    return detection.predictions.select(*EPOCH, "spoofed", "confidence")
+
+
 def alarm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receiver of the scoring log, its unscored epochs, its alarms and their share."""
     log = scoring_log(spark, data_dir)

@@ -1,7 +1,12 @@
 """The results of ``skyvet.queries.detection`` in DuckDB SQL, walking the trees with a recursive join."""
 
 from skyvet.queries.evaluation_sql import LOSS, SPOOFED_F1, WEIGHTED_F1, adaptive, outcomes
-from skyvet.queries.features_sql import SCORING_FEATURE_NAMES, SCORING_FEATURE_VALUES, TRAINING_FEATURE_VALUES
+from skyvet.queries.features_sql import (
+    SCORING_FEATURE_NAMES,
+    SCORING_FEATURE_VALUES,
+    TRAINING_FEATURE_VALUES,
+    UPLOADED_FEATURE_VALUES,
+)
 
 _MODELS = """
 loaded AS (
@@ -106,6 +111,12 @@ SELECT receiver_id, epoch_time, coalesce(p > threshold, false)::INT AS spoofed,
 FROM ({_RAW_EPOCHS}) LEFT JOIN scores USING (receiver_id, epoch_time) LEFT JOIN usable USING (detector_id)
 """
 
+UPLOAD_PREDICTIONS = f"""
+WITH RECURSIVE {_walk(UPLOADED_FEATURE_VALUES, "is_current")}, {adaptive(_BATCH, "detector_id")}
+SELECT receiver_id, epoch_time, (p > threshold)::INT AS spoofed, p AS confidence
+FROM scores JOIN chosen USING (detector_id)
+"""
+
 ALARM_SUMMARY = f"""
 WITH RECURSIVE {_PREDICTIONS}
 SELECT receiver_id, count(*) AS epochs, count(*) - count(p) AS unscored_epochs, sum(spoofed)::BIGINT AS flagged_epochs,
@@ -141,7 +152,7 @@ DETECTOR_BACKTEST = f"""
 WITH RECURSIVE {_walk(TRAINING_FEATURE_VALUES, "true")}
 SELECT *, {SPOOFED_F1} AS spoofed_f1, {WEIGHTED_F1} AS weighted_f1
 FROM (SELECT detector_id, model_count, threshold, {outcomes("threshold")}
-      FROM scores JOIN epochs USING (receiver_id, epoch_time) JOIN usable USING (detector_id) GROUP BY ALL)
+      FROM scores JOIN epochs USING (receiver_id, epoch_time) RIGHT JOIN usable USING (detector_id) GROUP BY ALL)
 """
 
 DETECTOR_COMPARISON = f"""

@@ -11,7 +11,7 @@ _LABELLED = f"{_VALID} AND spoofed IN (0, 1)"
 
 SPOOFED_F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 AUTHENTIC_F1 = "coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0)"
-WEIGHTED_F1 = f"({AUTHENTIC_F1} * (tn + fp) + {SPOOFED_F1} * (fn + tp)) / (tn + fp + fn + tp)"
+WEIGHTED_F1 = f"coalesce(({AUTHENTIC_F1} * (tn + fp) + {SPOOFED_F1} * (fn + tp)) / nullif(tn + fp + fn + tp, 0), 0)"
 LOSS = "-ln(greatest(CASE WHEN spoofed = 1 THEN p ELSE 1 - p END, 1e-15))"
 
 
@@ -114,7 +114,8 @@ UNION ALL SELECT detector_id, setting, 'weighted_avg', sum(precision_score * sup
 """
 
 RANKING_QUALITY = f"""
-SELECT detector_id, count(*) FILTER (spoofed = 0) AS authentic_support, count(*) FILTER (spoofed = 1) AS spoofed_support,
+SELECT detector_id, count(*) FILTER (spoofed = 0) AS authentic_support,
+       count(*) FILTER (spoofed = 1) AS spoofed_support,
        (sum(mid_rank) FILTER (spoofed = 1) - spoofed_support * (spoofed_support + 1) / 2)
            / nullif(authentic_support * spoofed_support, 0) AS roc_area,
        avg(share_from_here) FILTER (spoofed = 1) AS average_precision

@@ -1,6 +1,14 @@
 """The results of ``skyvet.queries.features`` in DuckDB SQL, with one plain window per series."""
 
-from skyvet.queries.logs_sql import CLEAN_SCORING_LOG, CLEAN_TRACKING_LOG, EPOCH_LABELS, IS_INTACT, LINE, READINGS, finite
+from skyvet.queries.logs_sql import (
+    ACCEPTED_UPLOAD_ROWS,
+    CLEAN_SCORING_LOG,
+    CLEAN_TRACKING_LOG,
+    IS_INTACT,
+    LINE,
+    READINGS,
+    finite,
+)
 
 _SIGNALS = "cn0 carrier_doppler_hz carrier_phase pc delta_metric ratio_metric qsqm".split()
 _CORRELATORS = ("pc", "ec", "lc")
@@ -39,10 +47,11 @@ QUALITY = {
 }
 
 _RANGE_RATE = "coalesce(pseudorange_m - lag(pseudorange_m) OVER series, 0)"
+_PHASE_RATE = "carrier_phase - carrier_phase_1"
 PHYSICS = {
     "doppler_rate": "coalesce(carrier_doppler_hz - carrier_doppler_hz_1, 0)",
     "pseudorange_rate": _RANGE_RATE,
-    "carrier_phase_acc": "coalesce(carrier_phase - carrier_phase_1 - lag(carrier_phase - carrier_phase_1) OVER series, 0)",
+    "carrier_phase_acc": f"coalesce({_PHASE_RATE} - lag({_PHASE_RATE}) OVER series, 0)",
     "tcd_deviation": f"tcd - avg(tcd) {_frame(10)}",
     "doppler_pseudo_residual": f"{_RANGE_RATE} + carrier_doppler_hz * 0.1903e0",
 }
@@ -122,6 +131,12 @@ FROM lines JOIN sky USING (receiver_id, epoch_time) GROUP BY receiver_id, epoch_
 """
 
 
+def _feature_values(clean: str, names: list[str]) -> str:
+    return f"""
+SELECT * EXCLUDE (features), unnest({names}) AS feature, unnest(features) AS v FROM ({_epoch_features(clean, names)})
+"""
+
+
 def _line_values(formulas: dict[str, str]) -> str:
     return f"SELECT {LINE}, {', '.join(formulas)} FROM ({with_series_values(CLEAN_TRACKING_LOG, formulas)})"
 
@@ -170,13 +185,10 @@ FROM lines LEFT JOIN sky USING (receiver_id, epoch_time)
 TRAINING_FEATURES = _epoch_features(CLEAN_TRACKING_LOG, TRAINING_FEATURE_NAMES)
 SCORING_FEATURES = f"SELECT * EXCLUDE (spoofed) FROM ({_epoch_features(CLEAN_SCORING_LOG, SCORING_FEATURE_NAMES)})"
 
-TRAINING_FEATURE_VALUES = f"""
-SELECT * EXCLUDE (features), unnest({TRAINING_FEATURE_NAMES}) AS feature, unnest(features) AS v
-FROM ({TRAINING_FEATURES})
-"""
-SCORING_FEATURE_VALUES = f"""
-SELECT * EXCLUDE (features), unnest({SCORING_FEATURE_NAMES}) AS feature, unnest(features) AS v FROM ({SCORING_FEATURES})
-"""
+TRAINING_FEATURE_VALUES = _feature_values(CLEAN_TRACKING_LOG, TRAINING_FEATURE_NAMES)
+SCORING_FEATURE_VALUES = _feature_values(CLEAN_SCORING_LOG, SCORING_FEATURE_NAMES)
+_UPLOADED_LOG = f"SELECT [upload_id, line_no] AS line_id, * FROM ({ACCEPTED_UPLOAD_ROWS})"
+UPLOADED_FEATURE_VALUES = _feature_values(_UPLOADED_LOG, TRAINING_FEATURE_NAMES)
 
 REFRESHED_FEATURES = f"""
 SELECT * FROM ({TRAINING_FEATURES}) JOIN (

@@ -10,7 +10,7 @@ from skyvet.plans.prepare import open_log
 from skyvet.queries.inputs import scoring_log, training_log
 from skyvet.schema import LINE, READINGS
 from skyvet.sources.tables import read_table, table_path
-from skyvet.workspace import scratch_path
+from skyvet.workspace import materialize, scratch_path
 
 
 def clean_tracking_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def ingest_log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file, how its header compares with the expected one and what becomes of its lines."""
-    files = uploads.check_headers(uploads.distinct_files(read_table(spark, data_dir, "log_uploads")))
+    files = materialize(uploads.check_headers(uploads.distinct_files(read_table(spark, data_dir, "log_uploads"))))
     return uploads.validation_report(files, uploads.data_lines(files))

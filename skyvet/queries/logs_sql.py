@@ -42,19 +42,16 @@ FROM (SELECT receiver_id, epoch_time, {IS_INTACT} AS intact FROM training_log)
 GROUP BY receiver_id
 """
 
-_CELLS = " UNION ALL ".join(
-    f"SELECT '{log}' AS log_name, '{name}' AS reading, {name} AS cell FROM {log}"
-    for log, names in (("training_log", READINGS), ("scoring_log", [*READINGS, "agc_db"]))
-    for name in names
-)
-
-COLUMN_QUALITY_PROFILE = f"""
-SELECT log_name, reading, count(*) FILTER (cell IS NULL) AS null_values,
+COLUMN_QUALITY_PROFILE = "UNION ALL".join(
+    f"""
+SELECT '{log}' AS log_name, '{name}' AS reading, count(*) FILTER (cell IS NULL) AS null_values,
        count(cell) FILTER (NOT is_number) AS bad_values, count(*) FILTER (is_number AND v IS NULL) AS infinite_values,
        count(v) AS finite_values, count(*) FILTER (v = 0) AS zero_values, min(v) AS min_value, max(v) AS max_value
-FROM (SELECT *, {is_number("cell")} AS is_number, {number("cell")} AS v FROM ({_CELLS}))
-GROUP BY log_name, reading
+FROM (SELECT {name} AS cell, {is_number(name)} AS is_number, {number(name)} AS v FROM {log})
 """
+    for log, names in (("training_log", READINGS), ("scoring_log", [*READINGS, "agc_db"]))
+    for name in names
+)
 
 DELIVERY_AUDIT = f"""
 WITH keyed AS (SELECT * FROM training_log WHERE epoch_time IS NOT NULL AND channel IS NOT NULL),

@@ -35,11 +35,8 @@ def conform_log(log: DataFrame) -> DataFrame:
     """Give a log the library's column names, and fail if it lacks a key or a measurement.
 
     Names are matched whatever their case and padding, and ``time`` stands for ``epoch_time``.
-    Ingested uploads pass as a log too: a line's upload and its number there serve as its id.
     """
     log = _standard_names(log)
-    if "line_id" not in log.columns and {"upload_id", "line_no"} <= set(log.columns):
-        log = log.withColumn("line_id", F.struct("upload_id", "line_no")).drop("upload_id", "line_no")
     absent = [name for name in (*LINE, *MEASUREMENTS) if name not in log.columns]
     if absent:
         raise ValueError(f"The tracking log lacks these columns: {', '.join(absent)}.")

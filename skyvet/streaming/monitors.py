@@ -15,7 +15,9 @@ from skyvet.operators.diagnostics import valid_scores
 from skyvet.operators.registry import with_stored_threshold
 from skyvet.operators.sky import CROSS_CHANNEL, aggregate_epochs
 from skyvet.schema import EPOCH
+from skyvet.sources.batches import newest_versions
 from skyvet.streaming.base import UpsertJob
+from skyvet.workspace import materialize
 
 LATE_AFTER_SECONDS = 60
 
@@ -61,15 +63,41 @@ class ScoreMonitor(UpsertJob):
         self.detectors = detectors
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scores = valid_scores(stream).select("detector_id", *EPOCH, "p").dropDuplicates(["detector_id", *EPOCH])
+        """The scores that no earlier batch brought.
+
+        An aggregate merges copies before the shuffle, where ``dropDuplicates`` would send them all to
+        one task. The current timestamp marks the batch: Spark keeps it when a batch is run again.
+        """
         return (
-            with_stored_threshold(scores, self.detectors)
-            .groupBy("detector_id", period_start(F.col("epoch_time"), HOUR).alias("hour_start"))
-            .agg(
-                F.count("*").alias("scores"),
-                F.avg("p").alias("p_mean"),
-                F.max("p").alias("p_max"),
-                F.expr("count_if(p > stored_threshold) AS alarms"),
-                F.expr("bool_and(p < stored_threshold) AS all_below"),
-            )
+            valid_scores(stream)
+            .withColumn("seen", F.current_timestamp())
+            .groupBy("detector_id", *EPOCH)
+            .agg(F.max("p").alias("p"), (F.min("seen") == F.max("seen")).alias("is_new"))
+            .where("is_new")
+        )
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add the new scores to what the earlier batches stored for their hours."""
+        single_scores = with_stored_threshold(batch, self.detectors).select(
+            "detector_id",
+            period_start(F.col("epoch_time"), HOUR).alias("hour_start"),
+            *map(F.expr, ["1 AS scores", "p AS p_mean", "p AS p_max"]),
+            F.expr("int(p > stored_threshold) AS alarms"),
+            F.expr("p < stored_threshold AS all_below"),
+        )
+        added = self._pooled(single_scores)
+        earlier = [stored for stored in self.table.batch_ids() if stored < batch_id]
+        if not earlier:
+            return added
+        added = materialize(added)
+        versions = self.table.read(earlier).join(added, list(self.keys), "left_semi")
+        return self._pooled(newest_versions(versions, self.keys).unionByName(added))
+
+    def _pooled(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self.keys).agg(
+            F.sum("scores").alias("scores"),
+            F.expr("sum(p_mean * scores) / sum(scores) AS p_mean"),
+            F.max("p_max").alias("p_max"),
+            F.sum("alarms").alias("alarms"),
+            F.bool_and("all_below").alias("all_below"),
         )

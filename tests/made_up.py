@@ -158,8 +158,9 @@ def awkward_scores() -> list[tuple]:
             for second in range(86_400 - 40, 86_400 + 40 * receiver):
                 label = int(detector != 5 and (second + 3 * receiver) % 25 < 9)
                 p = shape(min(max(chance.gauss(0.3 + 0.35 * label, 0.22), 0.0), 1.0))
-                label, p = chance.choice([(label, p)] * 30 + [(None, p), (label, None), (label, math.nan), (label, 1.5)])
-                rows += [(detector, receiver, second, second % 5 % detector, label, p)] * chance.choice([1] * 9 + [0, 3])
+                flawed = [(None, p), (label, None), (label, math.nan), (label, 1.5)]
+                row = (detector, receiver, second, second % 5 % detector, *chance.choice([(label, p)] * 30 + flawed))
+                rows += [row] * chance.choice([1] * 9 + [0, 3])
     return [*rows, (7, 1, 0, 2, 1, 0.9)]
 
 
@@ -188,7 +189,9 @@ def awkward_detectors() -> dict[str, list]:
     return {"detectors": detectors, "fold_models": models, "tree_nodes": nodes}
 
 
-CSV_HEADER = "time,channel,PRN,Carrier_Doppler_hz,Pseudorange_m,RX_time,TOW,Carrier_phase,EC,LC,PC,PIP,PQP,TCD,CN0,spoofed"
+CSV_HEADER = (
+    "time,channel,PRN,Carrier_Doppler_hz,Pseudorange_m,RX_time,TOW,Carrier_phase,EC,LC,PC,PIP,PQP,TCD,CN0,spoofed"
+)
 CSV_LINE = "100,ch0,7,-250.5,2e7,1,2,3,4,5,6,7,8,9,40,1"
 
 

@@ -47,6 +47,7 @@ STATEMENTS = {
     detection.aligned_features: detection_sql.ALIGNED_FEATURES,
     detection.ensemble_scores: detection_sql.ENSEMBLE_SCORES,
     detection.detect_spoofing: detection_sql.PREDICTIONS,
+    detection.detect_in_uploads: detection_sql.UPLOAD_PREDICTIONS,
     detection.alarm_summary: detection_sql.ALARM_SUMMARY,
     detection.alarm_episodes: detection_sql.ALARM_EPISODES,
     detection.explain_alarms: detection_sql.ALARM_EXPLANATIONS,

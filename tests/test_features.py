@@ -25,7 +25,8 @@ def series_of(spark, features, **columns):
 def test_only_plain_numbers_parse(spark):
     numbers = {"5.": 5.0, ".5": 0.5, "1E-3": 0.001, "+2": 2.0, " \t-7.25 ": -7.25, "1e-999": 0.0}
     # Corrupt text, made up for the test.
-    junk = ["", " ", "NaN", "1d", "2f", "0x1p3", "12,5", "1 2", "1e", ".", "--1", "5\n", "\r5", "４１", "1_000", "9" * 400]
+    junk = ["", " ", "NaN", "1d", "2f", "0x1p3", "12,5", "1 2", "1e", ".", "--1", "1_000"]
+    junk += ["5\n", "\r5", "４１", "9" * 400]
     parsed = clean_log(log_of(spark, cn0=[*numbers, *junk])).orderBy("line_id").toArrow()["cn0"].to_pylist()
     assert parsed == [*numbers.values(), *[None] * len(junk)]
 
@@ -99,7 +100,8 @@ def test_wavelet_entropy(spark):
 
 
 def test_idle_channels_count_in_the_statistics_of_an_epoch(spark):
-    log = log_of(spark, epoch_time=[9] * 3, channel=["a", "b", None], cn0=[40, 44, 0], pc=[5, 7, 0], spoofed=[0, 1, None])
+    keys = {"epoch_time": [9, 9, 9], "channel": ["ch0", "ch1", None]}
+    log = log_of(spark, **keys, cn0=[40, 44, 0], pc=[5, 7, 0], spoofed=[0, 1, None])
     epoch = sky.cross_channel_stats(log, labelled=True).first()
     found = (epoch.is_active_sum, epoch.cn0_mean, epoch.cn0_std, epoch.cn0_range, epoch.pc_sum, epoch.spoofed)
     assert found == pytest.approx((2, 28, 24.331050, 44, 12, 1))

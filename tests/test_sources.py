@@ -5,8 +5,9 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyvet.operators import sky
+from skyvet.operators import sky, uploads
 from skyvet.operators.cleaning import clean_log
 from skyvet.operators.features import EpochFeatures
 from skyvet.operators.registry import NoDetectorError
@@ -67,7 +68,8 @@ def test_a_saved_detector_loads_unchanged_and_replaces_the_earlier_one(spark, aw
     save_detector(older, str(tmp_path))
     save_detector(replace(current, threshold=0.5200000000000001), str(tmp_path))
     loaded = load_detector(spark, str(tmp_path))
-    assert (loaded.detector_id, loaded.threshold, loaded.forest.models) == (3, 0.5200000000000001, current.forest.models)
+    assert (loaded.detector_id, loaded.threshold) == (3, 0.5200000000000001)
+    assert loaded.forest.models == current.forest.models
     assert_same_rows(loaded.forest.nodes, current.forest.nodes)
     stored = "".join(path.read_text() for path in (tmp_path / "threshold.json").glob("*.json"))
     assert json.loads(stored)["threshold"] == 0.5200000000000001
@@ -121,16 +123,26 @@ def test_a_folder_of_files_is_ingested_once(spark, tmp_path):
         ("missing_columns", "short.csv", None),
         ("overlong", "day é+1.csv", 4),
     ]
-    assert sky.cross_channel_stats(conform_log(store.accepted())).count() == 2
+    assert sky.cross_channel_stats(store.log()).count() == 2
+
+
+def test_the_lines_of_a_huge_file_are_parsed_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    count = uploads.LARGE_FILE_BYTES // len(CSV_LINE)
+    rows = [(1, 1, "huge.csv", made_up.moment(0), "\n".join([CSV_HEADER, *[CSV_LINE] * count]))]
+    files = uploads.check_headers(uploads.distinct_files(spark.createDataFrame(made_up.table("log_uploads", rows))))
+    tasks = uploads.accepted_rows(uploads.data_lines(files)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(lines for _, lines in tasks) == count
+    assert max(lines for _, lines in tasks) < count / 4
 
 
 def test_an_ingest_that_stopped_before_its_ledger_leaves_no_trace(spark, awkward_dir, tmp_path):
-    uploads = read_table(spark, awkward_dir, "log_uploads")
+    deliveries = read_table(spark, awkward_dir, "log_uploads")
     store = UploadStore(spark, str(tmp_path))
-    store.ingest(uploads.where("upload_id = 1"))
+    store.ingest(deliveries.where("upload_id = 1"))
     BatchTable(spark, str(tmp_path / "accepted")).write(store.accepted(), 1)
     assert store.accepted().count() == 1
-    store.ingest(uploads)
+    store.ingest(deliveries)
     keys = [(row.upload_id, row.line_no) for row in store.accepted().collect()]
     assert len(keys) == len(set(keys)) == sum(row.accepted_lines for row in store.ledger().collect())
 

@@ -5,6 +5,7 @@ import pytest
 from skyvet.primitives.joins import BROADCAST_ROWS_SETTING
 from skyvet.primitives.slices import SLICE_ROWS_SETTING
 from skyvet.queries import detection, evaluation, features, logs, training
+from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 from tests.statements import STATEMENTS
 
@@ -68,6 +69,21 @@ def test_with_more_nodes_than_may_be_broadcast(spark, configure, awkward_dir, qu
     check(spark, query, awkward_dir)
 
 
+@each_of(
+    logs.column_quality_profile,
+    logs.ingest_log_uploads,
+    features.build_training_features,
+    training.fold_boundary_leakage,
+    evaluation.adaptive_threshold,
+    detection.detect_spoofing,
+    detection.backtest_detectors,
+)
+def test_on_empty_tables(spark, tmp_path, query):
+    empty = dict.fromkeys(["training_log", "scoring_log", "log_uploads", "validation_scores"], [])
+    folder = made_up.write_tables(tmp_path, **empty, **made_up.awkward_detectors())
+    assert_same_rows(query(spark, folder), run_sql(STATEMENTS[query], folder))
+
+
 def test_arrival_times_ignore_the_session_zone(spark, configure, awkward_dir):
     configure("spark.sql.session.timeZone", "America/St_Johns")
     check(spark, logs.delivery_audit, awkward_dir)
