@@ -4,13 +4,10 @@ One level of the transform is a linear map, so a whole Arrow batch of frames tak
 product. Spark SQL has no such product, and spelling it out generates more code than the JVM compiles.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+
+from skyvet.functions.arrays import to_matrix
 
 # High-pass decomposition filter of the Daubechies wavelet with eight vanishing moments.
 DAUBECHIES_8 = (
@@ -41,22 +38,16 @@ def detail_matrix(size: int) -> np.ndarray:
     return np.array([np.convolve(impulse, DAUBECHIES_8, mode="valid")[1::2] for impulse in impulses])
 
 
-def detail_entropy(size: int) -> Callable[[Column | str], Column]:
-    """A function from an array of samples, oldest first, to the Shannon entropy in bits of its detail magnitudes.
+def detail_entropy(frames: pa.Array, size: int) -> pa.Array:
+    """Shannon entropy, in bits, of the detail magnitudes of each frame, a list with the oldest sample first.
 
-    A frame of fewer than ``size`` samples, or of zeros only, gives 0.
+    A frame of fewer than ``size`` samples, or of zeros only, gives 0. A null frame or an overflow gives null.
     """
-    transform = detail_matrix(size)
-
-    @F.arrow_udf(DoubleType())
-    def entropy(frames: pa.Array) -> pa.Array:
-        is_full = frames.value_lengths().fill_null(0).to_numpy() == size
-        samples = frames.filter(is_full).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-        bits = np.zeros(len(frames))
-        with np.errstate(all="ignore"):
-            weights = np.abs(samples @ transform) + _WEIGHT_FLOOR
-            weights /= weights.sum(axis=1, keepdims=True)
-            bits[is_full] = np.where(samples.any(axis=1), -np.vecdot(weights, np.log2(weights)), 0.0)
-        return pa.array(bits)
-
-    return entropy
+    is_full = frames.value_lengths().fill_null(0).to_numpy() == size
+    samples = to_matrix(frames.filter(is_full), size)
+    bits = np.zeros(len(frames))
+    with np.errstate(all="ignore"):
+        weights = np.abs(samples @ detail_matrix(size)) + _WEIGHT_FLOOR
+        weights /= weights.sum(axis=1, keepdims=True)
+        bits[is_full] = np.where(samples.any(axis=1), -np.vecdot(weights, np.log2(weights)), 0.0)
+    return pa.array(bits, mask=frames.is_null().to_numpy(zero_copy_only=False) | ~np.isfinite(bits))

@@ -7,10 +7,13 @@ borrows the few lines of other slices that its windows reach.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from skyvet.functions.numbers import finite
 from skyvet.functions.signal import with_signal_quality
@@ -43,8 +46,7 @@ class ChannelRows:
 
     def reduce_frames(self, rows: DataFrame) -> DataFrame:
         """Replace the gathered frames in ``rows`` by their features."""
-        reduced = rows.withColumns({name: reduce(name) for name, reduce in self.features.reducers.items()})
-        return reduced.withColumns({name: F.expr(_checked(name)) for name in self.features.reducers})
+        return rows.withColumns({name: _reduced(name, reducer) for name, reducer in self.features.reducers.items()})
 
 
 def plan_receiver_slices(log: DataFrame) -> Slices:
@@ -65,7 +67,7 @@ def with_series_features(lines: DataFrame, features: SeriesFeatures, slices: Sli
         rows = rows.unionByName(_borrowed_lines(in_cut_series, features).withColumn("_borrowed", F.lit(True)))
 
     columns = [
-        f"{window if name in features.reducers else _checked(window)} AS {name}"
+        f"IF(channel IS NULL, NULL, {window if name in features.reducers else finite(window)}) AS {name}"
         for name, window in features.columns.items()
     ]
     windowed = (
@@ -80,8 +82,12 @@ def with_series_features(lines: DataFrame, features: SeriesFeatures, slices: Sli
     return ChannelRows(windowed, features, whole_epochs=not (slices.splits_ties or reshuffled))
 
 
-def _checked(value: str) -> str:
-    return f"IF(channel IS NULL, NULL, {finite(value)})"
+def _reduced(name: str, reducer: Callable[[pa.Array], pa.Array]) -> Column:
+    @F.arrow_udf(DoubleType())
+    def reduce_frames(frames: pa.Array) -> pa.Array:
+        return reducer(frames)
+
+    return reduce_frames(name)
 
 
 def _task_count(rows: DataFrame, slices: Slices) -> int:

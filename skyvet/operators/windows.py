@@ -6,8 +6,9 @@ Each family states how far it looks, so that a series can be computed in slices
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column
+import pyarrow as pa
 
 from skyvet.functions.wavelet import detail_entropy
 from skyvet.primitives.slices import SLICE
@@ -29,14 +30,14 @@ class SeriesFeatures:
 
     ``lookback`` counts preceding lines. For each ``back_filled`` signal the next line with a value
     is needed too, however far away, and whether up to ``lookahead`` lines follow that one.
-    A column that has an entry in ``reducers`` only gathers a frame, which that function turns into a number.
+    A column that has an entry in ``reducers`` only gathers frames, which that Arrow function turns into numbers.
     """
 
     columns: dict[str, str]
     lookback: int
     back_filled: tuple[str, ...] = ()
     lookahead: int = 0
-    reducers: dict[str, Callable[[str], Column]] = field(default_factory=dict)
+    reducers: dict[str, Callable[[pa.Array], pa.Array]] = field(default_factory=dict)
 
     def __add__(self, other: "SeriesFeatures") -> "SeriesFeatures":
         return SeriesFeatures(
@@ -98,7 +99,7 @@ def lag_features(signals: Sequence[str] = TRACKED_SIGNALS, steps: Sequence[int]
 def wavelet_entropy(signals: Sequence[str] = CORRELATORS, size: int = 16) -> SeriesFeatures:
     """Disorder of the last ``size`` values; 0 unless all of them exist and one differs from 0."""
     frames = {f"{signal}_spectral_entropy": trailing(f"collect_list({signal})", size) for signal in signals}
-    return SeriesFeatures(frames, lookback=size - 1, reducers=dict.fromkeys(frames, detail_entropy(size)))
+    return SeriesFeatures(frames, lookback=size - 1, reducers=dict.fromkeys(frames, partial(detail_entropy, size=size)))
 
 
 def all_series_features() -> SeriesFeatures:

@@ -6,7 +6,7 @@ Arrow batch is reduced with a few array operations. The partial results merge, s
 batch at a time however large a group is.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,20 @@ _Keyed = tuple[pa.RecordBatch, np.ndarray]
 
 
 def summarize_groups(
-    rows: DataFrame, keys: Sequence[str], arrays: Mapping[str, Sequence[tuple[str, str]]], colocated: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    arrays: Mapping[str, Sequence[tuple[str, str]]],
+    colocated: bool = False,
+    reducers: Mapping[str, Callable[[pa.Array], pa.Array]] | None = None,
 ) -> DataFrame:
     """One row per group, with an array of doubles for each entry of ``arrays``.
 
     An array lists pairs of a statistic and the SQL of its input. Null and non-finite values are
     skipped, ``std`` is the sample deviation, and an undefined statistic is 0. Keys must not be null.
     Set ``colocated`` if every group already lies within one partition: nothing is shuffled then.
+    An input named in ``reducers`` is first turned into numbers by that function, in the same pass.
     """
-    keys = list(keys)
+    keys, reducers = list(keys), reducers or {}
     columns = list(dict.fromkeys(column for pairs in arrays.values() for _, column in pairs))
     picks = {
         name: ([_PLANES[statistic] for statistic, _ in pairs], [columns.index(column) for _, column in pairs])
@@ -40,7 +45,9 @@ def summarize_groups(
     }
 
     def read_values(batch: pa.RecordBatch) -> np.ndarray:
-        return _of_values(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[len(keys) :]]))
+        inputs = zip(columns, batch.columns[len(keys) :])
+        numbers = [reducers[column](values) if column in reducers else values for column, values in inputs]
+        return _of_values(np.stack([values.to_numpy(zero_copy_only=False) for values in numbers]))
 
     def read_moments(batch: pa.RecordBatch) -> np.ndarray:
         return to_matrix(batch["moments"], _MOMENT_COUNT * len(columns)).T.reshape(_MOMENT_COUNT, len(columns), -1)
@@ -62,7 +69,8 @@ def summarize_groups(
         fields = [*(source.schema[key] for key in keys), *(StructField(n, ArrayType(DoubleType())) for n in names)]
         return source.sortWithinPartitions(*keys).mapInArrow(reduce_groups, StructType(fields))
 
-    values = rows.selectExpr(*keys, *(f"double({column}) AS _{index}" for index, column in enumerate(columns)))
+    typed = [column if column in reducers else f"double({column})" for column in columns]
+    values = rows.selectExpr(*keys, *(f"{value} AS _{index}" for index, value in enumerate(typed)))
     if colocated:
         return reduce_partitions(values, read_values, write_statistics, list(arrays))
     partial = reduce_partitions(values, read_values, write_moments, ["moments"])
