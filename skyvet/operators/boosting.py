@@ -24,7 +24,7 @@ from skyvet.workspace import materialize, scratch_path
 CONCURRENT_FITS = 10
 
 _MAX_EPOCHS_PER_TASK = 200_000
-_EPOCHS_WORTH_A_SECOND_TASK = 4_000
+_HISTOGRAM_COST_IN_EPOCHS = 4_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class TrainingSet:
         """
         folds = tuple(sorted(fold_class_weights(groups).collect()))
         count = sum(fold.validation_authentic + fold.validation_spoofed for fold in folds)
-        tasks = math.ceil(max(count / _MAX_EPOCHS_PER_TASK, math.sqrt(count / _EPOCHS_WORTH_A_SECOND_TASK), 1))
+        tasks = math.ceil(max(count / _MAX_EPOCHS_PER_TASK, math.sqrt(count / _HISTOGRAM_COST_IN_EPOCHS), 2))
         rows = epochs.rows.select(*EPOCH, "fold", "spoofed", "features").repartition(tasks, *EPOCH)
         return cls(epochs.with_rows(materialize(rows.sortWithinPartitions(*EPOCH))), folds)
 

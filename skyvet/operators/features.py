@@ -89,6 +89,8 @@ def epoch_features(log: DataFrame, tags: Statistics | None = None) -> EpochFeatu
     tags = {**(EPOCH_LABEL if "spoofed" in log.columns else {}), **(tags or {})}
     arrays = {"features": list(definitions.values())} | {name: [statistic] for name, statistic in tags.items()}
     lines = channels.windowed.where("epoch_time IS NOT NULL")
+    if channels.whole_epochs:
+        lines = channels.partition(lines)
     epochs = summarize_groups(lines, EPOCH, arrays, channels.whole_epochs, channels.features.reducers)
     rows = epochs.selectExpr(*EPOCH, "features", *(f"int({name}[0]) AS {name}" for name in tags))
     return EpochFeatures(rows, tuple(definitions))

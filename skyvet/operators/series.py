@@ -25,12 +25,17 @@ from skyvet.schema import SERIES, quoted
 _FEWEST_LINES_PER_TASK = 5_000
 _MOST_LINES_PER_TASK = 2_000_000
 
+# Beyond this, keeping track of a shuffle's blocks costs more than letting larger tasks spill.
+_MOST_TASKS = 200_000
+
 
 @dataclass(frozen=True)
 class ChannelRows:
     """Clean lines with their features, partitioned by slice.
 
-    ``whole_epochs`` is false in the rare case that an epoch's lines lie in several partitions.
+    ``partition`` asks for that partitioning again, which costs no shuffle as long as it still holds.
+    ``whole_epochs`` is false in the rare case that it splits an epoch.
+
     Spark forgets how rows are partitioned once they pass through Python, so further windows should
     start from ``windowed``, where frames are not yet reduced, and end with ``reduce_frames``.
     """
@@ -38,6 +43,7 @@ class ChannelRows:
     windowed: DataFrame
     features: SeriesFeatures
     whole_epochs: bool
+    partition: Callable[[DataFrame], DataFrame]
 
     @property
     def rows(self) -> DataFrame:
@@ -65,21 +71,19 @@ def with_series_features(lines: DataFrame, features: SeriesFeatures, slices: Sli
     if slices.is_split:
         in_cut_series = slices.assign(slices.in_split_groups(lines.where("channel IS NOT NULL")))
         rows = rows.unionByName(_borrowed_lines(in_cut_series, features).withColumn("_borrowed", F.lit(True)))
+        # One key for receiver and slice. As a key of its own, the receiver of a one-receiver log would be
+        # a constant, which Spark drops from the windows and then shuffles again for.
+        rows = rows.withColumn(SLICE, F.hash("receiver_id").cast("long") + F.col(SLICE))
+
+    def partition(any_rows: DataFrame) -> DataFrame:
+        return any_rows.repartition(_task_count(any_rows, slices), SLICE if slices.is_split else "receiver_id")
 
     columns = [
         f"IF(channel IS NULL, NULL, {window if name in features.reducers else finite(window)}) AS {name}"
         for name, window in features.columns.items()
     ]
-    windowed = (
-        rows.drop(*features.columns)
-        .repartition(_task_count(rows, slices), *slices.partition_keys)
-        .selectExpr("*", *columns)
-        .where("NOT _borrowed")
-        .drop("_borrowed")
-    )
-    # Under this setting Spark shuffles again by channel for the windows, which scatters the epochs.
-    reshuffled = lines.sparkSession.conf.get("spark.sql.requireAllClusterKeysForDistribution").lower() == "true"
-    return ChannelRows(windowed, features, whole_epochs=not (slices.splits_ties or reshuffled))
+    windowed = partition(rows.drop(*features.columns)).selectExpr("*", *columns).where("NOT _borrowed")
+    return ChannelRows(windowed.drop("_borrowed"), features, not slices.splits_ties, partition)
 
 
 def _reduced(name: str, reducer: Callable[[pa.Array], pa.Array]) -> Column:
@@ -94,7 +98,8 @@ def _task_count(rows: DataFrame, slices: Slices) -> int:
     """Size the shuffle by lines. Adaptive execution goes by bytes, and can't see how much work follows on each."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     worthwhile = min(configured, slices.total_rows / _FEWEST_LINES_PER_TASK)
-    return math.ceil(max(worthwhile, slices.total_rows / _MOST_LINES_PER_TASK, 2))
+    needed = min(slices.total_rows / _MOST_LINES_PER_TASK, _MOST_TASKS)
+    return math.ceil(max(worthwhile, needed, 2))
 
 
 def _borrowed_lines(rows: DataFrame, features: SeriesFeatures) -> DataFrame:

@@ -34,7 +34,7 @@ def summarize_groups(
 
     An array lists pairs of a statistic and the SQL of its input. Null and non-finite values are
     skipped, ``std`` is the sample deviation, and an undefined statistic is 0. Keys must not be null.
-    Set ``colocated`` if every group already lies within one partition: nothing is shuffled then.
+    Set ``colocated`` if ``rows`` was just repartitioned so that no group is split: nothing is shuffled then.
     An input named in ``reducers`` is first turned into numbers by that function, in the same pass.
     """
     keys, reducers = list(keys), reducers or {}

@@ -49,11 +49,6 @@ class Slices:
         """Whether any group has more than one slice."""
         return self.cuts is not None
 
-    @property
-    def partition_keys(self) -> tuple[str, ...]:
-        """The columns that identify a slice."""
-        return (*self.keys, SLICE) if self.is_split else self.keys
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which never falls along the order of its group."""
         if not self.is_split:

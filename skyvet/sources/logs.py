@@ -9,12 +9,15 @@ from skyvet.schema import LINE, MEASUREMENTS
 from skyvet.sources.files import first_data_file
 
 
-def read_log(spark: SparkSession, path: str, receiver_id: int = 0, time_type: str = "bigint") -> DataFrame:
+def read_log(
+    spark: SparkSession, path: str, receiver_id: int = 0, time_type: str = "bigint", part: int | None = None
+) -> DataFrame:
     """Read a log by column name, leaving its readings unparsed.
 
     A CSV log needs no ``receiver_id`` or ``line_id`` column: it then belongs to ``receiver_id`` and
-    its lines are numbered in file order. Its times are read as ``time_type``. All its files must
-    share one header; files with differing headers are a case for ``skyvet.plans.ingest``.
+    its lines are numbered in file order. If it is one of several parts of a log, give its rising
+    number as ``part`` to keep their lines apart. Its times are read as ``time_type``. All its files
+    must share one header; files with differing headers are a case for ``skyvet.plans.ingest``.
     """
     file_name = first_data_file(spark, path)
     if file_name is None:
@@ -23,12 +26,15 @@ def read_log(spark: SparkSession, path: str, receiver_id: int = 0, time_type: st
         return conform_log(spark.read.parquet(path))
 
     log = _standard_names(spark.read.csv(path, header=True, enforceSchema=False))
-    defaults = {"receiver_id": F.lit(receiver_id), "line_id": F.monotonically_increasing_id()}
-    log = log.withColumns({name: value for name, value in defaults.items() if name not in log.columns})
     types = {"line_id": "bigint", "receiver_id": "bigint", "epoch_time": time_type, "received_at": "timestamp_ntz"}
     typed = {name: F.col(name).try_cast(kind) for name, kind in types.items()}
     typed["spoofed"] = F.col("spoofed").try_cast("double").try_cast("int")
-    return conform_log(log.withColumns({name: value for name, value in typed.items() if name in log.columns}))
+    log = log.withColumns({name: value for name, value in typed.items() if name in log.columns})
+
+    number = F.monotonically_increasing_id()
+    line_id = number if part is None else F.struct(F.lit(part).cast("bigint").alias("part"), number.alias("number"))
+    defaults = {"receiver_id": F.lit(receiver_id).cast("bigint"), "line_id": line_id}
+    return conform_log(log.withColumns({name: value for name, value in defaults.items() if name not in log.columns}))
 
 
 def conform_log(log: DataFrame) -> DataFrame:

@@ -5,8 +5,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyvet.operators.features import epoch_features
+from skyvet.primitives.slices import SLICE_ROWS_SETTING
 from skyvet.queries import detection, evaluation, features, logs
+from skyvet.sources.tables import read_table
 
 
 def operators(rows) -> str:
@@ -32,6 +36,15 @@ def test_features_and_scores_take_one_scan_and_one_shuffle(spark, awkward_dir, q
     assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(receiver_id"]
 
 
+@pytest.mark.parametrize("receiver", ["receiver_id", "7L"], ids=["fleet", "one_receiver"])
+def test_sliced_features_are_not_shuffled_once_they_are_wide(spark, configure, awkward_dir, receiver):
+    configure(SLICE_ROWS_SETTING, 200)
+    log = read_table(spark, awkward_dir, "training_log").withColumn("receiver_id", F.expr(receiver))
+    plan = operators(epoch_features(log).rows)
+    assert "Union" in plan
+    assert "Exchange" not in plan[: plan.index("Window")]
+
+
 def test_plain_windows_stay_in_the_jvm_and_share_one_sort(spark, awkward_dir):
     plan = operators(features.lag_features(spark, awkward_dir))
     assert "Python" not in plan and "Arrow" not in plan

@@ -4,15 +4,18 @@ import json
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.csv
 import pytest
 from pyspark.sql import functions as F
 
 from skyvet.operators import sky, uploads
 from skyvet.operators.cleaning import clean_log
-from skyvet.operators.features import EpochFeatures
+from skyvet.operators.features import EpochFeatures, epoch_features
 from skyvet.operators.registry import NoDetectorError
 from skyvet.operators.scoring import ensemble_scores
 from skyvet.plans.ingest import UploadStore, ingest_uploads
+from skyvet.primitives.slices import SLICE_ROWS_SETTING
+from skyvet.queries import features_sql
 from skyvet.sources.batches import BatchTable
 from skyvet.sources.detectors import load_detector, read_registry, save_detector
 from skyvet.sources.features import read_features
@@ -20,7 +23,7 @@ from skyvet.sources.logs import conform_log, read_log
 from skyvet.sources.tables import read_table, small_table
 from skyvet.workspace import shared_folder
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.made_up import CSV_HEADER, CSV_LINE
 
 
@@ -34,6 +37,16 @@ def test_a_csv_log_is_read_by_name_and_in_file_order(spark, configure, tmp_path)
     assert {(r.receiver_id, r.epoch_time, r.carrier_doppler_hz, r.spoofed) for r in rows} == {(4, 100, -250.5, 1)}
 
 
+@pytest.mark.parametrize("slice_rows", [150, 100_000])
+def test_a_csv_log_of_one_receiver_gives_the_features_of_the_table(spark, configure, awkward_dir, tmp_path, slice_rows):
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    lines = "SELECT * EXCLUDE (line_id, receiver_id) FROM training_log WHERE receiver_id = 1 ORDER BY line_id"
+    pyarrow.csv.write_csv(run_sql(lines, awkward_dir), tmp_path / "log.csv")
+    epochs = epoch_features(read_log(spark, f"{tmp_path}/log.csv", receiver_id=1))
+    expected = run_sql(f"SELECT * FROM ({features_sql.TRAINING_FEATURES}) WHERE receiver_id = 1", awkward_dir)
+    assert_same_rows(epochs.rows, expected)
+
+
 def test_csv_times_need_not_be_whole_seconds(spark, tmp_path):
     lines = [CSV_LINE.replace("100", time) for time in ("0.25", "0.5", "0.5")]
     (tmp_path / "log.csv").write_text("\n".join([CSV_HEADER, *lines]))
@@ -126,8 +139,7 @@ def test_a_folder_of_files_is_ingested_once(spark, tmp_path):
     assert sky.cross_channel_stats(store.log()).count() == 2
 
 
-def test_the_lines_of_a_huge_file_are_parsed_by_several_tasks(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_the_lines_of_a_huge_file_are_parsed_by_several_tasks(spark):
     count = uploads.LARGE_FILE_BYTES // len(CSV_LINE)
     rows = [(1, 1, "huge.csv", made_up.moment(0), "\n".join([CSV_HEADER, *[CSV_LINE] * count]))]
     files = uploads.check_headers(uploads.distinct_files(spark.createDataFrame(made_up.table("log_uploads", rows))))

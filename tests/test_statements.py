@@ -84,6 +84,12 @@ def test_on_empty_tables(spark, tmp_path, query):
     assert_same_rows(query(spark, folder), run_sql(STATEMENTS[query], folder))
 
 
+def test_features_do_not_depend_on_how_spark_partitions_the_windows(spark, configure, awkward_dir):
+    configure("spark.sql.requireAllClusterKeysForDistribution", True)
+    configure("spark.sql.adaptive.enabled", False)
+    check(spark, features.build_scoring_features, awkward_dir)
+
+
 def test_arrival_times_ignore_the_session_zone(spark, configure, awkward_dir):
     configure("spark.sql.session.timeZone", "America/St_Johns")
     check(spark, logs.delivery_audit, awkward_dir)
