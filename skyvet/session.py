@@ -8,11 +8,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One feature job generates about 100 classes. With the default cache every batch compiles them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams accept lines of any age, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -28,6 +28,7 @@ def read_log(
     log = _standard_names(spark.read.csv(path, header=True, enforceSchema=False))
     types = {"line_id": "bigint", "receiver_id": "bigint", "epoch_time": time_type, "received_at": "timestamp_ntz"}
     typed = {name: F.col(name).try_cast(kind) for name, kind in types.items()}
+    typed["receiver_id"] = F.coalesce(typed["receiver_id"], F.lit(receiver_id))
     typed["spoofed"] = F.col("spoofed").try_cast("double").try_cast("int")
     log = log.withColumns({name: value for name, value in typed.items() if name in log.columns})
 

@@ -1,12 +1,35 @@
 """What all streaming jobs share: a folder with a checkpoint and a table that is kept current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyvet.sources.batches import BatchTable, newest_versions
 
+# These jobs accept rows of any age, so their state would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the moment, the settings that the session leaves open. A query keeps those it was started with."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
 
 class StreamJob(ABC):
     """A streaming job with all its state in ``folder``. Starting it there again resumes it."""
@@ -17,14 +40,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run on ``stream`` with the given Spark trigger; by default until it is drained."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with _unless_set(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""

@@ -1,7 +1,7 @@
 """Running aggregates of incoming lines and scores.
 
 These set no watermark, because lines arrive weeks late and must still count. Their state therefore
-keeps growing, and belongs in the RocksDB store that ``skyvet.session`` selects.
+keeps growing, and is kept on disk in RocksDB unless the session names another store.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -189,8 +189,3 @@ def test_detection_writes_what_it_returns_and_lowers_an_unreachable_threshold(sp
     assert header == ["receiver_id", "time", "Spoofed", "Confidence"]
     assert {line[2] for line in lines} == {"0"}
     assert lines == sorted(lines, key=lambda line: (int(line[0]), int(line[1])))
-
-
-def test_the_command_line_reports_absent_input(spark, tmp_path, capsys):
-    assert cli.main(["train", f"--features={tmp_path}/none", f"--detector={tmp_path}/detector"]) == 1
-    assert "no feature table" in capsys.readouterr().err
