@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from skyvet.functions.numbers import finite
 from skyvet.functions.signal import with_signal_quality
-from skyvet.operators.cleaning import clean_log
+from skyvet.operators.cleaning import drop_corrupt_lines, null_infinities, parse_readings, reading_names
 from skyvet.operators.windows import SeriesFeatures
 from skyvet.primitives.slices import SLICE, Slices, plan_slices
 from skyvet.schema import SERIES, quoted
@@ -28,6 +28,8 @@ _MOST_LINES_PER_TASK = 2_000_000
 # Beyond this, keeping track of a shuffle's blocks costs more than letting larger tasks spill.
 _MOST_TASKS = 200_000
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ChannelRows:
@@ -43,12 +45,12 @@ class ChannelRows:
     windowed: DataFrame
     features: SeriesFeatures
     whole_epochs: bool
-    partition: Callable[[DataFrame], DataFrame]
+    partition: _Step
 
     @property
     def rows(self) -> DataFrame:
         """The lines with all their features as numbers."""
-        return self.reduce_frames(self.windowed)
+        return self.reduce_frames(self.windowed).drop(SLICE)
 
     def reduce_frames(self, rows: DataFrame) -> DataFrame:
         """Replace the gathered frames in ``rows`` by their features."""
@@ -62,17 +64,28 @@ def plan_receiver_slices(log: DataFrame) -> Slices:
 
 def channel_rows(log: DataFrame, features: SeriesFeatures) -> ChannelRows:
     """Clean a raw log and add the signal-quality measures and ``features`` to every line."""
-    return with_series_features(with_signal_quality(clean_log(log)), features, plan_receiver_slices(log))
+    readings = reading_names(log)
+
+    def derive(lines: DataFrame) -> DataFrame:
+        return with_signal_quality(null_infinities(parse_readings(lines, readings), readings))
+
+    return with_series_features(drop_corrupt_lines(log), features, plan_receiver_slices(log), derive)
 
 
-def with_series_features(lines: DataFrame, features: SeriesFeatures, slices: Slices) -> ChannelRows:
-    """Add ``features`` to clean lines as doubles: null on lines without a channel and where they overflow."""
+def with_series_features(
+    lines: DataFrame, features: SeriesFeatures, slices: Slices, derive: _Step = lambda lines: lines
+) -> ChannelRows:
+    """Add ``features`` to intact lines as doubles: null on lines without a channel and where they overflow.
+
+    ``derive`` computes their inputs line by line. It runs after the shuffle, where the work is evenly spread.
+    """
     rows = slices.assign(lines).withColumn("_borrowed", F.lit(False))
     if slices.is_split:
         in_cut_series = slices.assign(slices.in_split_groups(lines.where("channel IS NOT NULL")))
-        rows = rows.unionByName(_borrowed_lines(in_cut_series, features).withColumn("_borrowed", F.lit(True)))
-        # One key for receiver and slice. As a key of its own, the receiver of a one-receiver log would be
-        # a constant, which Spark drops from the windows and then shuffles again for.
+        borrowed = _borrowed_lines(in_cut_series, features, derive)
+        rows = rows.unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
+        # Fold the receiver into the slice number. In a one-receiver log it is a constant, which Spark
+        # drops from the windows' keys; a shuffle keyed on it would then no longer serve them.
         rows = rows.withColumn(SLICE, F.hash("receiver_id").cast("long") + F.col(SLICE))
 
     def partition(any_rows: DataFrame) -> DataFrame:
@@ -82,7 +95,7 @@ def with_series_features(lines: DataFrame, features: SeriesFeatures, slices: Sli
         f"IF(channel IS NULL, NULL, {window if name in features.reducers else finite(window)}) AS {name}"
         for name, window in features.columns.items()
     ]
-    windowed = partition(rows.drop(*features.columns)).selectExpr("*", *columns).where("NOT _borrowed")
+    windowed = derive(partition(rows)).drop(*features.columns).selectExpr("*", *columns).where("NOT _borrowed")
     return ChannelRows(windowed.drop("_borrowed"), features, not slices.splits_ties, partition)
 
 
@@ -102,18 +115,16 @@ def _task_count(rows: DataFrame, slices: Slices) -> int:
     return math.ceil(max(worthwhile, needed, 2))
 
 
-def _borrowed_lines(rows: DataFrame, features: SeriesFeatures) -> DataFrame:
+def _borrowed_lines(rows: DataFrame, features: SeriesFeatures, derive: _Step) -> DataFrame:
     """Copies of the lines that each slice of a series needs from the others, labelled with that slice.
 
     A slice gets the lines just before it, the next later value of each back-filled signal, and the
     last lines of the series, which show whether enough lines follow that value to shift it.
     """
     along_series = "PARTITION BY receiver_id, channel ORDER BY epoch_time NULLS LAST, line_id"
-    edges = _edge_lines(rows, features).selectExpr(
-        "*",
-        f"struct({', '.join(quoted(name) for name in rows.columns if name != SLICE)}) AS _line",
-        f"count(*) OVER (PARTITION BY receiver_id, channel) - row_number() OVER ({along_series}) AS _followers",
-    )
+    rows = derive(rows.withColumn("_line", F.struct(*(quoted(name) for name in rows.columns if name != SLICE))))
+    followers = f"count(*) OVER (PARTITION BY receiver_id, channel) - row_number() OVER ({along_series})"
+    edges = _edge_lines(rows, features).withColumn("_followers", F.expr(followers))
     wanted_later = [f"{signal} IS NOT NULL" for signal in features.back_filled]
     wanted_later += [f"_followers = {count}" for count in range(features.lookahead)]
     later = ", ".join(f"lead(IF({wanted}, _line, NULL)) IGNORE NULLS OVER ({along_series})" for wanted in wanted_later)

@@ -66,7 +66,7 @@ def aggregate_epochs(lines: DataFrame, statistics: Statistics, within: tuple[str
 
 def epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame:
     """One row per epoch, computed in the partitions that the lines already have."""
-    return aggregate_epochs(channels.rows, statistics, (SLICE,) if channels.whole_epochs else ())
+    return aggregate_epochs(channels.windowed, statistics, (SLICE,) if channels.whole_epochs else ())
 
 
 def with_epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame:

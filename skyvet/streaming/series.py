@@ -12,7 +12,7 @@ from skyvet.operators.registry import Detector
 from skyvet.operators.scoring import complete_predictions, ensemble_scores
 from skyvet.operators.series import channel_rows
 from skyvet.schema import EPOCH, LINE
-from skyvet.sources.history import LogHistory
+from skyvet.sources.history import STALE_TAG, LogHistory, only_stale
 from skyvet.streaming.base import UpsertJob
 
 
@@ -27,8 +27,8 @@ class ChannelFeatures(UpsertJob):
         self.history = LogHistory(spark, f"{folder}/history", self.features)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        increment = self.history.add(batch, batch_id)
-        return increment.changed(channel_rows(increment.log, self.features).rows.select(*LINE, *self.features.columns))
+        lines = channel_rows(self.history.add(batch, batch_id), self.features).rows
+        return only_stale(lines).select(*LINE, *self.features.columns)
 
 
 class SpoofingAlarms(UpsertJob):
@@ -42,8 +42,8 @@ class SpoofingAlarms(UpsertJob):
         self.history = LogHistory(spark, f"{folder}/history", windows.all_series_features())
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        increment = self.history.add(batch.drop("spoofed"), batch_id)
-        epochs = epoch_features(increment.log)
-        scores = ensemble_scores(epochs.with_rows(increment.changed(epochs.rows)), self.detector)
-        predictions = complete_predictions(increment.changed(increment.log), scores, self.detector.threshold)
+        excerpt = self.history.add(batch.drop("spoofed"), batch_id)
+        epochs = epoch_features(excerpt, tags=STALE_TAG)
+        scores = ensemble_scores(epochs.with_rows(only_stale(epochs.rows)), self.detector)
+        predictions = complete_predictions(only_stale(excerpt), scores, self.detector.threshold)
         return predictions.select(*EPOCH, "spoofed", "confidence")
