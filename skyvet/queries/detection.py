@@ -7,7 +7,7 @@ from skyvet.operators.evaluation import log_losses
 from skyvet.operators.features import epoch_features, feature_names
 from skyvet.plans import detect
 from skyvet.plans.ingest import ingest_uploads
-from skyvet.queries.inputs import scoring_log, training_log
+from skyvet.queries.inputs import log_path, scoring_log, training_log
 from skyvet.schema import EPOCH
 from skyvet.sources.detectors import load_detector, read_registry
 from skyvet.sources.reports import Reports
@@ -46,7 +46,7 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the current detector's prediction for every epoch of the scoring log."""
-    log = table_path(data_dir, "scoring_log")
+    log = log_path(spark, data_dir, "scoring_log")
     detection = detect.detect_spoofing(spark, log, data_dir, scratch_path(spark, "predictions"))
     return detection.predictions.select(*EPOCH, "spoofed", "confidence")
 

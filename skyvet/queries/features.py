@@ -13,9 +13,8 @@ from skyvet.operators.features import epoch_features
 from skyvet.operators.series import channel_rows
 from skyvet.plans.prepare import build_features, open_log
 from skyvet.plans.refresh import FeatureStore
-from skyvet.queries.inputs import scoring_log, training_log
+from skyvet.queries.inputs import log_path, scoring_log, training_log
 from skyvet.schema import EPOCH, LINE, READINGS
-from skyvet.sources.tables import table_path
 from skyvet.streaming.replay import split_by_arrival
 from skyvet.workspace import scratch_path
 
@@ -75,13 +74,13 @@ def build_channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 428 features and the label of every clean training epoch, and return the stored rows."""
-    stored = build_features(spark, table_path(data_dir, "training_log"), scratch_path(spark, "features"))
+    stored = build_features(spark, log_path(spark, data_dir, "training_log"), scratch_path(spark, "features"))
     return stored.rows.select(*EPOCH, "features", "spoofed")
 
 
 def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every clean epoch of the scoring log, those of its extra readings included."""
-    return epoch_features(open_log(spark, table_path(data_dir, "scoring_log"))).rows.select(*EPOCH, "features")
+    return epoch_features(open_log(spark, log_path(spark, data_dir, "scoring_log"))).rows.select(*EPOCH, "features")
 
 
 def refresh_epoch_features(

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyvet.sources.files import exists
 from skyvet.sources.logs import read_log
 from skyvet.sources.tables import table_path
 
 
+def log_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a log lies: in a Parquet table or, failing that, in CSV of the same name."""
+    table, text = table_path(data_dir, name), f"{data_dir}/{name}.csv"
+    return text if not exists(spark, table) and exists(spark, text) else table
+
+
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw labelled log."""
-    return read_log(spark, table_path(data_dir, "training_log"))
+    return read_log(spark, log_path(spark, data_dir, "training_log"))
 
 
 def scoring_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log to be scored."""
-    return read_log(spark, table_path(data_dir, "scoring_log")).drop("spoofed")
+    return read_log(spark, log_path(spark, data_dir, "scoring_log")).drop("spoofed")

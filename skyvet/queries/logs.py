@@ -7,7 +7,7 @@ from skyvet.operators import audits, episodes, sky, uploads
 from skyvet.operators.cleaning import clean_log
 from skyvet.plans.ingest import ingest_uploads
 from skyvet.plans.prepare import open_log
-from skyvet.queries.inputs import scoring_log, training_log
+from skyvet.queries.inputs import log_path, scoring_log, training_log
 from skyvet.schema import LINE, READINGS
 from skyvet.sources.tables import read_table, table_path
 from skyvet.workspace import materialize, scratch_path
@@ -15,7 +15,7 @@ from skyvet.workspace import materialize, scratch_path
 
 def clean_tracking_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training lines that have a range and a Doppler value, with their readings as numbers."""
-    return clean_log(open_log(spark, table_path(data_dir, "training_log"))).select(*LINE, *READINGS, "spoofed")
+    return clean_log(open_log(spark, log_path(spark, data_dir, "training_log"))).select(*LINE, *READINGS, "spoofed")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from skyvet.operators.sky import epoch_labels
 from skyvet.plans import experiments, train
 from skyvet.plans.detect import detect_spoofing
 from skyvet.plans.prepare import build_features
-from skyvet.queries.inputs import training_log
+from skyvet.queries.inputs import log_path, training_log
 from skyvet.schema import EPOCH
-from skyvet.sources.tables import table_path
 from skyvet.workspace import scratch_path
 
 _STANDARD = BoostingParams()
@@ -45,23 +44,23 @@ def fold_boundary_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_detector(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
     """Train and save a detector from the stored feature table, and return every epoch's held-out score."""
     folder = scratch_path(spark, "training")
-    build_features(spark, table_path(data_dir, "training_log"), f"{folder}/features")
+    build_features(spark, log_path(spark, data_dir, "training_log"), f"{folder}/features")
     return train.train_detector(spark, f"{folder}/features", f"{folder}/detector", params).scores
 
 
 def train_from_logs(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
     """Go from the raw log to a saved detector in one call, and return the summary of each fold."""
     folder = scratch_path(spark, "training")
-    log = table_path(data_dir, "training_log")
+    log = log_path(spark, data_dir, "training_log")
     return train.train_from_logs(spark, log, f"{folder}/features", f"{folder}/detector", params).folds
 
 
 def train_and_detect(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
     """Train and save a detector, then score the scoring log from the saved files alone."""
     folder = scratch_path(spark, "training")
-    detector = f"{folder}/detector"
-    train.train_from_logs(spark, table_path(data_dir, "training_log"), f"{folder}/features", detector, params)
-    return detect_spoofing(spark, table_path(data_dir, "scoring_log"), detector, f"{folder}/predictions").predictions
+    labelled, unlabelled = (log_path(spark, data_dir, name) for name in ("training_log", "scoring_log"))
+    train.train_from_logs(spark, labelled, f"{folder}/features", f"{folder}/detector", params)
+    return detect_spoofing(spark, unlabelled, f"{folder}/detector", f"{folder}/predictions").predictions
 
 
 def validation_loss_curve(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
@@ -98,4 +97,4 @@ def prune_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> EpochFeatures:
-    return build_features(spark, table_path(data_dir, "training_log"), scratch_path(spark, "features"))
+    return build_features(spark, log_path(spark, data_dir, "training_log"), scratch_path(spark, "features"))

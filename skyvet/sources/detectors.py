@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.operators.registry import Detector, Registry
-from skyvet.sources.files import exists, require
+from skyvet.sources.files import exists, require, require_replaceable
 from skyvet.sources.tables import read_table, small_table, table_path
 
 _SCHEMAS = {
@@ -43,6 +43,15 @@ def load_detector(spark: SparkSession, folder: str) -> Detector:
     return read_registry(spark, folder).current()
 
 
+def require_detector_folder(spark: SparkSession, folder: str) -> None:
+    """Fail if saving a detector in ``folder`` would replace anything but an earlier single detector."""
+    if exists(spark, table_path(folder, "detectors")):
+        raise ValueError(f"{folder} holds an archive of detectors, which saving a single one would destroy.")
+    for name in _SCHEMAS:
+        require_replaceable(spark, table_path(folder, name), "parquet")
+    require_replaceable(spark, _threshold_path(folder), "json")
+
+
 def save_detector(detector: Detector, folder: str) -> None:
     """Save one detector in a folder of its own, replacing an earlier one.
 
@@ -50,8 +59,7 @@ def save_detector(detector: Detector, folder: str) -> None:
     detector at all, never as a mixture of two.
     """
     spark = detector.forest.nodes.sparkSession
-    if exists(spark, table_path(folder, "detectors")):
-        raise ValueError(f"{folder} holds an archive of detectors, which saving a single one would destroy.")
+    require_detector_folder(spark, folder)
 
     def list_models(rows: list[tuple]) -> None:
         table = small_table(spark, rows, _SCHEMAS["fold_models"])
@@ -71,6 +79,7 @@ def save_detector(detector: Detector, folder: str) -> None:
 
 def write_thresholds(thresholds: DataFrame, path: str) -> None:
     """Store one JSON object per detector, replacing earlier ones. The numbers read back exactly."""
+    require_replaceable(thresholds.sparkSession, path, "json")
     thresholds.select("detector_id", "threshold").write.json(path, mode="overwrite")
 
 

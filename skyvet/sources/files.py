@@ -19,6 +19,17 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"There is no {what} at {path}.")
 
 
+def require_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
+    """Fail unless ``folder`` is absent, empty or the output of a Spark write of ``extension`` files.
+
+    Overwriting clears a location, so a mistyped one must not get that far.
+    """
+    is_file = any(status.isFile() for status in _matches(spark, folder)[1])
+    visible, parts = (len(_matches(spark, f"{folder}/{names}")[1]) for names in ("[^_.]*", f"part-*.{extension}"))
+    if is_file or visible > parts:
+        raise ValueError(f"{folder} holds something other than earlier {extension} output, and is left untouched.")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvet.schema import EPOCH
+from skyvet.sources.files import require_replaceable
 
 _HEADER = {"receiver_id": "receiver_id", "epoch_time": "time", "spoofed": "Spoofed", "confidence": "Confidence"}
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
     """Write predictions by receiver and time, replacing earlier output. Ask for one file only if they are few."""
+    require_replaceable(predictions.sparkSession, path, "csv")
     ordered = predictions.orderBy(*EPOCH).select(*_HEADER).toDF(*_HEADER.values())
     (ordered.coalesce(1) if single_file else ordered).write.csv(path, mode="overwrite", header=True)
 

@@ -15,11 +15,12 @@ from skyvet.operators.registry import NoDetectorError
 from skyvet.operators.scoring import ensemble_scores
 from skyvet.plans.ingest import UploadStore, ingest_uploads
 from skyvet.primitives.slices import SLICE_ROWS_SETTING
-from skyvet.queries import features_sql
+from skyvet.queries import features_sql, logs, logs_sql
 from skyvet.sources.batches import BatchTable
 from skyvet.sources.detectors import load_detector, read_registry, save_detector
-from skyvet.sources.features import read_features
+from skyvet.sources.features import read_features, write_features
 from skyvet.sources.logs import conform_log, read_log
+from skyvet.sources.predictions import write_predictions
 from skyvet.sources.tables import read_table, small_table
 from skyvet.workspace import shared_folder
 from tests import made_up
@@ -47,6 +48,11 @@ def test_a_csv_log_of_one_receiver_gives_the_features_of_the_table(spark, config
     assert_same_rows(epochs.rows, expected)
 
 
+def test_a_data_folder_may_hold_its_log_as_csv(spark, awkward_dir, tmp_path):
+    pyarrow.csv.write_csv(run_sql("SELECT * FROM training_log", awkward_dir), tmp_path / "training_log.csv")
+    assert_same_rows(logs.clean_tracking_log(spark, str(tmp_path)), run_sql(logs_sql.CLEAN_TRACKING_LOG, awkward_dir))
+
+
 def test_csv_times_need_not_be_whole_seconds(spark, tmp_path):
     lines = [CSV_LINE.replace("100", time) for time in ("0.25", "0.5", "0.5")]
     (tmp_path / "log.csv").write_text("\n".join([CSV_HEADER, *lines]))
@@ -120,6 +126,23 @@ def test_an_archive_of_detectors_is_never_overwritten(spark, awkward_dir):
         save_detector(load_detector(spark, awkward_dir), awkward_dir)
 
 
+def test_output_replaces_only_earlier_output(spark, awkward_dir, tmp_path):
+    epochs = EpochFeatures.from_columns(spark.range(2).selectExpr("id AS receiver_id", "id AS epoch_time", "1 AS a"))
+    for _ in range(2):
+        write_features(epochs, f"{tmp_path}/features")
+    assert read_features(spark, f"{tmp_path}/features").rows.count() == 2
+
+    (tmp_path / "notes.txt").write_text("keep")
+    read_table(spark, awkward_dir, "training_log").write.parquet(f"{tmp_path}/log")
+    before = sorted(tmp_path.rglob("*"))
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "log"):
+        with pytest.raises(ValueError, match="left untouched"):
+            write_features(epochs, str(path))
+        with pytest.raises(ValueError, match="left untouched"):
+            write_predictions(epochs.rows, str(path))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_a_folder_of_files_is_ingested_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "receiver_id=12").mkdir(parents=True)
