@@ -150,7 +150,7 @@ def active_channel_stats(log: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(active) AS active_rows"),
             F.expr("count_if(NOT active) AS idle_rows"),
-            F.count_distinct("prn").alias("satellites"),
+            _distinct_satellites().alias("satellites"),
             *_aggregates({name: CROSS_CHANNEL[name] for name in names}),
         )
     )
@@ -176,6 +176,17 @@ def range_doppler_disagreement(log: DataFrame) -> DataFrame:
     return materialize(epochs).orderBy(F.col("doppler_pseudo_residual_range").desc_nulls_last(), *EPOCH)
 
 
+def _distinct_satellites() -> Column:
+    """The exact number of distinct ``prn`` values.
+
+    Ordinary numbers are bits of a mask, so an epoch's lines merge before the shuffle. A plain
+    distinct count would send each of them.
+    """
+    is_ordinary = "prn BETWEEN 0 AND 63 AND prn = rint(prn)"
+    ordinary = f"bit_count(bit_or(IF({is_ordinary}, shiftleft(1L, try_cast(prn AS INT)), 0)))"
+    return F.expr(f"{ordinary} + count(DISTINCT IF({is_ordinary}, NULL, prn))")
+
+
 def _aggregates(statistics: Statistics) -> list[Column]:
     return [
         F.expr(f"{_AGGREGATES[kind].format(value=value, over='')} AS {name}")

@@ -107,6 +107,13 @@ def test_idle_channels_count_in_the_statistics_of_an_epoch(spark):
     assert found == pytest.approx((2, 28, 24.331050, 44, 12, 1))
 
 
+def test_odd_satellite_numbers_count_too(spark):
+    numbers = ["7", "7.0", "0", "-0", "63", "64", "71", "7.5", "7.5", "-1", "1e300", None, "inf", "9"]
+    log = log_of(spark, epoch_time=[1] * 14, prn=numbers, pc=[1] * 13 + [0])
+    epoch = sky.active_channel_stats(log).first()
+    assert (epoch.active_rows, epoch.idle_rows, epoch.satellites) == (13, 1, 8)
+
+
 def test_overflow_never_reaches_the_features(spark):
     extremes = [1.7e308, -1.7e308, 1.7e308, 1.6e308] * 5
     log = log_of(spark, epoch_time=[n // 2 for n in range(20)], cn0=extremes, pc=extremes, ec=extremes, pip=extremes)
