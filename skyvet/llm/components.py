@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvet.workspace import materialize
+from skyvet.llm.tables import checkpoint_small
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,14 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     step to step, so even a long chain shrinks by a steady factor, and finished components drop out. The neighbours
     of a hub are reduced before the shuffle, and adaptive execution splits the joins on it.
     """
-    links, moves = materialize(links.select("a", "b")), []
+    links, moves = checkpoint_small(links.select("a", "b")), []
     for step in count():
         first = F.when(F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b"), F.col("a")).otherwise(F.col("b"))
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("root"))
-        move = materialize(offers.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(step), "root")).alias("root")))
+        best = F.min_by("root", F.xxhash64(F.lit(step), "root")).alias("root")
+        move = checkpoint_small(offers.groupBy("node").agg(best))
         moves.append(move)
         moved = links.join(move.toDF("a", "x"), "a").join(move.toDF("b", "y"), "b").where("x <> y")
-        links = materialize(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        links = checkpoint_small(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         if links.isEmpty():
             break
     roots = moves.pop()

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from skyvet.functions.arrays import literal_array
 from skyvet.llm.components import connected_components, spanning_stars
-from skyvet.llm.tables import salted_join
+from skyvet.llm.tables import checkpoint_small, salted_join
 from skyvet.llm.text import Texts, map_text
-from skyvet.workspace import materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -95,9 +94,9 @@ def fingerprint_links(
     counts = [F.bit_count(F.col("fingerprint").bitwiseAND(int(mask))).cast("long") for mask in masks]
     cell = sum(count * _cell_base(fields, radius) ** field for field, count in enumerate(counts))
     placed = fingerprints.select("fingerprint", cell.alias("cell"))
-    cells = materialize(placed.groupBy("cell").agg(F.count("*").alias("n_rows")))
+    cells = checkpoint_small(placed.groupBy("cell").agg(F.count("*").alias("n_rows")))
     n_tiles = F.ceil(F.col("n_rows") / tile_size)
-    tiles = materialize(
+    tiles = checkpoint_small(
         salted_join(placed, cells, "cell", F.col("fingerprint"))
         .groupBy("cell", F.pmod(F.hash("fingerprint"), n_tiles).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -129,14 +128,15 @@ def fingerprint_links(
 def _group(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's fingerprint, each distinct fingerprint's ``root``, and each root's ``leader`` document."""
     value = fingerprint(F.col("text"), shingle_words)
-    prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), value.alias("fingerprint")))
+    prints = checkpoint_small(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), value.alias("fingerprint")))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("leader"), F.count("*").alias("n_rows")))
+    n_rows = F.count("*").alias("n_rows")
+    distinct = checkpoint_small(prints.groupBy("fingerprint").agg(F.min(rank).alias("leader"), n_rows))
     roots = connected_components(fingerprint_links(distinct, radius, tile_size)).toDF("fingerprint", "root")
-    rooted = materialize(
+    rooted = checkpoint_small(
         distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    return prints, rooted, rooted.groupBy("root").agg(F.min("leader").alias("leader"), F.count("*").alias("n_rows"))
+    return prints, rooted, rooted.groupBy("root").agg(F.min("leader").alias("leader"), n_rows)
 
 
 def near_duplicate_groups(
@@ -149,10 +149,10 @@ def near_duplicate_groups(
     dropped, and an empty table gives no rows.
     """
     prints, rooted, groups = _group(docs, shingle_words, radius, tile_size)
-    groups = materialize(groups.select("root", "n_rows", F.col("leader.doc_id").alias("component_id")))
+    groups = checkpoint_small(groups.select("root", "n_rows", F.col("leader.doc_id").alias("component_id")))
     members = rooted.select("fingerprint", "root", F.col("n_rows").alias("copies"))
     named = salted_join(members, groups, "root", F.col("fingerprint"))
-    named = materialize(named.select("fingerprint", "component_id", F.col("copies").alias("n_rows")))
+    named = checkpoint_small(named.select("fingerprint", "component_id", F.col("copies").alias("n_rows")))
     return salted_join(prints, named, "fingerprint", F.col("doc_id")).select("doc_id", "fingerprint", "component_id")
 
 

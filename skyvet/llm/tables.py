@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvet.workspace import scratch_path
+from skyvet.workspace import materialize, scratch_path
 
 # Small row groups, checked after every row, keep writers and readers small when single rows hold megabytes.
 _PARQUET_OPTIONS = {
@@ -38,6 +38,11 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint a table that is far smaller than the corpus, to be read again and again in one wave of tasks."""
+    return materialize(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a ``store`` whose tables lie in a new folder that is removed when the block ends."""
