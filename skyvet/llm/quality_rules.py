@@ -13,7 +13,7 @@ from skyvet.llm.text import Texts, map_text, struct_array, text_batches, window_
 BUCKETS = 1 << 16
 SMOOTHING = 5.0
 # In nats per n-gram. Clean text scores about 0, also in a corpus without junk, so the cut lies well below 0.
-THRESHOLD = -0.15
+THRESHOLD = -0.2
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
