@@ -21,6 +21,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_SPAN = 48
 
+_ASCII_SIGNS_TO_SPACES = bytes(b if b >= 0x80 or b == 0x0A or chr(b).isalnum() else 0x20 for b in range(256))
+_OTHER_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+
 
 class Texts:
     """Texts laid end to end as UTF-8 bytes, each followed by a line feed. A null text is empty."""
@@ -34,9 +37,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.values)
 
-    def strings(self) -> list[str]:
-        """The texts, with a replacement character for bytes that are not UTF-8."""
-        return [text.decode(errors="replace") for text in self.values.to_pylist()]
+    def folded(self) -> "Texts":
+        """The same lines in lower case, with spaces in place of punctuation. The texts must be valid UTF-8."""
+        lower = pc.replace_substring_regex(pc.utf8_lower(self.values.view(pa.string())), _OTHER_SIGNS, " ")
+        return Texts(pa.array([text.translate(_ASCII_SIGNS_TO_SPACES) for text in lower.view(pa.binary()).to_pylist()]))
 
     @cached_property
     def is_space(self) -> np.ndarray:
