@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvet.llm import bpe, packing, quality_rules, simhash, substrings
-from skyvet.llm.labels import training_labels
+from skyvet.llm import (
+    bpe,
+    language_model,
+    licences,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substrings,
+    toxicity,
+)
+from skyvet.llm.labels import is_held_out, training_labels
 from skyvet.llm.tokenization import TokenizerFile
 from skyvet.primitives.joins import broadcast_if_small
 from skyvet.sources.tables import read_table
@@ -24,6 +35,23 @@ def trusted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(broadcast_if_small(good), "doc_id", "left_semi")
 
 
+def _predictions(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence family, with the paragraphs that state one."""
+    docs = read_table(spark, folder, "documents")
+    scanned = licences.scan_licences(docs, licences.fit_licence_model(docs))
+    return scanned.select("doc_id", "licence", "licences", "unknown_probability", "notices")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all other vectors, for every vector whose id is a multiple of 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), TokenizerFile.load(PACKING_TOKENIZER))
@@ -38,6 +66,25 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_quality_rules(docs, rules).drop("text")
 
 
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's trigram score and perplexity under the counts of all other documents."""
+    return language_model.score_corpus(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected share of good lines, and whether that is enough to keep it."""
+    docs = read_table(spark, folder, "documents")
+    field = quality_classifier.fit_quality_classifier(docs, read_labels(spark, folder, "quality"))
+    return _predictions(quality_classifier.classify_quality(docs, field))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, read_labels(spark, folder, "toxic"))
+    return _predictions(toxicity.classify_toxicity(docs, model))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
