@@ -55,11 +55,13 @@ class LabelModel:
             weights = weight * np.stack([1 - positive, positive])
             return cls((weights.sum(axis=1) + 1) / (weight.sum() + 2), _pair_shares(votes, weights))
 
-        # The first estimate comes from the known labels if both occur, and otherwise from the number of votes.
-        anchored = len(np.unique(labels[known])) > 1
-        model = estimate(1 - 0.4 ** votes.sum(axis=1), counts * known if anchored else counts)
+        # Without known labels of both kinds, voters that agree might as well be wrong together. Half of each
+        # guess then rests on the assumption that more votes mean label 1.
+        anchored, by_votes = len(np.unique(labels[known])) > 1, 1 - 0.4 ** votes.sum(axis=1)
+        model = estimate(by_votes, counts * known if anchored else counts)
         for _ in range(_STEPS):
-            model = estimate(model.posterior(votes), counts)
+            posterior = model.posterior(votes)
+            model = estimate(posterior if anchored else (posterior + by_votes) / 2, counts)
         return model
 
     @property
