@@ -47,10 +47,9 @@ def class_distribution(epochs: DataFrame) -> DataFrame:
 
 def temporal_blocks(epochs: DataFrame, block_count: int = BLOCK_COUNT) -> DataFrame:
     """Add ``time_rank``, from 1 over all receivers, and ``block_no``: equal ranges of rank, closed on the right."""
-    # All epochs form one group, which is ranked in slices like any other oversized group.
-    epochs = materialize(epochs.withColumn("_timeline", F.lit(0)))
+    epochs = materialize(epochs)
     width = (epochs.count() - 1) / block_count
-    ranked = with_rank(epochs, ["_timeline"], ["epoch_time", "receiver_id"], "time_rank").drop("_timeline")
+    ranked = with_rank(epochs, [], ["epoch_time", "receiver_id"], "time_rank")
     return with_edges_passed(
         ranked, "block_no", block_count - 1, lambda edge: f"time_rank > ({edge} + 1) * {width!r}D + 1"
     )
@@ -130,7 +129,7 @@ def receiver_folds(epochs: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame
         F.expr("count_if(spoofed = 0) AS authentic_epochs"),
         F.expr("count_if(spoofed = 1) AS spoofed_epochs"),
     )
-    ranked = with_rank(materialize(receivers), [], ["-epochs", "receiver_id"], "turn")
+    ranked = with_rank(receivers, [], ["-epochs", "receiver_id"], "turn")
     return ranked.withColumn("fold", ((F.col("turn") - 1) % fold_count).cast("int")).drop("turn")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyvet.primitives.slices import SLICE, plan_slices
+from skyvet.workspace import materialize
 
 # How the result inside a slice combines with what the earlier slices carry over.
 _COMBINE = {
@@ -23,7 +24,12 @@ def with_preceding(
     ``measures`` maps a new column to ``sum``, ``min`` or ``max`` and the SQL of its input. With no
     earlier row a sum is 0 and an extreme is null. ``order`` holds ascending SQL expressions that
     identify a row in its group. ``rows`` is read more than once, so materialize a costly input.
+    Without ``keys`` all rows form one group, which is sliced like any other.
     """
+    if not keys:
+        # Once stored, the constant is an ordinary key that Spark can't fold out of the windows and joins.
+        whole = materialize(rows.withColumn("_whole", F.lit(0)))
+        return with_preceding(whole, ["_whole"], order, measures).drop("_whole")
     slices = plan_slices(rows, keys, order)
     sliced = slices.assign(rows)
     aggregates = {name: F.expr(f"{function}({value})") for name, (function, value) in measures.items()}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyvet.operators.episodes import alarm_episodes
+from skyvet.operators.folds import receiver_folds
 from skyvet.primitives.joins import BROADCAST_ROWS_SETTING, join_group_summary
 from skyvet.primitives.moments import summarize_groups
 from skyvet.primitives.quantiles import exact_quantiles
@@ -50,6 +51,12 @@ def test_running_aggregates(spark, configure, slice_rows):
         assert (row.total, row.least) == (sum(earlier), min(earlier, default=None))
 
 
+def test_a_fleet_too_large_for_one_window_is_dealt_by_size(spark):
+    epochs = spark.range(160_000).selectExpr("129999 - id % 130000 AS receiver_id", "0 AS spoofed")
+    dealt = receiver_folds(epochs).toArrow().sort_by([("epochs", "descending"), ("receiver_id", "ascending")])
+    assert dealt["fold"].to_pylist() == [turn % 5 for turn in range(130_000)]
+
+
 def test_exact_quantiles(spark):
     chance = np.random.default_rng(8)
     groups = {size: chance.normal(size=size) for size in (1, 2, 3, 4, 10, 101, 499, 30_000)}
