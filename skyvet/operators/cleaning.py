@@ -14,9 +14,9 @@ from skyvet.functions.numbers import finite, parse_number
 from skyvet.schema import BOOKKEEPING, VITAL_READINGS, quoted
 
 
-def reading_names(log: DataFrame) -> list[str]:
-    """The log's readings, including any that only some receivers report."""
-    return [name for name in log.columns if name not in BOOKKEEPING]
+def reading_names(log: DataFrame, carried: Sequence[str] = ()) -> list[str]:
+    """The log's readings, including any that only some receivers report. Columns named in ``carried`` are none."""
+    return [name for name in log.columns if name not in (*BOOKKEEPING, *carried)]
 
 
 def reading_value(log: DataFrame, name: str) -> str:
@@ -52,9 +52,10 @@ def clean_log(log: DataFrame) -> DataFrame:
     return null_infinities(parse_readings(drop_corrupt_lines(log), names), names)
 
 
-def line_counts(log: DataFrame) -> DataFrame:
-    """One row: the lines read and the corrupt ones among them. Only the vital readings are scanned."""
-    return log.agg(F.count("*").alias("rows_read"), F.count_if(~is_intact(log)).alias("corrupt_rows_dropped"))
+def line_counts(log: DataFrame, *keys: str) -> DataFrame:
+    """In all or by ``keys``, the lines read and the corrupt ones among them. Only the vital readings are parsed."""
+    corrupt = F.count_if(~is_intact(log)).alias("corrupt_rows_dropped")
+    return log.groupBy(*keys).agg(F.count("*").alias("rows_read"), corrupt)
 
 
 def _replace_readings(log: DataFrame, values: dict[str, str]) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from skyvet.functions.arrays import literal_array
 from skyvet.functions.signal import SIGNAL_QUALITY
 from skyvet.operators.cleaning import reading_names
-from skyvet.operators.series import channel_rows
+from skyvet.operators.series import ChannelRows, channel_rows
 from skyvet.operators.sky import CROSS_CHANNEL, EPOCH_LABEL, Statistics
 from skyvet.operators.windows import all_series_features
 from skyvet.primitives.moments import summarize_groups
-from skyvet.schema import BOOKKEEPING, EPOCH, quoted
+from skyvet.primitives.slices import Slices
+from skyvet.schema import EPOCH, FEATURE_BOOKKEEPING, quoted
 
 # What is kept of each channel value per epoch.
 ROLL_UP = ("mean", "std", "max", "min")
@@ -33,7 +34,7 @@ class EpochFeatures:
     names: tuple[str, ...]
 
     @classmethod
-    def from_columns(cls, table: DataFrame, others: Sequence[str] = BOOKKEEPING) -> "EpochFeatures":
+    def from_columns(cls, table: DataFrame, others: Sequence[str] = FEATURE_BOOKKEEPING) -> "EpochFeatures":
         """Take every column of ``table`` except ``others`` as a feature."""
         names = tuple(sorted(set(table.columns) - set(others)))
         kept = [name for name in table.columns if name in others]
@@ -77,21 +78,27 @@ def feature_names(log: DataFrame) -> tuple[str, ...]:
     return tuple(_definitions(log))
 
 
-def epoch_features(log: DataFrame, tags: Statistics | None = None) -> EpochFeatures:
+def epoch_features(log: DataFrame, slices: Slices | None = None) -> EpochFeatures:
     """Reduce a raw log to one row per clean epoch, with its features in the order of their names.
 
     The standard readings give 428 features and every further reading four more. An undefined
-    statistic is 0. A labelled log also yields ``spoofed``; ``tags`` asks for more integer columns
-    of that kind, each as a statistic and the SQL of its input.
+    statistic is 0. A labelled log also yields ``spoofed``.
     """
-    channels = channel_rows(log, all_series_features())
-    definitions = _definitions(log)
+    return roll_up(channel_rows(log, all_series_features(), slices=slices), log)
+
+
+def roll_up(channels: ChannelRows, log: DataFrame, tags: Statistics | None = None) -> EpochFeatures:
+    """Reduce the channel rows of a log with the columns of ``log`` to its epochs.
+
+    ``tags`` asks for more integer columns like ``spoofed``, each as a statistic and the SQL of its input.
+    """
+    definitions, reducers = _definitions(log), channels.features.reducers
     tags = {**(EPOCH_LABEL if "spoofed" in log.columns else {}), **(tags or {})}
     arrays = {"features": list(definitions.values())} | {name: [statistic] for name, statistic in tags.items()}
-    lines = channels.windowed.where("epoch_time IS NOT NULL")
-    if channels.whole_epochs:
-        lines = channels.partition(lines)
-    epochs = summarize_groups(lines, EPOCH, arrays, channels.whole_epochs, channels.features.reducers)
+    is_timed = F.col("epoch_time").isNotNull()
+    epochs = summarize_groups(channels.partition(channels.whole.where(is_timed)), EPOCH, arrays, True, reducers)
+    if channels.parted is not None:
+        epochs = epochs.union(summarize_groups(channels.parted.where(is_timed), EPOCH, arrays, False, reducers))
     rows = epochs.selectExpr(*EPOCH, "features", *(f"int({name}[0]) AS {name}" for name in tags))
     return EpochFeatures(rows, tuple(definitions))
 

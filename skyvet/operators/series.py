@@ -7,7 +7,7 @@ borrows the few lines of other slices that its windows reach.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,8 +19,9 @@ from skyvet.functions.numbers import finite
 from skyvet.functions.signal import with_signal_quality
 from skyvet.operators.cleaning import drop_corrupt_lines, null_infinities, parse_readings, reading_names
 from skyvet.operators.windows import SeriesFeatures
-from skyvet.primitives.slices import SLICE, Slices, plan_slices
+from skyvet.primitives.slices import BESIDE_PARTED, PARTED, SLICE, Slices, plan_slices
 from skyvet.schema import SERIES, quoted
+from skyvet.workspace import materialize
 
 _FEWEST_LINES_PER_TASK = 5_000
 _MOST_LINES_PER_TASK = 2_000_000
@@ -36,7 +37,8 @@ class ChannelRows:
     """Clean lines with their features, partitioned by slice.
 
     ``partition`` asks for that partitioning again, which costs no shuffle as long as it still holds.
-    ``whole_epochs`` is false in the rare case that it splits an epoch.
+    In the rare case that it splits an oversized epoch, ``parted`` has the lines of those epochs, computed
+    from their own slices only. ``whole`` has the lines of all other epochs.
 
     Spark forgets how rows are partitioned once they pass through Python, so further windows should
     start from ``windowed``, where frames are not yet reduced, and end with ``reduce_frames``.
@@ -44,8 +46,9 @@ class ChannelRows:
 
     windowed: DataFrame
     features: SeriesFeatures
-    whole_epochs: bool
     partition: _Step
+    whole: DataFrame
+    parted: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -57,19 +60,24 @@ class ChannelRows:
         return rows.withColumns({name: _reduced(name, reducer) for name, reducer in self.features.reducers.items()})
 
 
-def plan_receiver_slices(log: DataFrame) -> Slices:
+def plan_receiver_slices(log: DataFrame, sizes: tuple[int, int] | None = None) -> Slices:
     """Choose where to cut the log's large receivers: between seconds, unless one second is too large itself."""
-    return plan_slices(log, ["receiver_id"], ["isnull(epoch_time)", "epoch_time"], tie_break="line_id")
+    return plan_slices(log, ["receiver_id"], ["isnull(epoch_time)", "epoch_time"], "line_id", sizes)
 
 
-def channel_rows(log: DataFrame, features: SeriesFeatures) -> ChannelRows:
-    """Clean a raw log and add the signal-quality measures and ``features`` to every line."""
-    readings = reading_names(log)
+def channel_rows(
+    log: DataFrame, features: SeriesFeatures, carried: Sequence[str] = (), slices: Slices | None = None
+) -> ChannelRows:
+    """Clean a raw log and add the signal-quality measures and ``features`` to every line.
+
+    The ``carried`` columns are no readings and stay as they are. ``slices`` are planned here unless given.
+    """
+    readings = reading_names(log, carried)
 
     def derive(lines: DataFrame) -> DataFrame:
         return with_signal_quality(null_infinities(parse_readings(lines, readings), readings))
 
-    return with_series_features(drop_corrupt_lines(log), features, plan_receiver_slices(log), derive)
+    return with_series_features(drop_corrupt_lines(log), features, slices or plan_receiver_slices(log), derive)
 
 
 def with_series_features(
@@ -83,7 +91,9 @@ def with_series_features(
     if slices.is_split:
         in_cut_series = slices.assign(slices.in_split_groups(lines.where("channel IS NOT NULL")))
         borrowed = _borrowed_lines(in_cut_series, features, derive)
-        rows = rows.unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
+        rows = rows.unionByName(materialize(borrowed).withColumn("_borrowed", F.lit(True)))
+        if slices.splits_ties:
+            rows = slices.mark_parted_ties(rows)
         # Fold the receiver into the slice number. In a one-receiver log it is a constant, which Spark
         # drops from the windows' keys; a shuffle keyed on it would then no longer serve them.
         rows = rows.withColumn(SLICE, F.hash("receiver_id").cast("long") + F.col(SLICE))
@@ -95,8 +105,16 @@ def with_series_features(
         f"IF(channel IS NULL, NULL, {window if name in features.reducers else finite(window)}) AS {name}"
         for name, window in features.columns.items()
     ]
-    windowed = derive(partition(rows)).drop(*features.columns).selectExpr("*", *columns).where("NOT _borrowed")
-    return ChannelRows(windowed.drop("_borrowed"), features, not slices.splits_ties, partition)
+
+    def evaluate(some: DataFrame) -> DataFrame:
+        derived = derive(partition(some.drop(BESIDE_PARTED))).drop(*features.columns)
+        return derived.selectExpr("*", *columns).where("NOT _borrowed").drop("_borrowed")
+
+    windowed = evaluate(rows)
+    if not slices.splits_ties:
+        return ChannelRows(windowed, features, partition, whole=windowed)
+    whole, parted = windowed.where(~F.col(PARTED)), evaluate(rows.where(BESIDE_PARTED)).where(PARTED)
+    return ChannelRows(windowed.drop(PARTED), features, partition, whole.drop(PARTED), parted.drop(PARTED))
 
 
 def _reduced(name: str, reducer: Callable[[pa.Array], pa.Array]) -> Column:
@@ -122,9 +140,10 @@ def _borrowed_lines(rows: DataFrame, features: SeriesFeatures, derive: _Step) ->
     last lines of the series, which show whether enough lines follow that value to shift it.
     """
     along_series = "PARTITION BY receiver_id, channel ORDER BY epoch_time NULLS LAST, line_id"
-    rows = derive(rows.withColumn("_line", F.struct(*(quoted(name) for name in rows.columns if name != SLICE))))
+    line = F.struct(*(quoted(name) for name in rows.columns if name != SLICE))
+    edges = derive(_edge_lines(derive(rows.withColumn("_line", line)), features).select("*", "_line.*"))
     followers = f"count(*) OVER (PARTITION BY receiver_id, channel) - row_number() OVER ({along_series})"
-    edges = _edge_lines(rows, features).withColumn("_followers", F.expr(followers))
+    edges = edges.withColumn("_followers", F.expr(followers))
     wanted_later = [f"{signal} IS NOT NULL" for signal in features.back_filled]
     wanted_later += [f"_followers = {count}" for count in range(features.lookahead)]
     later = ", ".join(f"lead(IF({wanted}, _line, NULL)) IGNORE NULLS OVER ({along_series})" for wanted in wanted_later)
@@ -138,10 +157,16 @@ def _borrowed_lines(rows: DataFrame, features: SeriesFeatures, derive: _Step) ->
 
 
 def _edge_lines(rows: DataFrame, features: SeriesFeatures) -> DataFrame:
-    """The lines that another slice may need: a slice's last ones, and its first value of each back-filled signal."""
-    in_slice = Window.partitionBy(*SERIES, SLICE).orderBy(F.col("epoch_time").asc_nulls_last(), "line_id")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    is_edge = F.lead("line_id", max(features.lookback, features.lookahead, 1)).over(in_slice).isNull()
-    for signal in features.back_filled:
-        is_edge = is_edge | (F.col(signal).isNotNull() & (F.count(signal).over(so_far) == 1))
-    return rows.withColumn("_is_edge", is_edge).where("_is_edge").drop("_is_edge")
+    """Each ``_line`` that another slice may need: a slice's last ones, and its first value of each back-filled signal.
+
+    Both are chosen inside the tasks that read the log, so only a few lines per slice and task are shuffled.
+    """
+    latest_first = Window.partitionBy(*SERIES, SLICE).orderBy(F.desc_nulls_first("epoch_time"), F.desc("line_id"))
+    numbered = rows.withColumn("_from_end", F.row_number().over(latest_first))
+    edges = numbered.where(F.col("_from_end") <= max(features.lookback, features.lookahead, 1)).select(SLICE, "_line")
+    if not features.back_filled:
+        return edges
+    position = F.struct(F.isnull("epoch_time"), "epoch_time", "line_id")
+    firsts = [F.min_by("_line", F.when(F.isnotnull(signal), position)) for signal in features.back_filled]
+    first_values = rows.groupBy(*SERIES, SLICE).agg(F.array_compact(F.array(*firsts)).alias("_firsts"))
+    return edges.union(first_values.select(SLICE, F.explode("_firsts"))).distinct()

@@ -66,30 +66,30 @@ def aggregate_epochs(lines: DataFrame, statistics: Statistics, within: tuple[str
 
 def epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame:
     """One row per epoch, computed in the partitions that the lines already have."""
-    return aggregate_epochs(channels.windowed, statistics, (SLICE,) if channels.whole_epochs else ())
+    epochs = aggregate_epochs(channels.whole, statistics, (SLICE,))
+    return epochs if channels.parted is None else epochs.union(aggregate_epochs(channels.parted, statistics))
 
 
 def with_epoch_statistics(channels: ChannelRows, statistics: Statistics) -> DataFrame:
     """Put the statistics of its epoch on every line. Lines without a time get nulls."""
-    rows = channels.windowed
-    kept = [quoted(name) for name in rows.columns if name != SLICE and name not in statistics]
-    if channels.whole_epochs:
-        over = f"OVER (PARTITION BY receiver_id, {SLICE}, epoch_time)"
-        values = [
-            f"IF(epoch_time IS NULL, NULL, {_AGGREGATES[kind].format(value=value, over=over)}) AS {name}"
-            for name, (kind, value) in statistics.items()
-        ]
-        return channels.reduce_frames(rows.selectExpr(*kept, *values))
-
-    # The slice salts the join: an oversized epoch sends one copy of its statistics to each of its slices.
-    per_slice = (
-        rows.where("epoch_time IS NOT NULL")
-        .groupBy(*EPOCH)
-        .agg(F.collect_set(SLICE).alias(SLICE), *_aggregates(statistics))
-        .withColumn(SLICE, F.explode(SLICE))
-    )
-    joined = rows.select(*kept, SLICE).join(per_slice, [*EPOCH, SLICE], "left")
-    return channels.reduce_frames(joined.select(*kept, *statistics))
+    kept = [quoted(name) for name in channels.whole.columns if name != SLICE and name not in statistics]
+    over = f"OVER (PARTITION BY receiver_id, {SLICE}, epoch_time)"
+    values = [
+        f"IF(epoch_time IS NULL, NULL, {_AGGREGATES[kind].format(value=value, over=over)}) AS {name}"
+        for name, (kind, value) in statistics.items()
+    ]
+    lines = channels.whole.selectExpr(*kept, *values)
+    if channels.parted is not None:
+        # The slice salts the join: an oversized epoch sends one copy of its statistics to each of its slices.
+        per_slice = (
+            channels.parted.where("epoch_time IS NOT NULL")
+            .groupBy(*EPOCH)
+            .agg(F.collect_set(SLICE).alias(SLICE), *_aggregates(statistics))
+            .withColumn(SLICE, F.explode(SLICE))
+        )
+        joined = channels.parted.select(*kept, SLICE).join(per_slice, [*EPOCH, SLICE], "left")
+        lines = lines.union(joined.select(*kept, *statistics))
+    return channels.reduce_frames(lines)
 
 
 def cross_channel_stats(log: DataFrame, labelled: bool = False) -> DataFrame:

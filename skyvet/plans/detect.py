@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.operators import diagnostics, scoring
-from skyvet.operators.features import epoch_features
 from skyvet.plans.prepare import open_log
 from skyvet.sources.detectors import load_detector
 from skyvet.sources.predictions import write_predictions
@@ -36,12 +35,12 @@ def detect_spoofing(
     """
     reports = Reports()
     detector = load_detector(spark, detector_path)
-    log = open_log(spark, log, reports)
-    epochs = epoch_features(log.drop("spoofed"))
+    measured = open_log(spark, log, reports, labelled=False)
+    epochs = measured.features()
     reports.add("feature_alignment", [scoring.feature_mismatch(epochs.names, detector)])
 
     scored = scoring.score_epochs(epochs, detector, adaptive)
-    predictions = scoring.complete_predictions(log, scored.scores, scored.threshold)
+    predictions = scoring.complete_predictions(measured.lines, scored.scores, scored.threshold)
     predictions = materialize(predictions.withColumn("detector_id", F.lit(detector.detector_id)))
     write_predictions(predictions, predictions_path, single_file)
 

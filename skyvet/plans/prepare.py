@@ -1,24 +1,44 @@
 """From a raw log to the stored feature table."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvet.operators.cleaning import line_counts
 from skyvet.operators.features import EpochFeatures, epoch_features
+from skyvet.operators.series import plan_receiver_slices
 from skyvet.sources.features import read_features, write_features
 from skyvet.sources.logs import conform_log, read_log
 from skyvet.sources.reports import Reports
 
 
-def open_log(spark: SparkSession, log: str | DataFrame, reports: Reports | None = None) -> DataFrame:
-    """Take a log from a path or as a DataFrame, and report how many of its lines cleaning will drop."""
-    log = conform_log(log) if isinstance(log, DataFrame) else read_log(spark, log)
-    (Reports() if reports is None else reports).add("cleaning", line_counts(log))
-    return log
+@dataclass(frozen=True)
+class MeasuredLog:
+    """The raw lines of a log, their number and that of its largest receiver."""
+
+    lines: DataFrame
+    sizes: tuple[int, int]
+
+    def features(self) -> EpochFeatures:
+        """``epoch_features`` of the log, without measuring it again."""
+        return epoch_features(self.lines, plan_receiver_slices(self.lines, self.sizes))
+
+
+def open_log(
+    spark: SparkSession, log: str | DataFrame, reports: Reports | None = None, labelled: bool = True
+) -> MeasuredLog:
+    """Take a log from a path or as a DataFrame. One scan measures it and reports the lines that cleaning will drop."""
+    reports = Reports() if reports is None else reports
+    log = conform_log(log) if isinstance(log, DataFrame) else read_log(spark, log, reports=reports)
+    totals = line_counts(log, "receiver_id").selectExpr("sum(rows_read)", "max(rows_read)", "sum(corrupt_rows_dropped)")
+    read, largest, corrupt = (count or 0 for count in totals.first())
+    reports.add("cleaning", [{"rows_read": read, "corrupt_rows_dropped": corrupt}])
+    return MeasuredLog(log if labelled else log.drop("spoofed"), (read, largest))
 
 
 def build_features(
     spark: SparkSession, log: str | DataFrame, features_path: str, reports: Reports | None = None
 ) -> EpochFeatures:
     """Store the epoch features of a log, replacing an earlier table, and return the stored copy."""
-    write_features(epoch_features(open_log(spark, log, reports)), features_path)
+    write_features(open_log(spark, log, reports).features(), features_path)
     return read_features(spark, features_path)

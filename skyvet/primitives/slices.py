@@ -16,6 +16,8 @@ from skyvet.primitives.search import with_edges_passed
 from skyvet.workspace import materialize
 
 SLICE = "_slice"
+PARTED = "_parted"
+BESIDE_PARTED = "_beside_parted"
 
 # Session setting that cuts every group into slices of this many rows, whatever the input's size.
 SLICE_ROWS_SETTING = "spark.skyvet.sliceRows"
@@ -61,17 +63,34 @@ class Slices:
         """Keep the rows of the groups that were cut."""
         return rows.join(self.cuts, list(self.keys), "left_semi")
 
-
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tie_break: str | None = None) -> Slices:
+    def mark_parted_ties(self, sliced: DataFrame) -> DataFrame:
+        """Add whether a cut parts a row from others that tie with it, and whether its slice has such a cut."""
+        terms = [f"term{number}" for number in range(len(self.order))]
+        parted, beside = [], []
+        for cut in (f"get(_cuts, {SLICE} - 1)", f"get(_cuts, {SLICE})"):
+            beside.append(f"{cut}.{terms[-1]} IS NOT NULL")
+            ties = (f"{cut}.{term} <=> ({value})" for term, value in zip(terms[:-1], self.order))
+            parted.append(" AND ".join([beside[-1], *ties]))
+        marks = {PARTED: F.expr(" OR ".join(parted)), BESIDE_PARTED: F.expr(" OR ".join(beside))}
+        return sliced.join(self.cuts, list(self.keys), "left").withColumns(marks).drop("_cuts")
+
+
+def plan_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tie_break: str | None = None,
+    sizes: tuple[int, int] | None = None,
+) -> Slices:
     """Measure the groups of ``rows`` and choose cuts for those that are too large for one task.
 
     ``order`` holds ascending SQL expressions that, with ``tie_break``, identify a row in its group.
     Rows that differ only in ``tie_break`` stay together unless they outgrow a slice themselves, which
     ``splits_ties`` then reports. There must be a key, and no key may be null. Only the columns named
-    here are read.
+    here are read. A caller that knows the ``sizes`` of the table and of its largest group saves that scan.
     """
     full_order = (*order, tie_break) if tie_break else tuple(order)
-    total, largest = (size or 0 for size in rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first())
+    total, largest = sizes or rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
     whole_groups = Slices(tuple(keys), full_order, total)
     whole_rows, slice_rows = _sizes(rows, total)
     if largest <= whole_rows:

@@ -52,9 +52,10 @@ def detect_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_in_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the uploaded CSV files, then write and return a prediction for every epoch of their accepted rows.
+    """Ingest the uploaded CSV files, then write and return a prediction for every epoch of the accepted files.
 
-    A receiver's files form one log, so its windows continue from file to file.
+    A receiver's files form one log, so its windows continue from file to file. An epoch whose
+    lines are all corrupt is authentic with confidence 0.
     """
     store = ingest_uploads(spark, table_path(data_dir, "log_uploads"), scratch_path(spark, "uploads"))
     detection = detect.detect_spoofing(spark, store.log(), data_dir, scratch_path(spark, "predictions"))

@@ -7,6 +7,7 @@ from skyvet.queries.features_sql import (
     TRAINING_FEATURE_VALUES,
     UPLOADED_FEATURE_VALUES,
 )
+from skyvet.queries.logs_sql import UPLOADED_EPOCHS
 
 _MODELS = """
 loaded AS (
@@ -113,8 +114,8 @@ FROM ({_RAW_EPOCHS}) LEFT JOIN scores USING (receiver_id, epoch_time) LEFT JOIN
 
 UPLOAD_PREDICTIONS = f"""
 WITH RECURSIVE {_walk(UPLOADED_FEATURE_VALUES, "is_current")}, {adaptive(_BATCH, "detector_id")}
-SELECT receiver_id, epoch_time, (p > threshold)::INT AS spoofed, p AS confidence
-FROM scores JOIN chosen USING (detector_id)
+SELECT receiver_id, epoch_time, coalesce(p > threshold, false)::INT AS spoofed, coalesce(p, 0) AS confidence
+FROM ({UPLOADED_EPOCHS}) LEFT JOIN (scores JOIN chosen USING (detector_id)) USING (receiver_id, epoch_time)
 """
 
 ALARM_SUMMARY = f"""

@@ -80,7 +80,7 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every clean epoch of the scoring log, those of its extra readings included."""
-    return epoch_features(open_log(spark, log_path(spark, data_dir, "scoring_log"))).rows.select(*EPOCH, "features")
+    return open_log(spark, log_path(spark, data_dir, "scoring_log")).features().rows.select(*EPOCH, "features")
 
 
 def refresh_epoch_features(

@@ -15,7 +15,8 @@ from skyvet.workspace import materialize, scratch_path
 
 def clean_tracking_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training lines that have a range and a Doppler value, with their readings as numbers."""
-    return clean_log(open_log(spark, log_path(spark, data_dir, "training_log"))).select(*LINE, *READINGS, "spoofed")
+    log = open_log(spark, log_path(spark, data_dir, "training_log")).lines
+    return clean_log(log).select(*LINE, *READINGS, "spoofed")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

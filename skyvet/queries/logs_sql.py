@@ -123,6 +123,12 @@ SELECT upload_id, line_no::INT AS line_no, receiver_id,
 FROM data_lines WHERE status = 'ok' AND NOT overlong AND {IS_INTACT}
 """
 
+UPLOADED_EPOCHS = f"""
+WITH {_UPLOADED_LINES}
+SELECT DISTINCT receiver_id, "time"::BIGINT AS epoch_time
+FROM data_lines WHERE status = 'ok' AND NOT overlong AND regexp_full_match("time", '[0-9]{{1,18}}')
+"""
+
 UPLOAD_VALIDATION_REPORT = f"""
 WITH {_UPLOADED_LINES},
 counts AS (

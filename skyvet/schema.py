@@ -32,7 +32,10 @@ MEASUREMENTS = tuple(name for name in READINGS if name != "prn")
 VITAL_READINGS = ("pseudorange_m", "carrier_doppler_hz")
 
 # Columns that place or label a row. Every other column is a reading in a log, and a feature in a feature table.
-BOOKKEEPING = (*LINE, "spoofed", "received_at", "batch_id", "first_batch", "stale")
+BOOKKEEPING = (*LINE, "spoofed", "received_at")
+
+# A feature table that is kept current also notes the batch that first brought each epoch.
+FEATURE_BOOKKEEPING = (*BOOKKEEPING, "first_batch")
 
 FOLD_COUNT = 5
 DEFAULT_THRESHOLD = 0.5

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyvet.sources.batches import BatchTable, newest_versions
+from skyvet.sources.batches import BatchTable, newest_versions, without_old_versions
 
 # These jobs accept rows of any age, so their state would outgrow the heap.
 _STATE_ON_DISK = {
@@ -78,6 +78,7 @@ class UpsertJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(self.changes(batch, batch_id), batch_id)
+        self.table.compact(lambda versions: without_old_versions(versions, self.keys))
 
     def result(self) -> DataFrame:
         return newest_versions(self.table.read(), self.keys)

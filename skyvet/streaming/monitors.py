@@ -1,9 +1,12 @@
 """Running aggregates of incoming lines and scores.
 
-These set no watermark, because lines arrive weeks late and must still count. Their state therefore
-keeps growing, and is kept on disk in RocksDB unless the session names another store.
+These set no watermark, because lines arrive weeks late and must still count. Only the small hourly
+health figures are kept as streaming state. The other monitors file their inputs by day, and a
+batch recounts what it touches from the days it touches.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,10 @@ from skyvet.operators.cleaning import clean_log, is_intact, parse_readings
 from skyvet.operators.diagnostics import valid_scores
 from skyvet.operators.registry import with_stored_threshold
 from skyvet.operators.sky import CROSS_CHANNEL, aggregate_epochs
+from skyvet.primitives.joins import broadcast_if_small
 from skyvet.schema import EPOCH
-from skyvet.sources.batches import newest_versions
+from skyvet.sources.batches import FILING_DAY, BatchTable, filing_day
 from skyvet.streaming.base import UpsertJob
-from skyvet.workspace import materialize
 
 LATE_AFTER_SECONDS = 60
 
@@ -42,18 +45,47 @@ class ReceiverHealth(UpsertJob):
         )
 
 
-class SkyStatistics(UpsertJob):
+class DailyRecount(UpsertJob):
+    """A job whose every result row sums up facts with the same ``keys``, which all lie in one day."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.fact_table = BatchTable(spark, f"{folder}/facts")
+
+    @abstractmethod
+    def facts(self, batch: DataFrame) -> DataFrame:
+        """What must be kept of a batch: ``keys``, a non-null ``epoch_time`` and the inputs of ``summarize``."""
+
+    @abstractmethod
+    def summarize(self, facts: DataFrame) -> DataFrame:
+        """One result row per key."""
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        facts = self.facts(batch).select("*", filing_day(F.col("epoch_time")))
+        self.fact_table.write(facts, batch_id)
+        self.fact_table.compact(schema=facts.schema)
+        added = self.fact_table.read([batch_id], facts.schema)
+        days = added.agg(F.collect_set(FILING_DAY)).first()[0]
+        stored = self.fact_table.read(schema=facts.schema).where(F.col(FILING_DAY).isin(days))
+        touched = broadcast_if_small(added.select(*self.keys).distinct())
+        return self.summarize(stored.join(touched, list(self.keys), "left_semi"))
+
+
+class SkyStatistics(DailyRecount):
     """The cross-channel statistics that need no earlier epoch, updated as an epoch's lines arrive."""
 
     keys = EPOCH
+    _statistics = {name: pair for name, pair in CROSS_CHANNEL.items() if "doppler_pseudo_residual" not in name}
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        statistics = {"channel_rows": ("count", "true")}
-        statistics |= {name: pair for name, pair in CROSS_CHANNEL.items() if "doppler_pseudo_residual" not in name}
-        return aggregate_epochs(with_signal_quality(clean_log(stream)), statistics)
+    def facts(self, batch: DataFrame) -> DataFrame:
+        inputs = dict.fromkeys(name.rpartition("_")[0] for name in self._statistics)
+        return with_signal_quality(clean_log(batch.where("epoch_time IS NOT NULL"))).select(*EPOCH, *inputs)
 
+    def summarize(self, facts: DataFrame) -> DataFrame:
+        return aggregate_epochs(facts, {"channel_rows": ("count", "true"), **self._statistics})
 
-class ScoreMonitor(UpsertJob):
+
+class ScoreMonitor(DailyRecount):
     """Each detector's scores per hour, with ``all_below`` set when none of them reaches its threshold."""
 
     keys = ("detector_id", "hour_start")
@@ -62,42 +94,20 @@ class ScoreMonitor(UpsertJob):
         super().__init__(spark, folder)
         self.detectors = detectors
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The scores that no earlier batch brought.
+    def facts(self, batch: DataFrame) -> DataFrame:
+        hour_start = period_start(F.col("epoch_time"), HOUR).alias("hour_start")
+        return valid_scores(batch).select("detector_id", hour_start, *EPOCH, "p").distinct()
 
-        An aggregate merges copies before the shuffle, where ``dropDuplicates`` would send them all to
-        one task. The current timestamp marks the batch: Spark keeps it when a batch is run again.
-        """
+    def summarize(self, facts: DataFrame) -> DataFrame:
+        scores = facts.groupBy(*self.keys, *EPOCH).agg(F.max("p").alias("p"))
         return (
-            valid_scores(stream)
-            .withColumn("seen", F.current_timestamp())
-            .groupBy("detector_id", *EPOCH)
-            .agg(F.max("p").alias("p"), (F.min("seen") == F.max("seen")).alias("is_new"))
-            .where("is_new")
-        )
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add the new scores to what the earlier batches stored for their hours."""
-        single_scores = with_stored_threshold(batch, self.detectors).select(
-            "detector_id",
-            period_start(F.col("epoch_time"), HOUR).alias("hour_start"),
-            *map(F.expr, ["1 AS scores", "p AS p_mean", "p AS p_max"]),
-            F.expr("int(p > stored_threshold) AS alarms"),
-            F.expr("p < stored_threshold AS all_below"),
-        )
-        added = self._pooled(single_scores)
-        earlier = [stored for stored in self.table.batch_ids() if stored < batch_id]
-        if not earlier:
-            return added
-        added = materialize(added)
-        versions = self.table.read(earlier).join(added, list(self.keys), "left_semi")
-        return self._pooled(newest_versions(versions, self.keys).unionByName(added))
-
-    def _pooled(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*self.keys).agg(
-            F.sum("scores").alias("scores"),
-            F.expr("sum(p_mean * scores) / sum(scores) AS p_mean"),
-            F.max("p_max").alias("p_max"),
-            F.sum("alarms").alias("alarms"),
-            F.bool_and("all_below").alias("all_below"),
+            with_stored_threshold(scores, self.detectors)
+            .groupBy(*self.keys)
+            .agg(
+                F.count("*").alias("scores"),
+                F.avg("p").alias("p_mean"),
+                F.max("p").alias("p_max"),
+                F.expr("count_if(p > stored_threshold) AS alarms"),
+                F.expr("bool_and(p < stored_threshold) AS all_below"),
+            )
         )

@@ -5,14 +5,15 @@ in a table rather than in per-key state, and each batch runs the batch operators
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyvet.operators import windows
-from skyvet.operators.features import epoch_features
+from skyvet.operators.cleaning import is_intact
+from skyvet.operators.increments import changed_epochs, changed_lines
 from skyvet.operators.registry import Detector
-from skyvet.operators.scoring import complete_predictions, ensemble_scores
-from skyvet.operators.series import channel_rows
+from skyvet.operators.scoring import ensemble_scores
 from skyvet.schema import EPOCH, LINE
-from skyvet.sources.history import STALE_TAG, LogHistory, only_stale
+from skyvet.sources.history import LogHistory
 from skyvet.streaming.base import UpsertJob
 
 
@@ -27,8 +28,7 @@ class ChannelFeatures(UpsertJob):
         self.history = LogHistory(spark, f"{folder}/history", self.features)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = channel_rows(self.history.add(batch, batch_id), self.features).rows
-        return only_stale(lines).select(*LINE, *self.features.columns)
+        return changed_lines(self.history.add(batch, batch_id), self.features).select(*LINE, *self.features.columns)
 
 
 class SpoofingAlarms(UpsertJob):
@@ -43,7 +43,9 @@ class SpoofingAlarms(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         excerpt = self.history.add(batch.drop("spoofed"), batch_id)
-        epochs = epoch_features(excerpt, tags=STALE_TAG)
-        scores = ensemble_scores(epochs.with_rows(only_stale(epochs.rows)), self.detector)
-        predictions = complete_predictions(only_stale(excerpt), scores, self.detector.threshold)
-        return predictions.select(*EPOCH, "spoofed", "confidence")
+        scores = ensemble_scores(changed_epochs(excerpt), self.detector).select(*EPOCH, "p")
+        is_new_and_corrupt = F.bool_or("fresh") & ~F.bool_or(is_intact(excerpt))
+        epochs = excerpt.where("epoch_time IS NOT NULL").groupBy(*EPOCH).agg(is_new_and_corrupt.alias("unscored"))
+        scores = scores.union(epochs.where("unscored").select(*EPOCH, F.lit(0.0)))
+        spoofed = (F.col("p") > self.detector.threshold).cast("int")
+        return scores.select(*EPOCH, spoofed.alias("spoofed"), F.col("p").alias("confidence"))

@@ -7,10 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyvet.operators import sky, windows
 from skyvet.operators.features import epoch_features
+from skyvet.operators.series import channel_rows
 from skyvet.primitives.slices import SLICE_ROWS_SETTING
 from skyvet.queries import detection, evaluation, features, logs
 from skyvet.sources.tables import read_table
+from tests import made_up
 
 
 def operators(rows) -> str:
@@ -45,6 +48,20 @@ def test_sliced_features_are_not_shuffled_once_they_are_wide(spark, configure, a
     assert "Exchange" not in plan[: plan.index("Window")]
 
 
+def test_an_oversized_epoch_alone_is_shuffled_again(spark, configure):
+    configure(SLICE_ROWS_SETTING, 16)
+    times = [*range(100), *[50] * 99]
+    log = spark.createDataFrame(made_up.table("training_log", made_up.plain_lines(epoch_time=times)))
+    channels = channel_rows(log, windows.physics_residuals())
+    assert [row.epoch_time for row in channels.parted.select("epoch_time").collect()] == [50] * 100
+    lines = sky.with_epoch_statistics(channels, sky.CROSS_CHANNEL)
+    assert sorted(lines.select("epoch_time", "is_active_sum").collect()) == sorted((t, times.count(t)) for t in times)
+    for result in (lines, epoch_features(log).rows):
+        first_shuffle_of_other_epochs = re.search(r"Union.*?Exchange (\w+\(\w+)", operators(result), re.DOTALL)
+        assert first_shuffle_of_other_epochs[1] == "hashpartitioning(_slice"
+        assert "Window" in first_shuffle_of_other_epochs[0]
+
+
 def test_plain_windows_stay_in_the_jvm_and_share_one_sort(spark, awkward_dir):
     plan = operators(features.lag_features(spark, awkward_dir))
     assert "Python" not in plan and "Arrow" not in plan

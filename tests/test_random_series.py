@@ -5,13 +5,14 @@ import random
 import pytest
 
 from skyvet.operators import windows
+from skyvet.operators.increments import changed_lines
 from skyvet.operators.series import channel_rows
 from skyvet.primitives.joins import BROADCAST_ROWS_SETTING
 from skyvet.primitives.slices import SLICE_ROWS_SETTING
 from skyvet.queries import features_sql
 from skyvet.schema import LINE
 from skyvet.sources.batches import BatchTable, newest_versions
-from skyvet.sources.history import LogHistory, only_stale
+from skyvet.sources.history import LogHistory
 from skyvet.sources.tables import read_table
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
@@ -61,5 +62,5 @@ def test_increments(spark, configure, random_dir, broadcast_rows):
     history, table = LogHistory(spark, f"{random_dir}/history", FEATURES), BatchTable(spark, f"{random_dir}/table")
     for batch_id in range(BATCHES):
         excerpt = history.add(log.where(f"second(received_at) = {batch_id}"), batch_id)
-        table.write(only_stale(channel_rows(excerpt, FEATURES).rows).select(*COLUMNS), batch_id)
+        table.write(changed_lines(excerpt, FEATURES).select(*COLUMNS), batch_id)
     assert_same_rows(newest_versions(table.read(), ["line_id"]), plain_windows(random_dir))
