@@ -2,22 +2,33 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.schema import LINE, MEASUREMENTS
 from skyvet.sources.files import first_data_file
+from skyvet.sources.reports import Reports
 
 
 def read_log(
-    spark: SparkSession, path: str, receiver_id: int = 0, time_type: str = "bigint", part: int | None = None
+    spark: SparkSession,
+    path: str,
+    receiver_id: int = 0,
+    time_type: str | None = None,
+    part: int | None = None,
+    reports: Reports | None = None,
 ) -> DataFrame:
     """Read a log by column name, leaving its readings unparsed.
 
-    A CSV log needs no ``receiver_id`` or ``line_id`` column: it then belongs to ``receiver_id`` and
-    its lines are numbered in file order. If it is one of several parts of a log, give its rising
-    number as ``part`` to keep their lines apart. Its times are read as ``time_type``. All its files
-    must share one header; files with differing headers are a case for ``skyvet.plans.ingest``.
+    A CSV log needs no ``receiver_id`` or ``line_id`` column: it then belongs to ``receiver_id``, and
+    its lines are numbered by file name and place in the file. If it is one of several parts of a log,
+    give its rising number as ``part`` to keep their lines apart. All its files must share one header;
+    files with differing headers are a case for ``skyvet.plans.ingest``.
+
+    The keys of a CSV log are checked first, so that no line is lost or merged unnoticed. An id that is
+    not a whole number is an error. Times are numbers or, if none is, timestamps; they become integers
+    unless one has a fraction or ``time_type`` names an SQL type. Unreadable times are reported, and
+    a log without a readable one is an error.
     """
     file_name = first_data_file(spark, path)
     if file_name is None:
@@ -25,17 +36,53 @@ def read_log(
     if ".csv" not in file_name.lower():
         return conform_log(spark.read.parquet(path))
 
-    log = _standard_names(spark.read.csv(path, header=True, enforceSchema=False))
-    types = {"line_id": "bigint", "receiver_id": "bigint", "epoch_time": time_type, "received_at": "timestamp_ntz"}
-    typed = {name: F.col(name).try_cast(kind) for name, kind in types.items()}
-    typed["receiver_id"] = F.coalesce(typed["receiver_id"], F.lit(receiver_id))
-    typed["spoofed"] = F.col("spoofed").try_cast("double").try_cast("int")
-    log = log.withColumns({name: value for name, value in typed.items() if name in log.columns})
-
-    number = F.monotonically_increasing_id()
-    line_id = number if part is None else F.struct(F.lit(part).cast("bigint").alias("part"), number.alias("number"))
-    defaults = {"receiver_id": F.lit(receiver_id).cast("bigint"), "line_id": line_id}
-    return conform_log(log.withColumns({name: value for name, value in defaults.items() if name not in log.columns}))
+    text = _standard_names(spark.read.csv(path, header=True, enforceSchema=False))
+    defaults = {"receiver_id": F.lit(receiver_id).cast("bigint"), "line_id": _line_number(text, part)}
+    ids = {name: _whole_number(name) for name in defaults if name in text.columns}
+    log = conform_log(text.withColumns({name: value for name, value in defaults.items() if name not in ids}))
+    typed = {
+        **ids,
+        "epoch_time": _check_keys(log, ids, time_type, Reports() if reports is None else reports),
+        "received_at": F.col("received_at").try_cast("timestamp_ntz"),
+        "spoofed": F.col("spoofed").try_cast("double").try_cast("int"),
+    }
+    return log.withColumns({name: value for name, value in typed.items() if name in log.columns})
+
+
+def _line_number(text: DataFrame, part: int | None) -> Column:
+    """A value that rises along the lines. Spark reads the larger of several files first, so their names must lead."""
+    places = [] if part is None else [F.lit(part).cast("bigint").alias("part")]
+    number = F.monotonically_increasing_id().alias("number")
+    if not places and len(text.inputFiles()) == 1:
+        return number
+    return F.struct(*places, "_metadata.file_path", "_metadata.file_block_start", number)
+
+
+def _whole_number(name: str) -> Column:
+    """An integer, also if it is written like 17.0, as many tools do once its column has a gap."""
+    return F.regexp_replace(name, r"\.0*\s*\z", "").try_cast("bigint")
+
+
+def _check_keys(log: DataFrame, ids: dict[str, Column], time_type: str | None, reports: Reports) -> Column:
+    """Check the keys of a CSV log in one scan, and return the way to read its times."""
+    time = F.col("epoch_time")
+    number, moment = (value.try_cast("decimal(27, 9)") for value in (time, time.try_cast("timestamp")))
+    counts = log.agg(
+        F.count("*").alias("lines"),
+        F.count(time).alias("times"),
+        F.count(time.try_cast(time_type) if time_type else number).alias("numbers"),
+        F.count(moment).alias("moments"),
+        F.count_if(F.coalesce(number, moment) % 1 != 0).alias("fractions"),
+        *(F.count_if(value.isNull()).alias(name) for name, value in ids.items()),
+    ).first()
+    for name in ids:
+        if counts[name]:
+            raise ValueError(f"The {name} of {counts[name]} lines of the tracking log is not a whole number.")
+    readable, seconds = (counts.numbers, number) if counts.numbers or time_type else (counts.moments, moment)
+    if counts.lines and not readable:
+        raise ValueError(f"None of the {counts.lines} lines of the tracking log has a readable time.")
+    reports.add("csv_times", [{"absent": counts.lines - counts.times, "unreadable": counts.times - readable}])
+    return time.try_cast(time_type) if time_type else seconds.cast("double" if counts.fractions else "bigint")
 
 
 def conform_log(log: DataFrame) -> DataFrame:
