@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from skyvet.operators import diagnostics, episodes, evaluation, thresholds
 from skyvet.operators.registry import with_stored_threshold
 from skyvet.schema import EPOCH
-from skyvet.sources.detectors import read_thresholds, write_thresholds
-from skyvet.sources.tables import read_table
+from skyvet.sources.detectors import read_detectors, read_thresholds, read_validation_scores, write_thresholds
 from skyvet.workspace import materialize, scratch_path
 
 _DETECTOR = ["detector_id"]
@@ -72,7 +71,7 @@ def receiver_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector and labelled attack, whether and how soon it was caught."""
-    scores = read_table(spark, data_dir, "validation_scores")
+    scores = read_validation_scores(spark, data_dir)
     return episodes.attack_detection_delay(_with_threshold(scores, data_dir))
 
 
@@ -120,12 +119,12 @@ def _flag_adaptively(scores: DataFrame, data_dir: str, keys: list[str]) -> DataF
 
 
 def _with_threshold(rows: DataFrame, data_dir: str) -> DataFrame:
-    return with_stored_threshold(rows, read_table(rows.sparkSession, data_dir, "detectors"))
+    return with_stored_threshold(rows, read_detectors(rows.sparkSession, data_dir))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.valid_scores(read_table(spark, data_dir, "validation_scores"))
+    return diagnostics.valid_scores(read_validation_scores(spark, data_dir))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.labelled_scores(read_table(spark, data_dir, "validation_scores"))
+    return evaluation.labelled_scores(read_validation_scores(spark, data_dir))

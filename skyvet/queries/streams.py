@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyvet.functions.times import arrival_micros
 from skyvet.queries.inputs import scoring_log
-from skyvet.sources.detectors import load_detector
+from skyvet.sources.detectors import load_detector, read_detectors, read_validation_scores
 from skyvet.sources.tables import read_table
 from skyvet.streaming.base import StreamJob
 from skyvet.streaming.monitors import ReceiverHealth, ScoreMonitor, SkyStatistics
@@ -47,8 +47,8 @@ def stream_detect_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's scores per hour, marking the hours that stay wholly below its threshold."""
-    job = ScoreMonitor(spark, scratch_path(spark, "score-monitor"), read_table(spark, data_dir, "detectors"))
-    return replay(job, read_table(spark, data_dir, "validation_scores"), F.col("epoch_time"))
+    job = ScoreMonitor(spark, scratch_path(spark, "score-monitor"), read_detectors(spark, data_dir))
+    return replay(job, read_validation_scores(spark, data_dir), F.col("epoch_time"))
 
 
 def _in_arrival_order(job: StreamJob, table: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """Saved detectors.
 
-A folder holds the tables ``fold_models`` and ``tree_nodes``. An archive of many detectors adds the
-table ``detectors``; the folder of a single trained detector has ``threshold.json`` instead.
+An archive is a folder with the tables ``detectors``, ``fold_models`` and ``tree_nodes``, and perhaps
+``validation_scores``. Saving a detector changes none of a folder's files. It adds a numbered
+subfolder of ``versions`` with the same tables and ``threshold.json``, and readers take the folder's
+own tables and all its complete versions together.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.operators.registry import Detector, Registry
-from skyvet.sources.files import exists, require, require_replaceable
+from skyvet.sources.files import exists, matching_paths, require_replaceable
+from skyvet.sources.reports import Reports
 from skyvet.sources.tables import read_table, small_table, table_path
 
 _SCHEMAS = {
@@ -23,19 +29,23 @@ _THRESHOLD_SCHEMA = "detector_id BIGINT, threshold DOUBLE"
 
 def read_registry(spark: SparkSession, folder: str) -> Registry:
     """Open the detectors saved in ``folder``."""
-    require(spark, table_path(folder, "fold_models"), "saved model")
+    places = _places(spark, folder, "fold_models")
     fold_models, tree_nodes = (
-        spark.read.schema(schema).parquet(table_path(folder, name)) for name, schema in _SCHEMAS.items()
+        spark.read.schema(schema).parquet(*(table_path(place, name) for place in places))
+        for name, schema in _SCHEMAS.items()
     )
-    if exists(spark, table_path(folder, "detectors")):
-        return Registry(read_table(spark, folder, "detectors"), fold_models, tree_nodes)
+    return Registry(_union(places, lambda place: _list_detectors(spark, place)), fold_models, tree_nodes)
 
-    detectors = fold_models.select("detector_id", F.lit(None).cast("timestamp").alias("saved_at")).distinct()
-    if exists(spark, _threshold_path(folder)):
-        detectors = detectors.join(read_thresholds(spark, _threshold_path(folder)), "detector_id", "left")
-    else:
-        detectors = detectors.withColumn("threshold", F.lit(None).cast("double"))
-    return Registry(detectors, fold_models, tree_nodes)
+
+def read_detectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The id, time of saving and threshold of every detector that ``folder`` lists."""
+    return _union(_places(spark, folder, "detectors"), lambda place: _list_detectors(spark, place))
+
+
+def read_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out scores that were saved with the detectors of ``folder``."""
+    places = _places(spark, folder, "validation_scores")
+    return _union(places, lambda place: read_table(spark, place, "validation_scores"))
 
 
 def load_detector(spark: SparkSession, folder: str) -> Detector:
@@ -43,38 +53,41 @@ def load_detector(spark: SparkSession, folder: str) -> Detector:
     return read_registry(spark, folder).current()
 
 
-def require_detector_folder(spark: SparkSession, folder: str) -> None:
-    """Fail if saving a detector in ``folder`` would replace anything but an earlier single detector."""
-    if exists(spark, table_path(folder, "detectors")):
-        raise ValueError(f"{folder} holds an archive of detectors, which saving a single one would destroy.")
-    for name in _SCHEMAS:
-        require_replaceable(spark, table_path(folder, name), "parquet")
-    require_replaceable(spark, _threshold_path(folder), "json")
+def save_detector(
+    detector: Detector, folder: str, scores: DataFrame | None = None, reports: Reports | None = None
+) -> str:
+    """Add a detector to a new folder or an archive as its current one, and return the subfolder that holds it.
 
-
-def save_detector(detector: Detector, folder: str) -> None:
-    """Save one detector in a folder of its own, replacing an earlier one.
-
-    The list of models is emptied first and written last. An interrupted save therefore loads as no
-    detector at all, never as a mixture of two.
+    The table ``detectors`` is written last and makes the version count, so an interrupted save leaves
+    the folder's detectors as they were. The models are renumbered if their ids are taken. One writer
+    may run at a time.
     """
-    spark = detector.forest.nodes.sparkSession
-    require_detector_folder(spark, folder)
-
-    def list_models(rows: list[tuple]) -> None:
-        table = small_table(spark, rows, _SCHEMAS["fold_models"])
-        table.coalesce(1).write.parquet(table_path(folder, "fold_models"), mode="overwrite")
-
-    list_models([])
-    detector.forest.nodes.write.parquet(table_path(folder, "tree_nodes"), mode="overwrite")
+    spark, models = detector.forest.nodes.sparkSession, detector.forest.models
+    saved_at, shift = F.expr("convert_timezone('UTC', localtimestamp())"), 0
+    if _versions(spark, folder) or exists(spark, table_path(folder, "fold_models")):
+        registry = read_registry(spark, folder)
+        if not registry.detectors.where(F.col("detector_id") == detector.detector_id).isEmpty():
+            raise ValueError(f"The archive {folder} already has a detector {detector.detector_id}.")
+        if not registry.fold_models.where(F.col("model_id").isin([model.model_id for model in models])).isEmpty():
+            shift = registry.fold_models.agg(F.max("model_id")).first()[0] + 1 - min(m.model_id for m in models)
+        after_all_others = registry.detectors.selectExpr("max(saved_at) + INTERVAL 1 MICROSECOND").scalar()
+        saved_at = F.greatest(saved_at, after_all_others)
+
+    taken = [int(path.rpartition("/")[2]) for path in matching_paths(spark, f"{folder}/versions/[0-9]*")]
+    version = f"{folder}/versions/{max(taken, default=0) + 1}"
+    rows = [(m.model_id + shift, detector.detector_id, m.fold, m.base_margin, list(m.feature_names)) for m in models]
+    small_table(spark, rows, _SCHEMAS["fold_models"]).coalesce(1).write.parquet(table_path(version, "fold_models"))
+    nodes = detector.forest.nodes.withColumn("model_id", F.col("model_id") + shift)
+    nodes.write.parquet(table_path(version, "tree_nodes"))
     threshold = small_table(spark, [(detector.detector_id, detector.threshold)], _THRESHOLD_SCHEMA)
-    write_thresholds(threshold, _threshold_path(folder))
-    list_models(
-        [
-            (model.model_id, detector.detector_id, model.fold, model.base_margin, list(model.feature_names))
-            for model in detector.forest.models
-        ]
-    )
+    write_thresholds(threshold, _threshold_path(version))
+    if scores is not None:
+        owner = F.lit(detector.detector_id).cast("long").alias("detector_id")
+        scores.select(owner, "*").write.parquet(table_path(version, "validation_scores"))
+    if reports:
+        reports.save(spark, f"{version}/reports.json")
+    threshold.select("detector_id", saved_at.alias("saved_at")).write.parquet(table_path(version, "detectors"))
+    return version
 
 
 def write_thresholds(thresholds: DataFrame, path: str) -> None:
@@ -90,3 +103,32 @@ def read_thresholds(spark: SparkSession, path: str) -> DataFrame:
 
 def _threshold_path(folder: str) -> str:
     return f"{folder}/threshold.json"
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    marker = f"{table_path('', 'detectors')}/_SUCCESS"
+    return [path.removesuffix(marker) for path in matching_paths(spark, f"{folder}/versions/*{marker}")]
+
+
+def _places(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """Those of the folder and its complete versions that have ``table``."""
+    places = [place for place in (folder, *_versions(spark, folder)) if exists(spark, table_path(place, table))]
+    if not places:
+        raise FileNotFoundError(f"There is no saved table {table} in {folder}.")
+    return places
+
+
+def _union(places: list[str], read: Callable[[str], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(read, places))
+
+
+def _list_detectors(spark: SparkSession, place: str) -> DataFrame:
+    """The detectors of one place. Models that no table lists count as saved before all others."""
+    if exists(spark, table_path(place, "detectors")):
+        detectors = read_table(spark, place, "detectors")
+    else:
+        detectors = read_table(spark, place, "fold_models").selectExpr("detector_id", "NULL AS saved_at").distinct()
+    if exists(spark, _threshold_path(place)):
+        detectors = detectors.join(read_thresholds(spark, _threshold_path(place)), "detector_id", "left")
+    threshold = "threshold" if "threshold" in detectors.columns else "double(NULL) AS threshold"
+    return detectors.selectExpr("detector_id", "CAST(saved_at AS TIMESTAMP_NTZ) AS saved_at", threshold)

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from skyvet.operators import sky, uploads
 from skyvet.operators.cleaning import clean_log
-from skyvet.operators.features import EpochFeatures, epoch_features
+from skyvet.operators.features import EpochFeatures, epoch_features, feature_names
 from skyvet.operators.registry import NoDetectorError
 from skyvet.operators.scoring import ensemble_scores
+from skyvet.plans.detect import detect_spoofing
 from skyvet.plans.ingest import UploadStore, ingest_uploads
 from skyvet.primitives.slices import SLICE_ROWS_SETTING
-from skyvet.queries import features_sql, logs, logs_sql
+from skyvet.queries import detection, detection_sql, features_sql, logs, logs_sql
 from skyvet.sources.batches import BatchTable
 from skyvet.sources.detectors import load_detector, read_registry, save_detector
 from skyvet.sources.features import read_features, write_features
 from skyvet.sources.logs import conform_log, read_log
 from skyvet.sources.predictions import write_predictions
+from skyvet.sources.reports import Reports
 from skyvet.sources.tables import read_table, small_table
 from skyvet.workspace import shared_folder
 from tests import made_up
@@ -53,13 +55,67 @@ def test_a_data_folder_may_hold_its_log_as_csv(spark, awkward_dir, tmp_path):
     assert_same_rows(logs.clean_tracking_log(spark, str(tmp_path)), run_sql(logs_sql.CLEAN_TRACKING_LOG, awkward_dir))
 
 
-def test_csv_times_need_not_be_whole_seconds(spark, tmp_path):
+@pytest.mark.parametrize("time_type", ["double", None])
+def test_csv_times_need_not_be_whole_seconds(spark, tmp_path, time_type):
     lines = [CSV_LINE.replace("100", time) for time in ("0.25", "0.5", "0.5")]
     (tmp_path / "log.csv").write_text("\n".join([CSV_HEADER, *lines]))
-    epochs = sky.cross_channel_stats(read_log(spark, str(tmp_path), time_type="double")).collect()
+    epochs = sky.cross_channel_stats(read_log(spark, str(tmp_path), time_type=time_type)).collect()
     assert sorted((epoch.epoch_time, epoch.is_active_sum) for epoch in epochs) == [(0.25, 1), (0.5, 2)]
 
 
+def csv_log(path, times, receivers=None):
+    lines = [CSV_HEADER, *(CSV_LINE.replace("100", str(time)) for time in times)]
+    if receivers:
+        lines = [f"{receiver},{line}" for receiver, line in zip(["receiver_id", *receivers], lines)]
+    path.write_text("\n".join(lines))
+    return str(path)
+
+
+def test_csv_keys_written_as_decimals_give_the_predictions_of_the_table(spark, awkward_dir, tmp_path):
+    folder = made_up.write_tables(tmp_path, **made_up.awkward_detectors())
+    keys = ", ".join(f"{name} || '.0' AS {name}" for name in ("epoch_time", "receiver_id"))
+    lines = run_sql(f"SELECT * REPLACE ({keys}) FROM scoring_log", awkward_dir)
+    pyarrow.csv.write_csv(lines, f"{folder}/scoring_log.csv")
+    assert_same_rows(detection.detect_spoofing(spark, folder), run_sql(detection_sql.PREDICTIONS, awkward_dir))
+
+
+def test_csv_timestamps_are_read_and_unreadable_times_reported(spark, tmp_path):
+    path, reports = csv_log(tmp_path / "log.csv", ["1970-01-01 00:01:40", "soon", ""]), Reports()
+    assert [row.epoch_time for row in read_log(spark, path, reports=reports).collect()] == [100, None, None]
+    assert reports["csv_times"] == [{"absent": 1, "unreadable": 1}]
+
+
+def test_a_csv_log_with_unreadable_keys_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="readable time"):
+        read_log(spark, csv_log(tmp_path / "times.csv", ["soon", "later"]))
+    with pytest.raises(ValueError, match="receiver_id of 2 lines"):
+        read_log(spark, csv_log(tmp_path / "receivers.csv", [1, 2, 3], ["rx1", "2", ""]))
+
+
+def test_csv_files_keep_the_order_of_their_names(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    csv_log(tmp_path / "a.csv", range(2))
+    csv_log(tmp_path / "b.csv", range(2, 60))
+    assert [row.epoch_time for row in read_log(spark, str(tmp_path)).orderBy("line_id").collect()] == list(range(60))
+
+
+@pytest.mark.parametrize("name", ["stale", "batch_id", "first_batch"])
+def test_any_further_column_yields_four_features(spark, awkward_dir, name):
+    log = read_table(spark, awkward_dir, "training_log").withColumn(name, F.lit("1"))
+    assert len(feature_names(log)) == 432 and f"{name}_mean" in feature_names(log)
+
+
+def test_an_uploaded_epoch_without_a_clean_line_gets_the_default_prediction(spark, awkward_dir, tmp_path):
+    # The second line is deliberately corrupted for the test.
+    text = "\n".join([CSV_HEADER, CSV_LINE, CSV_LINE.replace("100", "101").replace("2e7", "lost")])
+    store = UploadStore(spark, f"{tmp_path}/store")
+    store.ingest(spark.createDataFrame(made_up.table("log_uploads", [(1, 1, "log.csv", made_up.moment(0), text)])))
+    found = detect_spoofing(spark, store.log(), awkward_dir, f"{tmp_path}/predictions", adaptive=False)
+    assert found.predictions.where("epoch_time = 101").select("spoofed", "confidence").collect() == [(0, 0.0)]
+    assert found.reports["cleaning"] == [{"rows_read": 2, "corrupt_rows_dropped": 1}]
+    assert found.reports["alarms"][0]["unscored_epochs"] == 1
+
+
 def test_csv_files_with_differing_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{CSV_HEADER}\n{CSV_LINE}")
     (tmp_path / "b.csv").write_text(f"{CSV_HEADER.replace('EC,LC', 'LC,EC')}\n{CSV_LINE}")
@@ -85,12 +141,12 @@ def test_a_log_may_lack_only_the_satellite_number(spark, awkward_dir):
 def test_a_saved_detector_loads_unchanged_and_replaces_the_earlier_one(spark, awkward_dir, tmp_path):
     current, older, *_ = read_registry(spark, awkward_dir).usable()
     save_detector(older, str(tmp_path))
-    save_detector(replace(current, threshold=0.5200000000000001), str(tmp_path))
+    version = save_detector(replace(current, threshold=0.5200000000000001), str(tmp_path))
     loaded = load_detector(spark, str(tmp_path))
     assert (loaded.detector_id, loaded.threshold) == (3, 0.5200000000000001)
     assert loaded.forest.models == current.forest.models
     assert_same_rows(loaded.forest.nodes, current.forest.nodes)
-    stored = "".join(path.read_text() for path in (tmp_path / "threshold.json").glob("*.json"))
+    stored = "".join(path.read_text() for path in (tmp_path / version / "threshold.json").glob("*.json"))
     assert json.loads(stored)["threshold"] == 0.5200000000000001
 
 
@@ -126,6 +182,25 @@ def test_an_archive_of_detectors_is_never_overwritten(spark, awkward_dir):
         save_detector(load_detector(spark, awkward_dir), awkward_dir)
 
 
+def test_a_detector_joins_an_archive_and_a_failed_save_changes_nothing(spark, tmp_path):
+    folder = made_up.write_tables(tmp_path, **made_up.awkward_detectors())
+    archived = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    before = read_registry(spark, folder).usable()
+    new = replace(before[1], detector_id=-5, threshold=0.25)
+    failing = replace(new.forest, nodes=new.forest.nodes.where("raise_error('stopped on purpose')::BOOLEAN"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        save_detector(replace(new, forest=failing), folder)
+    assert load_detector(spark, folder).detector_id == before[0].detector_id
+
+    save_detector(new, folder)
+    current, *others = read_registry(spark, folder).usable()
+    assert (current.detector_id, current.threshold) == (-5, 0.25)
+    assert [detector.forest.models for detector in others] == [detector.forest.models for detector in before]
+    loaded, saved = (sorted(detector.forest.nodes.drop("model_id").collect()) for detector in (current, new))
+    assert loaded == saved
+    assert all(path.read_bytes() == content for path, content in archived.items())
+
+
 def test_output_replaces_only_earlier_output(spark, awkward_dir, tmp_path):
     epochs = EpochFeatures.from_columns(spark.range(2).selectExpr("id AS receiver_id", "id AS epoch_time", "1 AS a"))
     for _ in range(2):
