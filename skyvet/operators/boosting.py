@@ -23,6 +23,9 @@ from skyvet.workspace import materialize, scratch_path
 # A fit is a long chain of short jobs, so several fits share a cluster well.
 CONCURRENT_FITS = 10
 
+# Session setting for the tasks of one fit. Set it to spread a fit over a large cluster; it also changes the sampling.
+TRAINING_TASKS_SETTING = "spark.skyvet.trainingTasks"
+
 _MAX_EPOCHS_PER_TASK = 200_000
 _HISTOGRAM_COST_IN_EPOCHS = 4_000
 
@@ -80,6 +83,7 @@ class TrainingSet:
         folds = tuple(sorted(fold_class_weights(groups).collect()))
         count = sum(fold.validation_authentic + fold.validation_spoofed for fold in folds)
         tasks = math.ceil(max(count / _MAX_EPOCHS_PER_TASK, math.sqrt(count / _HISTOGRAM_COST_IN_EPOCHS), 2))
+        tasks = int(epochs.rows.sparkSession.conf.get(TRAINING_TASKS_SETTING, str(tasks)))
         rows = epochs.rows.select(*EPOCH, "fold", "spoofed", "features").repartition(tasks, *EPOCH)
         return cls(epochs.with_rows(materialize(rows.sortWithinPartitions(*EPOCH))), folds)
 
@@ -142,9 +146,12 @@ def fit_forest(training: TrainingSet, plans: Sequence[ModelPlan]) -> Forest:
 def held_out_scores(training: TrainingSet, forest: Forest, stages: Sequence[Stage] | None = None) -> DataFrame:
     """``Forest.stage_scores`` of each epoch by the models that never saw it; by default, whole models."""
     stages = [Stage(model) for model in forest.models] if stages is None else stages
-    held_out = training.epochs.rows.where(F.col("fold").isin(sorted({stage.model.fold for stage in stages})))
-    scores = forest.stage_scores(training.epochs.with_rows(held_out), stages)
-    return scores.where("fold = model_fold").drop("model_fold")
+
+    def of_fold(fold: int) -> DataFrame:
+        held_out = training.epochs.with_rows(training.epochs.rows.where(F.col("fold") == fold))
+        return forest.of_fold(fold).stage_scores(held_out, [stage for stage in stages if stage.model.fold == fold])
+
+    return reduce(DataFrame.union, map(of_fold, sorted({stage.model.fold for stage in stages}))).drop("model_fold")
 
 
 def _tree_nodes(saved: DataFrame, tree_weights: Sequence[float], model_id: int) -> DataFrame:

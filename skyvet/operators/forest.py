@@ -59,6 +59,11 @@ class Forest:
     models: tuple[FoldModel, ...]
     nodes: DataFrame
 
+    def of_fold(self, fold: int) -> "Forest":
+        """The models that were fitted without ``fold``."""
+        models = tuple(model for model in self.models if model.fold == fold)
+        return Forest(models, self.nodes.where(F.col("model_id").isin([model.model_id for model in models])))
+
     def stages(self, every: int = 50) -> list[Stage]:
         """Each model after its first tree, after every ``every`` more and after its last."""
         marks = self.nodes.groupBy("model_id").agg(

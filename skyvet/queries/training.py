@@ -1,5 +1,7 @@
 """Folds, training and studies on the labelled log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvet.operators import folds
@@ -86,14 +88,16 @@ def unseen_receiver_validation(spark: SparkSession, data_dir: str, params: Boost
     return experiments.validate_on_unseen_receivers(_stored_features(spark, data_dir), params)
 
 
-def search_boosting_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tree counts, depths, learning rates and sampling shares, ranked by held-out weighted F1."""
-    return experiments.search_parameters(_stored_features(spark, data_dir))
+def search_boosting_parameters(
+    spark: SparkSession, data_dir: str, candidates: Sequence[BoostingParams] = experiments.SEARCH_CANDIDATES
+) -> DataFrame:
+    """The default model and other tree counts, depths, rates and sampling shares, ranked by held-out weighted F1."""
+    return experiments.search_parameters(_stored_features(spark, data_dir), candidates)
 
 
-def prune_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ever smaller feature sets with their held-out F1, and the smallest one that still holds up."""
-    return experiments.prune_features(_stored_features(spark, data_dir))
+def prune_feature_set(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Ever smaller feature sets with their held-out F1, and the smallest one that holds up in the full model."""
+    return experiments.prune_features(_stored_features(spark, data_dir), **settings)
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> EpochFeatures:

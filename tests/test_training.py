@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -15,9 +15,10 @@ from skyvet.operators.boosting import BoostingParams, ModelPlan, TrainingSet, fi
 from skyvet.operators.scoring import ensemble_scores
 from skyvet.plans import experiments, train
 from skyvet.plans.detect import detect_spoofing
-from skyvet.queries import logs_sql, training, training_sql
+from skyvet.primitives.slices import SLICE_ROWS_SETTING
+from skyvet.queries import evaluation, logs_sql, training, training_sql
 from skyvet.schema import EPOCH
-from skyvet.sources.detectors import load_detector, save_detector
+from skyvet.sources.detectors import load_detector, read_validation_scores, save_detector
 from skyvet.sources.features import read_features
 from skyvet.sources.predictions import read_predictions
 from skyvet.sources.tables import read_table
@@ -86,11 +87,30 @@ def test_the_reloaded_detector_gives_the_same_probabilities(spark, trained, epoc
 
 
 def test_reports_are_saved_with_the_detector(spark, trained, folder):
-    saved = {row.report for row in spark.read.json(f"{folder}/detector/reports.json", "report STRING").collect()}
+    reports = spark.read.json(f"{folder}/detector/versions/1/reports.json", "report STRING")
+    saved = {row.report for row in reports.collect()}
     assert saved == trained.reports.keys() >= {"cleaning", "class_weights", "validation_loss", "top_features"}
     assert [row["setting"] for row in trained.reports["confusion_matrix"]] == ["default", "tuned"]
     assert len(trained.reports["classification_report"]) == 8
-    assert read_table(spark, f"{folder}/detector", "validation_scores").count() == trained.scores.count()
+    assert read_validation_scores(spark, f"{folder}/detector").count() == trained.scores.count()
+
+
+def test_a_trained_detector_is_evaluated_in_its_own_folder(spark, trained, folder):
+    errors = evaluation.receiver_error_report(spark, f"{folder}/detector").collect()
+    assert {row.detector_id for row in errors} == {trained.detector.detector_id} and len(errors) == 7
+
+
+def test_the_command_resumes_without_the_log_and_trains_on_chosen_features(spark, trained, folder):
+    locations = [f"--log={folder}/gone", f"--features={folder}/features", f"--detector={folder}/narrow"]
+    command = ["train-from-logs", *locations, "--resume", "--trees=1", "--depth=1", "--only"]
+    assert cli.main([*command, "no_such_feature"]) == 1
+    assert cli.main([*command, "pc_max", "cn0_mean"]) == 0
+    assert load_detector(spark, f"{folder}/narrow").feature_names == ("cn0_mean", "pc_max")
+
+
+def test_the_training_queries_return_the_scores_and_the_folds(spark, awkward_dir, trained):
+    assert_same_rows(training.train_detector(spark, awkward_dir, SMALL), trained.scores)
+    assert_same_rows(training.train_from_logs(spark, awkward_dir, SMALL), trained.folds)
 
 
 def test_training_resumes_from_the_stored_features_and_repeats_itself(spark, trained, folder):
@@ -122,8 +142,8 @@ def test_top_features_average_the_gains_over_all_models(spark, awkward_dir, trai
     assert all(row.importance == pytest.approx(expected[row.feature]) and row.importance > 0 for row in rows)
 
 
-def test_ablation_leaves_out_each_family(epochs, trained):
-    rows = experiments.ablate_families(epochs, SMALL).collect()
+def test_ablation_leaves_out_each_family(spark, awkward_dir, trained):
+    rows = training.feature_family_ablation(spark, awkward_dir, SMALL).collect()
     assert {row.left_out: 428 - row.feature_count for row in rows} == {
         "none": 0,
         "readings": 40,
@@ -138,13 +158,27 @@ def test_ablation_leaves_out_each_family(epochs, trained):
     assert all(row.validation_epochs == first_fold.validation_epochs and row.f1 > 0.8 for row in rows)
 
 
-def test_unseen_receivers_are_dealt_by_size_and_still_protected(epochs):
-    rows = experiments.validate_on_unseen_receivers(epochs, SMALL).orderBy(F.desc("epochs"), "receiver_id").collect()
+def test_unseen_receivers_are_dealt_by_size_and_still_protected(spark, configure, awkward_dir, epochs):
+    configure(SLICE_ROWS_SETTING, 2)
+    receivers = training.unseen_receiver_validation(spark, awkward_dir, SMALL)
+    rows = receivers.orderBy(F.desc("epochs"), "receiver_id").collect()
     assert [row.fold for row in rows] == [0, 1, 2, 3, 4, 0, 1]
     assert sum(row.epochs for row in rows) == epochs.rows.count()
     assert 2 * sum(row.tp for row in rows) / sum(row.tp + row.fp + row.spoofed_epochs for row in rows) > 0.9
 
 
+def test_the_search_has_the_default_model_and_varies_each_setting_alone():
+    candidates = experiments.SEARCH_CANDIDATES
+    assert BoostingParams() in candidates
+    for name in ("depth", "learning_rate", "row_share", "feature_share"):
+        assert any(a != b == replace(a, **{name: getattr(b, name)}) for a in candidates for b in candidates)
+
+
+def test_the_search_scores_each_candidate_up_to_its_own_tree_count(spark, awkward_dir):
+    rows = training.search_boosting_parameters(spark, awkward_dir, [replace(SMALL, trees=16, depth=1)]).collect()
+    assert sorted(row.trees for row in rows) == [15, 16]
+
+
 def test_search_agrees_with_training_the_same_candidate_alone(epochs, trained):
     rows = sorted(experiments.search_parameters(epochs, [replace(SMALL, depth=1), SMALL], [2, 5]).collect())
     assert [row.place for row in rows] == [1, 2, 3, 4]
@@ -153,19 +187,24 @@ def test_search_agrees_with_training_the_same_candidate_alone(epochs, trained):
     assert same.weighted_f1 == pytest.approx(trained.folds.agg(F.avg("weighted_f1")).first()[0])
 
 
-def test_pruning_selects_the_smallest_set_that_holds(epochs):
-    rows = sorted(experiments.prune_features(epochs, SMALL, keep_share=0.02).collect())
+def test_pruning_selects_the_smallest_set_that_holds_in_the_full_model(spark, awkward_dir):
+    settings = {"params": SMALL, "screening": replace(SMALL, trees=2), "keep_share": 0.02}
+    rows = sorted(training.prune_feature_set(spark, awkward_dir, **settings).collect())
+    screened, confirmed = ([row for row in rows if row.phase == phase] for phase in ("screen", "confirm"))
     (selected,) = [row for row in rows if row.selected]
-    assert rows[0].feature_count == 428 and selected.feature_count <= 8
-    assert selected.spoofed_f1 >= rows[0].spoofed_f1 - 0.02
-    assert all(set(later.features) < set(earlier.features) for earlier, later in zip(rows, rows[1:]))
+    assert screened[0].feature_count == confirmed[0].feature_count == 428 and selected.feature_count <= 8
+    assert selected.trees == SMALL.trees and selected.spoofed_f1 >= confirmed[0].spoofed_f1 - 0.02
+    enough = min(row.feature_count for row in screened if row.holds)
+    assert enough - max((row.feature_count for row in screened if not row.holds), default=0) <= max(enough // 3, 1)
+    by_size = sorted(screened, key=lambda row: row.feature_count)
+    assert all(set(smaller.features) < set(larger.features) for smaller, larger in zip(by_size, by_size[1:]))
 
 
-def test_a_fresh_detector_scores_the_same_through_files_and_through_a_pipeline(spark, awkward_dir):
+def test_a_fresh_detector_scores_the_same_through_files_and_through_a_saved_pipeline(spark, awkward_dir, tmp_path):
     predictions = training.train_and_detect(spark, awkward_dir, SMALL)
-    stages = [EpochFeaturizer(), SpoofingClassifier(SMALL)]
-    model = Pipeline(stages=stages).fit(read_table(spark, awkward_dir, "training_log"))
-    expected = model.transform(read_table(spark, awkward_dir, "scoring_log"))
+    Pipeline(stages=[EpochFeaturizer(), SpoofingClassifier(SMALL)]).save(f"{tmp_path}/pipeline")
+    Pipeline.load(f"{tmp_path}/pipeline").fit(read_table(spark, awkward_dir, "training_log")).save(f"{tmp_path}/model")
+    expected = PipelineModel.load(f"{tmp_path}/model").transform(read_table(spark, awkward_dir, "scoring_log"))
     assert_same_rows(predictions.where("scored").select(*expected.columns), expected)
     assert {(row.spoofed, row.confidence) for row in predictions.where("NOT scored").collect()} == {(0, 0.0)}
 
