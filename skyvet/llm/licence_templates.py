@@ -39,7 +39,9 @@ GRANTS = (
 )
 MENTIONS = ("This is not licensed under {}", "The article compares {} with other options", "What does {} mean")
 
-_FREE_SOFTWARE = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+_FREE_SOFTWARE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+)
 SENTENCES = {
     "AGPL": (_FREE_SOFTWARE.format("Affero General"),),
     "Apache": (

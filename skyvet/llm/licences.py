@@ -107,7 +107,7 @@ class LicenceModel:
 
 def _sample_paragraphs(docs: DataFrame, vocabulary: pa.Array, limit: int) -> list[list[int]]:
     """The known n-grams of at most ``limit`` lines, each from another text, chosen by hash."""
-    keyed = docs.where("text is not null").select(F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("key"))
+    keyed = docs.where("text is not null").selectExpr("make_valid_utf8(text) AS text", "xxhash64(text) AS key")
     lines = F.split("text", "\n")
     line = F.get(lines, F.pmod("key", F.size(lines)).cast("int"))
 

@@ -91,7 +91,8 @@ class LogisticModel:
             matrix = flat.reshape(len(targets), -1)
             log_p = log_softmax(cls(matrix[:, :-1], matrix[:, -1]).logits(features))
             errors = np.exp(log_p) - targets
-            gradient = [np.append(np.bincount(features.columns, row[features.rows], width), row.sum()) for row in errors]
+            by_column = [np.bincount(features.columns, row[features.rows], width) for row in errors]
+            gradient = np.column_stack([by_column, errors.sum(axis=1)])
             return (penalties * matrix**2).sum() / 2 - (targets * log_p).sum(), (gradient + penalties * matrix).ravel()
 
         matrix = minimize(objective, len(targets) * (width + 1)).reshape(len(targets), -1)

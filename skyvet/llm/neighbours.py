@@ -60,7 +60,8 @@ def beam_search(
         searcher, node = active[row], proposed[row, column]
         seen[searcher, node] = True
         slots = np.full(proposed.shape, _EMPTY_SLOT)
-        slots[row, column] = _squares(points[node] - targets[searcher]).view(np.int32).astype(np.int64) << 32 | node << 1
+        distance_bits = _squares(points[node] - targets[searcher]).view(np.int32)
+        slots[row, column] = distance_bits.astype(np.int64) << 32 | node << 1
         beam[active] = np.sort(np.hstack([beam[active], slots]), axis=1)[:, :width]
         waiting = beam[active] & 1 == 0
         active, place = active[waiting.any(axis=1)], waiting.argmax(axis=1)[waiting.any(axis=1)]
@@ -219,8 +220,10 @@ def search(
     usable = store(usable_vectors(queries))
     blocks = max(math.ceil(usable.count() / query_block), 1)
     shard_counts = broadcast_if_small(index.groupBy("dims").agg(F.max("shard").alias("last_shard")))
-    asked = usable.join(shard_counts, "dims").withColumns(
-        {"block": F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)), "shard": F.explode(F.sequence(F.lit(0), "last_shard"))}
+    asked = (
+        usable.join(shard_counts, "dims")
+        .withColumn("block", F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
     )
     offered = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ("dims", "shard", "block")

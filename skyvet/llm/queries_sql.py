@@ -33,7 +33,8 @@ windows AS (
 ),
 counted AS (SELECT row_no, place, count(wording) OVER (PARTITION BY row_no, wording) > 1 AS repeated FROM windows),
 repeats AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM counted, range(3) AS steps(step) WHERE repeated GROUP BY row_no
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM counted, range(3) AS steps(step) WHERE repeated GROUP BY row_no
 ),
 duplicates AS (
     SELECT row_no, count(*) - count(DISTINCT line) AS n

@@ -173,7 +173,8 @@ def classify_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float =
     """Add or replace ``score`` and ``predicted``, which is 1 at the threshold and above.
 
     A term counts once wherever it stands, so a long clean text does not dilute an insult. A null or empty text scores
-    like any text without a telling term. Copies get equal scores, nothing is shuffled, and an empty table gives no rows.
+    like any text without a telling term. Copies get equal scores, nothing is shuffled, and an empty table gives no
+    rows.
     """
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

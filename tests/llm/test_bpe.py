@@ -15,7 +15,8 @@ from skyvet.llm.tokenization import TokenizerFile
 from skyvet.sources.tables import small_table
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
 
-TRICKY = [*"aeAÉéßÿ×÷ªİΣς1٣.,!'=-", *" \n\t\x0b\x1c\x85\xa0 ́", "  ", "'ll", "the", "</w>", "<|endoftext|>"]
+TRICKY = [*"aeAÉéßÿ×÷ªİΣς1٣.,!'=- \n\t\x0b\x1c\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}"]
+TRICKY += ["  ", "'ll", "the", "</w>", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=4)
 
 

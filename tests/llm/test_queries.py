@@ -69,7 +69,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir, monkeypatch):
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name):
     extras = {column: F.lit(column) for column in ("score", "kept", "label", "key", "row", "n_words", "open")}
-    docs = documents(spark, [*ODD_ROWS, (1, prose(1, 30_000))]).withColumns({"lang": F.lit(None).cast("string"), **extras})
+    extras["lang"] = F.lit(None).cast("string")
+    docs = documents(spark, [*ODD_ROWS, (1, prose(1, 30_000))]).withColumns(extras)
     result = store(STAGES[name](spark, docs, data_dir))
     if name == "packing":
         assert result.where("start = 0").count() == len(ODD_ROWS) + 1

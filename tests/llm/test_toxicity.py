@@ -35,7 +35,8 @@ def test_voters_match_words_stems_and_phrases():
 def test_the_label_model_finds_accuracies_and_an_echo():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.2
-    votes = rng.random((20_000, 5)) < np.where(truth[:, None], [0.7, 0.6, 0.8, 0.5, 0.6], [0.01, 0.02, 0.01, 0.15, 0.03])
+    rates = np.where(truth[:, None], [0.7, 0.6, 0.8, 0.5, 0.6], [0.01, 0.02, 0.01, 0.15, 0.03])
+    votes = rng.random(rates.shape) < rates
     votes = np.hstack([votes, votes[:, 3:4]])
     model = LabelModel.fit(votes, np.ones(len(votes)), np.where(np.arange(len(votes)) < 1_000, truth, np.nan))
     assert model.accuracies == pytest.approx([truth[column].mean() for column in votes.T], abs=0.05)
@@ -57,7 +58,8 @@ def test_slang_is_mined_from_labels_and_found_in_held_out_and_odd_rows(spark):
 def test_without_labels_the_classifier_learns_terms_that_no_voter_knows(spark):
     docs = documents(spark, corpus(lambda n: f"{ENGLISH[n % 3]} {ENGLISH[n % 2]} vexnib"))
     model = fit_toxicity(docs, labels(spark, []))
-    assert sorted(row.doc_id for row in classify_toxicity(docs, model).collect() if row.predicted) == [*range(0, 500, 5)]
+    flagged = [row.doc_id for row in classify_toxicity(docs, model).collect() if row.predicted]
+    assert sorted(flagged) == [*range(0, 500, 5)]
     plain, slang = sorted(classify_toxicity(documents(spark, [(1, "ba di"), (2, "ba vexnib")]), model).collect())
     assert slang.score > 10 * plain.score
 
