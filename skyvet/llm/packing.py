@@ -31,7 +31,7 @@ _ID_BYTES = 4
 # A sequence's id is its partition's number above these bits, and a running number in them.
 _PARTITION_SHIFT = 32
 # The leftovers of this many partitions are merged by one task.
-_MERGED_PARTITIONS = 64
+_MERGED_PARTITIONS = 4
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary()), ("open", pa.bool_())])
 
@@ -125,7 +125,7 @@ def pack_documents(
     """Tokenize every text, end it with ``separator_id`` and pack the ids. Each id lies in exactly one piece.
 
     A document is cut at multiples of ``sequence_length``. Otherwise it is cut only to fill a window that would be
-    emitted with more than ``max_padding`` ids of room, so at most one sequence per 64 partitions has more.
+    emitted with more than ``max_padding`` ids of room, so at most one sequence per four partitions has more.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` (in the sequence, gapless from 0) and ``ids`` (little-endian unsigned 32-bit).
