@@ -30,6 +30,7 @@ MAX_TERMS = 2_000
 MAX_VOTERS = 20
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MATCH_COUNTS = (2, 3, 4, 6)
 _MINED_LEXICONS = 8
 _LEXICON_PRECISION = 0.85
 _PENALTY = 0.1
@@ -77,7 +78,7 @@ def _mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     toxic text happen to share so add one term at most.
     """
     terms = _telling_terms(labelled)
-    holds = map_text(lambda texts: find_terms(texts.folded(), terms).to_lists(), "array<long>", _text())
+    holds = map_text(lambda texts: find_terms(texts.folded(), terms)[0].to_lists(), "array<long>", _text())
     table = labelled.select("label", holds.alias("terms")).toArrow()
     found, is_toxic = SparseRows.of_lists(table["terms"].combine_chunks()), table["label"].to_numpy() >= 0.5
     # So many texts of the corpus' share of toxic ones rarely hold a term by chance.
@@ -112,10 +113,11 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> Labe
 
 
 def _features(texts: Texts, voters: Voters, further_terms: Sequence[str]) -> SparseRows:
-    """The votes, and after them the terms."""
-    votes, found = voters.read(texts, further_terms)
-    rows, columns = np.nonzero(votes)
-    columns = np.append(columns, found.columns + votes.shape[1])
+    """The votes, how many words match a term, and the terms. One ambiguous word says less than several."""
+    votes, found, matches = voters.read(texts, further_terms)
+    flags = np.hstack([votes, matches[:, None] >= _MATCH_COUNTS])
+    rows, columns = np.nonzero(flags)
+    columns = np.append(columns, found.columns + flags.shape[1])
     return SparseRows.of_pairs(np.append(rows, found.rows), columns, len(texts))
 
 
@@ -164,7 +166,7 @@ def fit_toxicity(
     features = map_text(lambda texts: _features(texts, voters, further_terms).to_lists(), "array<long>", _text())
     table = sample.select("key", "label", features.alias("features")).toArrow().sort_by("key")
     rows, toxic = SparseRows.of_lists(table["features"].combine_chunks()), table["label"].to_numpy()
-    width = len(voters.names) + len(voters.terms) + len(further_terms)
+    width = len(voters.names) + len(_MATCH_COUNTS) + len(voters.terms) + len(further_terms)
     classifier = LogisticModel.fit(rows, width, np.stack([1 - toxic, toxic]), _PENALTY)
     return ToxicityModel(voters, label_model, further_terms, classifier)
 
@@ -172,7 +174,7 @@ def fit_toxicity(
 def classify_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace ``score`` and ``predicted``, which is 1 at the threshold and above.
 
-    A term counts once wherever it stands, so a long clean text does not dilute an insult. A null or empty text scores
+    Nothing is divided by a text's length, so a long clean text does not dilute an insult. A null or empty text scores
     like any text without a telling term. Copies get equal scores, nothing is shuffled, and an empty table gives no
     rows.
     """

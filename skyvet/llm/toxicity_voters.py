@@ -29,15 +29,17 @@ PATTERNS = {
 }
 
 
-def find_terms(folded: Texts, terms: Sequence[str]) -> SparseRows:
-    """Which of the distinct ``terms`` each folded text holds. One pass finds them all, however many they are."""
+def find_terms(folded: Texts, terms: Sequence[str]) -> tuple[SparseRows, np.ndarray]:
+    """Which of the distinct ``terms`` each folded text holds, and how many of its words match one."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, term in enumerate(terms):
         automaton.add_word(f" {term} ".removesuffix("* ").encode().decode("latin-1"), number)
     automaton.make_automaton()
     spaced = " " + folded.data.tobytes().replace(b"\n", b" ").decode("latin-1")
     ends, numbers = np.fromiter(automaton.iter(spaced) if terms else (), np.dtype((np.int64, 2))).T
-    return SparseRows.of_pairs(np.searchsorted(folded.bounds, ends) - 1, numbers, len(folded))
+    words = np.searchsorted(folded.word_spans[0], ends) - 1
+    matches = np.bincount(folded.word_text[np.unique(words)], minlength=len(folded))
+    return SparseRows.of_pairs(folded.word_text[words], numbers, len(folded)), matches
 
 
 @dataclass(frozen=True)
@@ -57,11 +59,11 @@ class Voters:
         """The distinct terms of all lexicons."""
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
 
-    def read(self, texts: Texts, further_terms: Sequence[str] = ()) -> tuple[np.ndarray, SparseRows]:
-        """One row of votes per text, and which it holds of the lexicons' terms followed by ``further_terms``."""
+    def read(self, texts: Texts, further_terms: Sequence[str] = ()) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+        """One row of votes per text, and ``find_terms`` of the lexicons' terms followed by ``further_terms``."""
         terms = [*self.terms, *further_terms]
-        found = find_terms(texts.folded(), terms)
+        found, matches = find_terms(texts.folded(), terms)
         membership = [np.isin(terms, lexicon) for lexicon in self.lexicons.values()]
         votes = [np.bincount(found.rows[member[found.columns]], minlength=len(texts)) > 0 for member in membership]
         votes += [pc.match_substring_regex(texts.values.view(pa.string()), regex) for regex in self.patterns.values()]
-        return np.stack(votes, axis=1), found
+        return np.stack(votes, axis=1), found, matches
