@@ -49,8 +49,9 @@ def _line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         *np.sqrt(kinds.reshape(-1, len(_KINDS)).T / size),
         np.minimum(np.log(words) / 5, 1),
         np.minimum(np.log(size / words) / 3, 1),
-        np.isin(texts.data[stops[bounds[1:] - 1] - 1], list(b".!?")),
-        kind[starts[bounds[:-1]]] == 1,
+        # A single byte is weak evidence. Scaled down, these two flags feel the penalty more than the shares do.
+        0.25 * np.isin(texts.data[stops[bounds[1:] - 1] - 1], list(b".!?")),
+        0.25 * (kind[starts[bounds[:-1]]] == 1),
         texts.is_repeated_line()[lines],
         share_of_words(np.diff(in_line, prepend=-1) == 0),
         share_of_words(np.diff(np.sort(in_line), prepend=-1) == 0),
