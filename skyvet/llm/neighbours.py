@@ -130,9 +130,9 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _for_navigation(vectors: np.ndarray, shard: np.ndarray) -> np.ndarray:
-    """Vectors in single precision, centred and scaled to their shard so that no square overflows."""
-    scale = np.abs(shard).max()
-    return np.clip(vectors / scale - np.median(shard / scale, axis=0), -1e9, 1e9).astype(np.float32) * np.float32(1e6)
+    """Vectors in single precision, centred and scaled like a typical one of their shard. No square overflows."""
+    scale = np.median(np.abs(shard).max(axis=1))
+    return np.clip((vectors - np.median(shard, axis=0)) / scale, -1e15, 1e15).astype(np.float32)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
