@@ -22,12 +22,11 @@ from skyvet.llm.text import list_array, offsets
 from skyvet.primitives.joins import broadcast_if_small
 
 SHARD_SIZE = 8_192
-SEARCH_WIDTH = 128
+SEARCH_WIDTH = 256
 QUERY_BLOCK = 16_384
 
 # So many searches or prunings take their steps side by side.
 _BATCH = 256
-_ENTRIES = 16
 _NONE = -1
 _EMPTY_SLOT = np.iinfo(np.int64).max
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -73,16 +72,23 @@ def beam_search(
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, proposals: np.ndarray, params: GraphParams) -> np.ndarray:
-    """For each node, up to ``degree`` of its proposals, closest first, none of which a closer one makes redundant."""
+    """For each node, up to ``degree`` of its proposals, none of which an earlier one makes redundant.
+
+    The closest proposals in new directions are taken first. The slack of ``alpha`` fills the room that they leave.
+    """
     offset = points[proposals] - points[nodes, None]
     to_node = _squares(offset)
     between = to_node[:, :, None] + to_node[:, None] - 2 * (offset @ offset.transpose(0, 2, 1))
     remaining = np.where((proposals == _NONE) | (proposals == nodes[:, None]), np.inf, to_node)
     kept, rows = np.full((len(nodes), params.degree), _NONE), np.arange(len(nodes))
+    diverse = remaining.copy()
     for slot in range(params.degree):
-        best = remaining.argmin(axis=1)
+        best = diverse.argmin(axis=1)
+        best = np.where(diverse[rows, best] < np.inf, best, remaining.argmin(axis=1))
         kept[:, slot] = np.where(remaining[rows, best] < np.inf, proposals[rows, best], _NONE)
-        remaining[(params.alpha**2 * between[rows, best] <= to_node) | (proposals == kept[:, slot, None])] = np.inf
+        to_kept = np.where(proposals == kept[:, slot, None], 0, between[rows, best])
+        diverse[to_kept <= to_node] = np.inf
+        remaining[params.alpha**2 * to_kept <= to_node] = np.inf
     return kept
 
 
@@ -91,6 +97,8 @@ def build_graph(points: np.ndarray, params: GraphParams) -> tuple[np.ndarray, np
     order = np.random.default_rng(0).permutation(len(points))
     medoid = _squares(points - points.mean(axis=0)).argmin()
     order = np.append(medoid, order[order != medoid])
+    # From the medoid alone, a search could start inside a dense cluster, fill its beam there and never leave.
+    entries = order[: 2 * math.isqrt(len(points))]
     # Edges back to new nodes collect in spare room, and a node is pruned again only when that runs out.
     edges = np.full((len(points), params.degree + params.degree // 2), _NONE)
 
@@ -104,7 +112,7 @@ def build_graph(points: np.ndarray, params: GraphParams) -> tuple[np.ndarray, np
     done = 1
     while done < len(points):
         new = order[done : done + min(done // 4 + 1, _BATCH)]
-        prune(new, beam_search(points, edges, order[: min(done, _ENTRIES)], points[new], params.width)[1])
+        prune(new, beam_search(points, edges, entries[:done], points[new], params.width)[1])
         row, slot = np.nonzero(edges[new] != _NONE)
         chosen, back, counts = np.unique(edges[new[row], slot], return_inverse=True, return_counts=True)
         degree = (edges[chosen] != _NONE).sum(axis=1)
@@ -117,12 +125,21 @@ def build_graph(points: np.ndarray, params: GraphParams) -> tuple[np.ndarray, np
         done += len(new)
     crowded = np.flatnonzero((edges != _NONE).sum(axis=1) > params.degree)
     prune(crowded, edges[crowded])
-
-    reached, frontier = np.append(np.zeros(len(points), bool), True), order[:_ENTRIES]
-    while len(frontier):
-        reached[frontier] = True
-        frontier = np.unique(edges[frontier][~reached[edges[frontier]]])
-    return edges[:, : params.degree], np.append(order[:_ENTRIES], np.flatnonzero(~reached))
+    return edges[:, : params.degree], _reaching_all(edges, entries)
+
+
+def _reaching_all(edges: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """``entries`` and, where pruning has cut nodes off, further ones. Nodes that the fewest edges reach come first."""
+    reached, frontier = np.append(np.zeros(len(edges), bool), True), entries
+    incoming = np.bincount(edges[edges != _NONE], minlength=len(reached))
+    while True:
+        while len(frontier):
+            reached[frontier] = True
+            frontier = np.unique(edges[frontier][~reached[edges[frontier]]])
+        if reached.all():
+            return entries
+        frontier = np.where(reached, np.inf, incoming).argmin(keepdims=True)
+        entries = np.append(entries, frontier)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
