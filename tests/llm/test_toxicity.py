@@ -27,7 +27,7 @@ def labels(spark, doc_ids):
 
 def test_voters_match_words_stems_and_phrases():
     voters = Voters(LEXICONS, PATTERNS)
-    votes, _ = voters.read(Texts(pa.array(["Loser", "closer to the scumble", None, "“Idiots”\nshut up", "scum"])))
+    votes, *_ = voters.read(Texts(pa.array(["Loser", "closer to the scumble", None, "“Idiots”\nshut up", "scum"])))
     fired = [[name for name, vote in zip(voters.names, row) if vote] for row in votes]
     assert fired == [["contempt"], [], [], ["stupidity", "hostility"], ["dehumanising"]]
 
