@@ -186,6 +186,9 @@ def text_batches(rows: pa.RecordBatch, batch_bytes: int = BATCH_BYTES) -> Iterat
     for start, stop in pairwise([*starts, len(rows)]):
         text, *others = rows[start:stop].columns
         yield Texts(text), *others
+    # Workers are reused, and their allocators would otherwise carry one job's peak into the next.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_text(
