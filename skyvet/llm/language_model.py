@@ -12,7 +12,7 @@ tames frequent n-grams, since each leaves a block once.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyvet.llm.tables import scratch_tables, store
-from skyvet.llm.text import binary_array, list_array, offsets, text_batches, window_hashes
+from skyvet.llm.text import binary_array, list_array, text_batches, window_hashes
 
 ORDER = 3
 BACKOFF = 0.4
@@ -31,7 +31,6 @@ BLOCK_BYTES = 6 << 20
 PARTITION_WORDS = 1 << 20
 
 _MATCHES = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("type", pa.string()), ("counts", pa.binary())])
-Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -118,9 +117,15 @@ def _explode(blocks: DataFrame, order: int, parts: int) -> DataFrame:
     return blocks.drop("doc_ids").mapInArrow(explode, "block long, part long, ngrams binary, counts binary")
 
 
-def _count(blocks: DataFrame, order: int, min_count: int, partition_words: int, keep: Store) -> NgramCounts:
+def _measure(blocks: DataFrame, partition_words: int) -> tuple[int, int]:
+    """The number of parts that their count tables need, and the number of words in the blocks."""
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    parts = max(math.ceil(n_words / partition_words), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(n_words / partition_words), tasks), n_words
+
+
+def _count(exploded: DataFrame, min_count: int) -> DataFrame:
+    """The count table of exploded n-grams."""
 
     def add_up(key: tuple, rows: pa.Table) -> pa.Table:
         ngrams = _all_numbers(rows["ngrams"], "u8")
@@ -131,9 +136,7 @@ def _count(blocks: DataFrame, order: int, min_count: int, partition_words: int,
         kept = counts >= min_count
         return pa.table({"part": key, "ngrams": [ngrams[starts[kept]].tobytes()], "counts": [counts[kept].tobytes()]})
 
-    schema = "part long, ngrams binary, counts binary"
-    tables = [keep(_explode(blocks, n, parts).groupBy("part").applyInArrow(add_up, schema)) for n in range(1, order + 1)]
-    return NgramCounts(tuple(tables), parts, n_words)
+    return exploded.groupBy("part").applyInArrow(add_up, "part long, ngrams binary, counts binary")
 
 
 def _join(exploded: DataFrame, table: DataFrame) -> DataFrame:
@@ -153,8 +156,11 @@ def _join(exploded: DataFrame, table: DataFrame) -> DataFrame:
     return both.applyInArrow(match, from_arrow_schema(_MATCHES))
 
 
-def _score(blocks: DataFrame, model: NgramCounts, backoff: float, without_own: bool, keep: Store) -> DataFrame:
-    orders, all_words = range(1, len(model.tables) + 1), model.n_words
+def _sum_per_document(
+    blocks: DataFrame, joined: dict[int, DataFrame], all_words: int, backoff: float, without_own: bool
+) -> DataFrame:
+    """Bring the counts that were ``joined`` for each order back to their blocks, and store the documents' scores."""
+    longer_orders = sorted(joined)[1:]
 
     def counts_by_word(block: pa.StructScalar, matches: pa.Table, order: int, owner: np.ndarray) -> np.ndarray:
         """For each word, the count of the n-gram that it ends, or -1 if its document starts too late for one."""
@@ -178,15 +184,14 @@ def _score(blocks: DataFrame, model: NgramCounts, backoff: float, without_own: b
         counts = counts_by_word(block, matches, 1, owner)
         unseen = np.bincount(owner[counts == 0], minlength=len(lengths))
         scores = np.maximum(counts, backoff) / np.maximum(all_words - without_own * lengths, 1)[owner]
-        for order in orders[1:]:
+        for order in longer_orders:
             contexts, counts = np.roll(counts, 1), counts_by_word(block, matches, order, owner)
             scores[counts == 0] *= backoff
             np.divide(counts, np.maximum(contexts, counts), out=scores, where=counts > 0)
         total = np.bincount(owner, np.log(scores), len(lengths)).astype(float)
         return pa.table({"doc_id": block["doc_ids"].values, "n_words": lengths, "n_unseen": unseen, "log_score": total})
 
-    joined = (keep(_join(_explode(blocks, n, model.parts), model.tables[n - 1])) for n in orders)
-    matches = reduce(DataFrame.union, (rows.withColumn("order", F.lit(n)) for n, rows in zip(orders, joined)))
+    matches = reduce(DataFrame.union, (rows.withColumn("order", F.lit(n)) for n, rows in joined.items()))
     both = blocks.groupBy("block").cogroup(matches.groupBy("block"))
     sums = both.applyInArrow(sum_up, "doc_id long, n_words long, n_unseen long, log_score double")
     return store(sums.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words"))))
@@ -201,7 +206,10 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count the n-grams of up to ``order`` words in all texts, and store those seen ``min_count`` times or more."""
     with scratch_tables(corpus.sparkSession) as keep:
-        return _count(keep(_blocks(corpus, block_bytes)), order, min_count, partition_words, store)
+        blocks = keep(_blocks(corpus, block_bytes))
+        parts, n_words = _measure(blocks, partition_words)
+        tables = (store(_count(_explode(blocks, n, parts), min_count)) for n in range(1, order + 1))
+        return NgramCounts(tuple(tables), parts, n_words)
 
 
 def score_documents(
@@ -215,7 +223,9 @@ def score_documents(
     table gives no rows.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        return _score(keep(_blocks(docs, block_bytes)), model, backoff, False, keep)
+        blocks = keep(_blocks(docs, block_bytes))
+        joined = {n: keep(_join(_explode(blocks, n, model.parts), table)) for n, table in enumerate(model.tables, 1)}
+        return _sum_per_document(blocks, joined, model.n_words, backoff, without_own=False)
 
 
 def score_corpus(
@@ -232,4 +242,11 @@ def score_corpus(
     """
     with scratch_tables(docs.sparkSession) as keep:
         blocks = keep(_blocks(docs, block_bytes))
-        return _score(blocks, _count(blocks, order, 2, partition_words, keep), backoff, True, keep)
+        parts, n_words = _measure(blocks, partition_words)
+        joined = {}
+        # To save disk, the largest table comes first, and each is removed as soon as it has been joined.
+        for n in range(order, 0, -1):
+            exploded = _explode(blocks, n, parts)
+            with scratch_tables(docs.sparkSession) as keep_briefly:
+                joined[n] = keep(_join(exploded, keep_briefly(_count(exploded, min_count=2))))
+        return _sum_per_document(blocks, joined, n_words, backoff, without_own=True)
