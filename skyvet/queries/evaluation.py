@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyvet.operators import diagnostics, episodes, evaluation, thresholds
 from skyvet.operators.registry import with_stored_threshold
+from skyvet.plans.recalibrate import recalibrate
 from skyvet.schema import EPOCH
 from skyvet.sources.detectors import read_detectors, read_thresholds, read_validation_scores, write_thresholds
 from skyvet.workspace import materialize, scratch_path
@@ -64,6 +65,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_labelled(spark, data_dir), _DETECTOR)
 
 
+def recalibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each detector's calibration curve, and return its scores as calibrated by the other folds."""
+    return recalibrate(spark, data_dir, scratch_path(spark, "curves")).scores
+
+
 def receiver_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's receivers, ranked by their false alarms and missed attacks."""
     return evaluation.receiver_errors(_with_threshold(_labelled(spark, data_dir), data_dir), _DETECTOR)
