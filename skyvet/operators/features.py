@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from skyvet.functions.arrays import literal_array
 from skyvet.functions.signal import SIGNAL_QUALITY
 from skyvet.operators.cleaning import reading_names
-from skyvet.operators.series import ChannelRows, channel_rows
+from skyvet.operators.series import ChannelRows, channel_rows, plan_receiver_slices
 from skyvet.operators.sky import CROSS_CHANNEL, EPOCH_LABEL, Statistics
 from skyvet.operators.windows import all_series_features
-from skyvet.primitives.moments import summarize_groups
+from skyvet.primitives.joins import broadcast_if_small
+from skyvet.primitives.moments import summarize_groups, summarize_without_each
 from skyvet.primitives.slices import Slices
 from skyvet.schema import EPOCH, FEATURE_BOOKKEEPING, quoted
 
@@ -87,6 +88,12 @@ def epoch_features(log: DataFrame, slices: Slices | None = None) -> EpochFeature
     return roll_up(channel_rows(log, all_series_features(), slices=slices), log)
 
 
+def labelled_epoch_features(log: DataFrame) -> EpochFeatures:
+    """``epoch_features`` of only the epochs in which some clean line has a label."""
+    epochs = roll_up(channel_rows(log, all_series_features()), log, {"labelled": ("any", "spoofed IS NOT NULL")})
+    return epochs.with_rows(epochs.rows.where("labelled = 1").drop("labelled"))
+
+
 def roll_up(channels: ChannelRows, log: DataFrame, tags: Statistics | None = None) -> EpochFeatures:
     """Reduce the channel rows of a log with the columns of ``log`` to its epochs.
 
@@ -103,6 +110,28 @@ def roll_up(channels: ChannelRows, log: DataFrame, tags: Statistics | None = Non
     return EpochFeatures(rows, tuple(definitions))
 
 
+def features_without_each_channel(log: DataFrame, chosen: DataFrame) -> EpochFeatures:
+    """Per ``chosen`` epoch and ``channel`` in it, the features of the epoch's ``remaining_rows`` clean lines.
+
+    Those lines keep the series values that they have in the whole log, and lines without a channel always
+    remain. ``chosen`` is materialized and has one row per epoch, without nulls; its columns are kept.
+    """
+    log = log.join(broadcast_if_small(chosen.select("receiver_id").distinct()), "receiver_id", "left_semi")
+    # Lines are marked while they are still narrow, so that the derived values need no join.
+    marks = broadcast_if_small(chosen.select(*EPOCH, F.struct("*").alias("_chosen")))
+    marked = log.join(marks, list(EPOCH), "left")
+    channels = channel_rows(marked, all_series_features(), ["_chosen"], plan_receiver_slices(log))
+    keys = {f"_key_{name}": name for name in chosen.columns}
+    lines = channels.windowed.where("_chosen IS NOT NULL")
+    lines = lines.withColumns({key: F.col("_chosen")[name] for key, name in keys.items()})
+
+    definitions = _definitions(log)
+    arrays = {"features": list(definitions.values()), "remaining_rows": [("count", "true")]}
+    rows = summarize_without_each(lines, list(keys), "channel", arrays, channels.features.reducers)
+    rows = rows.withColumnsRenamed(keys).withColumn("remaining_rows", F.expr("bigint(remaining_rows[0])"))
+    return EpochFeatures(rows.where("channel IS NOT NULL"), tuple(definitions))
+
+
 def _definitions(log: DataFrame) -> dict[str, tuple[str, str]]:
     """The statistic and input of every feature, by ascending name."""
     readings = [name for name in reading_names(log) if name not in IDENTIFYING_READINGS]

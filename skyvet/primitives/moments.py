@@ -22,13 +22,12 @@ _PLANES = {"mean": 0, "std": 1, "max": 2, "any": 2, "min": 3, "range": 4, "sum":
 _MOMENT_COUNT = 5
 _Keyed = tuple[pa.RecordBatch, np.ndarray]
 
+_Arrays = Mapping[str, Sequence[tuple[str, str]]]
+_Reducers = Mapping[str, Callable[[pa.Array], pa.Array]]
+
 
 def summarize_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    arrays: Mapping[str, Sequence[tuple[str, str]]],
-    colocated: bool = False,
-    reducers: Mapping[str, Callable[[pa.Array], pa.Array]] | None = None,
+    rows: DataFrame, keys: Sequence[str], arrays: _Arrays, colocated: bool = False, reducers: _Reducers | None = None
 ) -> DataFrame:
     """One row per group, with an array of doubles for each entry of ``arrays``.
 
@@ -37,44 +36,87 @@ def summarize_groups(
     Set ``colocated`` if ``rows`` was just repartitioned so that no group is split: nothing is shuffled then.
     An input named in ``reducers`` is first turned into numbers by that function, in the same pass.
     """
-    keys, reducers = list(keys), reducers or {}
-    columns = list(dict.fromkeys(column for pairs in arrays.values() for _, column in pairs))
-    picks = {
-        name: ([_PLANES[statistic] for statistic, _ in pairs], [columns.index(column) for _, column in pairs])
-        for name, pairs in arrays.items()
-    }
-
-    def read_values(batch: pa.RecordBatch) -> np.ndarray:
-        inputs = zip(columns, batch.columns[len(keys) :])
-        numbers = [reducers[column](values) if column in reducers else values for column, values in inputs]
+    summary = _Summary(list(keys), arrays, reducers or {})
+    if colocated:
+        return summary.reduce(summary.inputs(rows), summary.read_values, summary.write_statistics, list(arrays))
+    partial = summary.partial_moments(rows).repartition(*keys)
+    return summary.reduce(partial, summary.read_moments, summary.write_statistics, list(arrays))
+
+
+def summarize_without_each(
+    rows: DataFrame, keys: Sequence[str], member: str, arrays: _Arrays, reducers: _Reducers | None = None
+) -> DataFrame:
+    """Per group and value of the text column ``member``, null included, ``summarize_groups`` of its other rows.
+
+    Rows are reduced to the moments of each member before the shuffle, and a task holds those of one group.
+    Running merges from both ends then leave out each member in turn, without forming pairs.
+    """
+    summary = _Summary([*keys, member], arrays, reducers or {})
+    partial = summary.partial_moments(rows).repartition(*keys)
+
+    def leave_each_out(parts: Iterable[_Keyed]) -> Iterator[_Keyed]:
+        for members, moments in _whole_groups(_merge_sorted(parts), keys):
+            groups = np.searchsorted(_starts(members.select(keys)), np.arange(len(members)), side="right")
+            later = _of_earlier(moments[..., ::-1], groups[::-1])[..., ::-1]
+            yield members, _merge_pairs(_of_earlier(moments, groups), later)
+
+    return summary.reduce(partial, summary.read_moments, summary.write_statistics, list(arrays), leave_each_out)
+
+
+class _Summary:
+    """The steps from rows through moments to the statistics that ``arrays`` asks for."""
+
+    def __init__(self, keys: list[str], arrays: _Arrays, reducers: _Reducers):
+        self.keys, self.reducers = keys, reducers
+        self.columns = list(dict.fromkeys(column for pairs in arrays.values() for _, column in pairs))
+        self.picks = [
+            ([_PLANES[statistic] for statistic, _ in pairs], [self.columns.index(column) for _, column in pairs])
+            for pairs in arrays.values()
+        ]
+
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        typed = [column if column in self.reducers else f"double({column})" for column in self.columns]
+        return rows.selectExpr(*self.keys, *(f"{value} AS _{index}" for index, value in enumerate(typed)))
+
+    def partial_moments(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(self.inputs(rows), self.read_values, self.write_moments, ["moments"])
+
+    def read_values(self, batch: pa.RecordBatch) -> np.ndarray:
+        inputs = zip(self.columns, batch.columns[len(self.keys) :])
+        numbers = [self.reducers[column](values) if column in self.reducers else values for column, values in inputs]
         return _of_values(np.stack([values.to_numpy(zero_copy_only=False) for values in numbers]))
 
-    def read_moments(batch: pa.RecordBatch) -> np.ndarray:
-        return to_matrix(batch["moments"], _MOMENT_COUNT * len(columns)).T.reshape(_MOMENT_COUNT, len(columns), -1)
+    def read_moments(self, batch: pa.RecordBatch) -> np.ndarray:
+        width = len(self.columns)
+        return to_matrix(batch["moments"], _MOMENT_COUNT * width).T.reshape(_MOMENT_COUNT, width, -1)
 
-    def write_moments(moments: np.ndarray) -> list[np.ndarray]:
-        return [moments.reshape(_MOMENT_COUNT * len(columns), -1)]
+    def write_moments(self, moments: np.ndarray) -> list[np.ndarray]:
+        return [moments.reshape(_MOMENT_COUNT * len(self.columns), -1)]
 
-    def write_statistics(moments: np.ndarray) -> list[np.ndarray]:
+    def write_statistics(self, moments: np.ndarray) -> list[np.ndarray]:
         statistics = _statistics(moments)
-        return [statistics[pick] for pick in picks.values()]
+        return [statistics[pick] for pick in self.picks]
+
+    def reduce(
+        self, source: DataFrame, read: Callable, write: Callable, names: list[str], merge: Callable | None = None
+    ) -> DataFrame:
+        """Sort each partition, ``merge`` the moments that are ``read`` from it and ``write`` the arrays ``names``."""
+        keys, merge = self.keys, merge or _merge_sorted
 
-    def reduce_partitions(source: DataFrame, read, write, names: list[str]) -> DataFrame:
         def reduce_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = ((batch.select(keys), read(batch)) for batch in batches if batch.num_rows)
-            for groups, moments in _merge_sorted(parts):
+            for groups, moments in merge(parts):
                 results = [from_matrix(matrix.T) for matrix in write(moments)]
                 yield pa.record_batch([*groups.columns, *results], names=[*keys, *names])
 
         fields = [*(source.schema[key] for key in keys), *(StructField(n, ArrayType(DoubleType())) for n in names)]
         return source.sortWithinPartitions(*keys).mapInArrow(reduce_groups, StructType(fields))
 
-    typed = [column if column in reducers else f"double({column})" for column in columns]
-    values = rows.selectExpr(*keys, *(f"{value} AS _{index}" for index, value in enumerate(typed)))
-    if colocated:
-        return reduce_partitions(values, read_values, write_statistics, list(arrays))
-    partial = reduce_partitions(values, read_values, write_moments, ["moments"])
-    return reduce_partitions(partial.repartition(*keys), read_moments, write_statistics, list(arrays))
+
+def _starts(keys: pa.RecordBatch) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    values = [column.to_numpy(zero_copy_only=False) for column in keys.columns]
+    return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in values], axis=0)))
 
 
 def _merge_sorted(parts: Iterable[_Keyed]) -> Iterator[_Keyed]:
@@ -83,8 +125,7 @@ def _merge_sorted(parts: Iterable[_Keyed]) -> Iterator[_Keyed]:
     for keys, moments in parts:
         if held is not None:
             keys, moments = pa.concat_batches([held[0], keys]), np.concatenate([held[1], moments], axis=-1)
-        key_values = [column.to_numpy(zero_copy_only=False) for column in keys.columns]
-        starts = np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in key_values], axis=0)))
+        starts = _starts(keys)
         keys, moments = keys.take(starts), _merge(moments, starts)
         held = keys[-1:], moments[..., -1:]
         if len(starts) > 1:
@@ -93,6 +134,40 @@ def _merge_sorted(parts: Iterable[_Keyed]) -> Iterator[_Keyed]:
         yield held
 
 
+def _whole_groups(parts: Iterable[_Keyed], names: Sequence[str]) -> Iterator[_Keyed]:
+    """Move the ends of sorted batches so that rows which agree in the keys ``names`` stay together."""
+    held = None
+    for keys, moments in parts:
+        if held is not None:
+            keys, moments = pa.concat_batches([held[0], keys]), np.concatenate([held[1], moments], axis=-1)
+        last = int(_starts(keys.select(names))[-1])
+        held = keys[last:], moments[..., last:]
+        if last:
+            yield keys[:last], moments[..., :last]
+    if held is not None:
+        yield held
+
+
+def _of_earlier(moments: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each entry, the pooled moments of the earlier ones of its group. Their reach doubles with every step."""
+    nothing, places = _of_values(np.full((1, 1), np.nan)), np.arange(len(groups))
+
+    def shifted(values: np.ndarray, steps: int) -> np.ndarray:
+        in_group = (places >= steps) & (np.roll(groups, steps) == groups)
+        return np.where(in_group, np.roll(values, steps, axis=-1), nothing)
+
+    pooled = shifted(moments, 1)
+    for power in range(int(np.bincount(groups).max() - 1).bit_length()):
+        pooled = _merge_pairs(shifted(pooled, 2**power), pooled)
+    return pooled
+
+
+def _merge_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pool two arrays of moments entry by entry."""
+    alternating = np.stack([first, second], axis=-1).reshape(*first.shape[:2], -1)
+    return _merge(alternating, np.arange(0, alternating.shape[-1], 2))
+
+
 def _of_values(values: np.ndarray) -> np.ndarray:
     """The moments of single values."""
     present = np.isfinite(values)

@@ -80,6 +80,11 @@ def explain_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.explain_alarms(epoch_features(scoring_log(spark, data_dir)), load_detector(spark, data_dir))
 
 
+def alarm_channel_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alarm on the scoring log, scored again without each channel: does it rest on a single one?"""
+    return scoring.exclude_channels(scoring_log(spark, data_dir), load_detector(spark, data_dir))
+
+
 def backtest_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every usable detector on the labelled log."""
     return scoring.backtest(epoch_features(training_log(spark, data_dir)), read_registry(spark, data_dir))

@@ -2,12 +2,13 @@
 
 from skyvet.queries.evaluation_sql import LOSS, SPOOFED_F1, WEIGHTED_F1, adaptive, outcomes
 from skyvet.queries.features_sql import (
+    REMAINING_FEATURE_VALUES,
     SCORING_FEATURE_NAMES,
     SCORING_FEATURE_VALUES,
     TRAINING_FEATURE_VALUES,
     UPLOADED_FEATURE_VALUES,
 )
-from skyvet.queries.logs_sql import UPLOADED_EPOCHS
+from skyvet.queries.logs_sql import CLEAN_SCORING_LOG, UPLOADED_EPOCHS
 
 _MODELS = """
 loaded AS (
@@ -149,6 +150,18 @@ SELECT receiver_id, epoch_time,
 FROM gains LEFT JOIN feature_values USING (receiver_id, epoch_time, feature) QUALIFY place <= 3
 """
 
+ALARMS_WITHOUT_EACH_CHANNEL = f"""
+WITH left_out AS MATERIALIZED (
+    SELECT receiver_id, epoch_time, channel, confidence, receiver_id || '/' || channel AS stand_in,
+           (sum(count(*)) OVER (PARTITION BY receiver_id, epoch_time) - count(*))::BIGINT AS remaining_rows
+    FROM ({CLEAN_SCORING_LOG}) JOIN ({PREDICTIONS}) AS predicted USING (receiver_id, epoch_time)
+    WHERE predicted.spoofed = 1 GROUP BY receiver_id, epoch_time, channel, confidence QUALIFY channel IS NOT NULL)
+SELECT receiver_id, epoch_time, channel, confidence, remaining_rows, p AS confidence_without,
+       p > (WITH RECURSIVE {_PREDICTIONS} SELECT threshold FROM chosen) AS still_flagged
+FROM left_out LEFT JOIN (WITH RECURSIVE {_walk(REMAINING_FEATURE_VALUES, "is_current")}
+                         SELECT receiver_id AS stand_in, epoch_time, p FROM scores) USING (stand_in, epoch_time)
+"""
+
 DETECTOR_BACKTEST = f"""
 WITH RECURSIVE {_walk(TRAINING_FEATURE_VALUES, "true")}
 SELECT *, {SPOOFED_F1} AS spoofed_f1, {WEIGHTED_F1} AS weighted_f1

@@ -93,6 +93,14 @@ _INPUTS = [*(name for name in READINGS if name not in ("prn", "rx_time", "tow"))
 TRAINING_FEATURE_NAMES = sorted(f"{name}_{kept}" for name in _INPUTS for kept in ("mean", "std", "max", "min"))
 SCORING_FEATURE_NAMES = sorted([*TRAINING_FEATURE_NAMES, "agc_db_mean", "agc_db_std", "agc_db_max", "agc_db_min"])
 
+_ALL_LINES = "SELECT * FROM derived"
+
+# An epoch without one of its channels, as listed in a table left_out, stands in as that of a receiver of its own.
+_REMAINING_LINES = """
+SELECT derived.* REPLACE (stand_in AS receiver_id) FROM derived JOIN left_out USING (receiver_id, epoch_time)
+WHERE derived.channel IS DISTINCT FROM left_out.channel
+"""
+
 
 def named(formulas: dict[str, str]) -> str:
     """A select list."""
@@ -113,27 +121,29 @@ def with_series_values(clean: str, formulas: dict[str, str]) -> str:
     return f"SELECT *, {named(values)} FROM (SELECT *, {named(helpers)} FROM ({with_quality(clean)}) {window}) {window}"
 
 
-def _lines_and_sky(clean: str, formulas: dict[str, str]) -> str:
+def _lines_and_sky(clean: str, formulas: dict[str, str], chosen: str = _ALL_LINES) -> str:
     return f"""
-lines AS MATERIALIZED ({with_series_values(clean, formulas)}),
+derived AS ({with_series_values(clean, formulas)}),
+lines AS MATERIALIZED ({chosen}),
 sky AS (SELECT receiver_id, epoch_time, {named(SKY)}, (count(*) FILTER (spoofed = 1) > 0)::INT AS label
         FROM lines WHERE epoch_time IS NOT NULL GROUP BY receiver_id, epoch_time)
 """
 
 
-def _epoch_features(clean: str, names: list[str]) -> str:
+def _epoch_features(clean: str, names: list[str], chosen: str = _ALL_LINES) -> str:
     parts = [name.rpartition("_") for name in names]
     values = ", ".join(f"coalesce({_STATISTIC[kept].format(value)}, 0)::DOUBLE" for value, _, kept in parts)
     return f"""
-WITH {_lines_and_sky(clean, _SERIES_VALUES)}
+WITH {_lines_and_sky(clean, _SERIES_VALUES, chosen)}
 SELECT receiver_id, epoch_time, [{values}] AS features, max(label) AS spoofed
 FROM lines JOIN sky USING (receiver_id, epoch_time) GROUP BY receiver_id, epoch_time
 """
 
 
-def _feature_values(clean: str, names: list[str]) -> str:
+def _feature_values(clean: str, names: list[str], chosen: str = _ALL_LINES) -> str:
     return f"""
-SELECT * EXCLUDE (features), unnest({names}) AS feature, unnest(features) AS v FROM ({_epoch_features(clean, names)})
+SELECT * EXCLUDE (features), unnest({names}) AS feature, unnest(features) AS v
+FROM ({_epoch_features(clean, names, chosen)})
 """
 
 
@@ -187,6 +197,7 @@ SCORING_FEATURES = f"SELECT * EXCLUDE (spoofed) FROM ({_epoch_features(CLEAN_SCO
 
 TRAINING_FEATURE_VALUES = _feature_values(CLEAN_TRACKING_LOG, TRAINING_FEATURE_NAMES)
 SCORING_FEATURE_VALUES = _feature_values(CLEAN_SCORING_LOG, SCORING_FEATURE_NAMES)
+REMAINING_FEATURE_VALUES = _feature_values(CLEAN_SCORING_LOG, SCORING_FEATURE_NAMES, _REMAINING_LINES)
 _UPLOADED_LOG = f"SELECT [upload_id, line_no] AS line_id, * FROM ({ACCEPTED_UPLOAD_ROWS})"
 UPLOADED_FEATURE_VALUES = _feature_values(_UPLOADED_LOG, TRAINING_FEATURE_NAMES)
 

@@ -51,6 +51,7 @@ STATEMENTS = {
     detection.alarm_summary: detection_sql.ALARM_SUMMARY,
     detection.alarm_episodes: detection_sql.ALARM_EPISODES,
     detection.explain_alarms: detection_sql.ALARM_EXPLANATIONS,
+    detection.alarm_channel_exclusion: detection_sql.ALARMS_WITHOUT_EACH_CHANNEL,
     detection.backtest_detectors: detection_sql.DETECTOR_BACKTEST,
     detection.compare_detectors: detection_sql.DETECTOR_COMPARISON,
     detection.stored_loss_curve: detection_sql.STORED_LOSS_CURVE,

@@ -45,6 +45,7 @@ def test_on_sample_tables(spark, data_dir, query):
     features.build_scoring_features,
     training.fold_boundary_leakage,
     evaluation.ranking_quality,
+    detection.alarm_channel_exclusion,
 )
 def test_with_slices_shorter_than_windows_and_epochs(spark, configure, awkward_dir, query):
     configure(SLICE_ROWS_SETTING, 7)
@@ -77,6 +78,7 @@ def test_with_more_nodes_than_may_be_broadcast(spark, configure, awkward_dir, qu
     evaluation.adaptive_threshold,
     detection.detect_spoofing,
     detection.backtest_detectors,
+    detection.alarm_channel_exclusion,
 )
 def test_on_empty_tables(spark, tmp_path, query):
     empty = dict.fromkeys(["training_log", "scoring_log", "log_uploads", "validation_scores"], [])
