@@ -1,7 +1,7 @@
 """Fit class-weighted boosted trees with MLlib, and restate them as the table of nodes that detectors are saved in."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.functions.arrays import literal_array
@@ -73,6 +73,13 @@ class TrainingSet:
         rows = join_group_summary(epochs.rows, receivers, ["receiver_id"], "epochs")
         return cls._prepare(epochs.with_rows(rows), receivers)
 
+    @classmethod
+    def undivided(cls, epochs: EpochFeatures) -> "TrainingSet":
+        """Hold out nothing: fold 0 is empty, so its model learns from every epoch. ``epochs`` is read twice."""
+        rows = epochs.rows.withColumn("fold", F.lit(1))
+        classes = rows.selectExpr("fold", "1 - spoofed AS authentic_epochs", "spoofed AS spoofed_epochs")
+        return cls._prepare(epochs.with_rows(rows), classes)
+
     @classmethod
     def _prepare(cls, epochs: EpochFeatures, groups: DataFrame) -> "TrainingSet":
         """Lay the epochs out by their number alone, because MLlib's row sampling follows the layout.
@@ -99,6 +106,13 @@ def fold_plans(params: BoostingParams, feature_names: tuple[str, ...] | None = N
     return [ModelPlan(fold, params, feature_names) for fold in range(FOLD_COUNT)]
 
 
+def side_by_side(spark: SparkSession, job: Callable[..., DataFrame], inputs: Iterable) -> list[DataFrame]:
+    """Run ``job`` for each of ``inputs``, several at a time, in the caller's job group."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+        return [future.result() for future in started]
+
+
 def fit_classifier(training: TrainingSet, plan: ModelPlan) -> GBTClassificationModel:
     """Fit one model. MLlib checkpoints its progress in the shared folder every few trees."""
     epochs = training.epochs.aligned(plan.feature_names or training.epochs.names)
@@ -133,9 +147,7 @@ def fit_forest(training: TrainingSet, plans: Sequence[ModelPlan]) -> Forest:
         classifier.write().session(spark).save(folder)
         return _tree_nodes(spark.read.parquet(f"{folder}/data"), classifier.treeWeights, model_id)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), model_id) for model_id in range(len(plans))]
-        nodes = reduce(DataFrame.union, (future.result() for future in fits))
+    nodes = reduce(DataFrame.union, side_by_side(spark, fit, range(len(plans))))
     models = [
         FoldModel(model_id, plan.fold, 0.0, plan.feature_names or training.epochs.names)
         for model_id, plan in enumerate(plans)

@@ -82,6 +82,10 @@ class Registry:
             raise NoDetectorError("No saved detector has a model for fold 0. Train one first.")
         return self._detector(newest)
 
+    def next_id(self) -> int:
+        """The number after that of every saved detector, usable or not."""
+        return self.detectors.selectExpr("coalesce(max(detector_id), 0) + 1").first()[0]
+
     def forest(self, models: Sequence[FoldModel]) -> Forest:
         """The given models with their nodes."""
         return Forest(tuple(models), self.tree_nodes.where(F.col("model_id").isin([m.model_id for m in models])))

@@ -24,12 +24,17 @@ class MeasuredLog:
         return epoch_features(self.lines, plan_receiver_slices(self.lines, self.sizes))
 
 
+def take_log(spark: SparkSession, log: str | DataFrame, reports: Reports | None = None) -> DataFrame:
+    """Take a log from a path or as a DataFrame, with the library's column names."""
+    return conform_log(log) if isinstance(log, DataFrame) else read_log(spark, log, reports=reports)
+
+
 def open_log(
     spark: SparkSession, log: str | DataFrame, reports: Reports | None = None, labelled: bool = True
 ) -> MeasuredLog:
     """Take a log from a path or as a DataFrame. One scan measures it and reports the lines that cleaning will drop."""
     reports = Reports() if reports is None else reports
-    log = conform_log(log) if isinstance(log, DataFrame) else read_log(spark, log, reports=reports)
+    log = take_log(spark, log, reports)
     totals = line_counts(log, "receiver_id").selectExpr("sum(rows_read)", "max(rows_read)", "sum(corrupt_rows_dropped)")
     read, largest, corrupt = (count or 0 for count in totals.first())
     reports.add("cleaning", [{"rows_read": read, "corrupt_rows_dropped": corrupt}])

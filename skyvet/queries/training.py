@@ -1,6 +1,7 @@
 """Folds, training and studies on the labelled log."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +9,20 @@ from skyvet.operators import folds
 from skyvet.operators.boosting import BoostingParams, TrainingSet, fit_forest, fold_plans, held_out_scores
 from skyvet.operators.features import EpochFeatures
 from skyvet.operators.sky import epoch_labels
-from skyvet.plans import experiments, train
+from skyvet.plans import experiments, retrain, train
 from skyvet.plans.detect import detect_spoofing
 from skyvet.plans.prepare import build_features
 from skyvet.queries.inputs import log_path, training_log
 from skyvet.schema import EPOCH
+from skyvet.sources.detectors import copy_archive
+from skyvet.sources.tables import table_path
 from skyvet.workspace import scratch_path
 
 _STANDARD = BoostingParams()
 
+# The starts of the second to fifth week of the training log, in Unix seconds.
+WEEKLY_CUTOFFS = tuple(int(datetime(2025, 3, day, tzinfo=UTC).timestamp()) for day in (9, 16, 23, 30))
+
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of authentic and of spoofed training epochs."""
@@ -65,6 +71,19 @@ def train_and_detect(spark: SparkSession, data_dir: str, params: BoostingParams
     return detect_spoofing(spark, unlabelled, f"{folder}/detector", f"{folder}/predictions").predictions
 
 
+def retrain_and_publish(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
+    """Retrain on the current detector's top features into a copy of the archive, and compare all on the uploads."""
+    archive = scratch_path(spark, "archive")
+    copy_archive(spark, data_dir, archive)
+    log, uploads = log_path(spark, data_dir, "training_log"), table_path(data_dir, "log_uploads")
+    return retrain.retrain_and_publish(spark, log, uploads, archive, params=params).comparison
+
+
+def replay_weekly_retraining(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
+    """Each week of the labelled log, scored by a model that knew only the lines received before that week."""
+    return retrain.replay_retraining(spark, training_log(spark, data_dir), WEEKLY_CUTOFFS, params).scores
+
+
 def validation_loss_curve(spark: SparkSession, data_dir: str, params: BoostingParams = _STANDARD) -> DataFrame:
     """The held-out log loss of each freshly fitted fold model, every 50 trees."""
     training = TrainingSet.by_time(_stored_features(spark, data_dir))

@@ -48,6 +48,26 @@ def read_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _union(places, lambda place: read_table(spark, place, "validation_scores"))
 
 
+def count_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per detector that has any, the number of its ``held_out_scores``, repeats included."""
+    if not any(exists(spark, table_path(place, "validation_scores")) for place in (folder, *_versions(spark, folder))):
+        return small_table(spark, [], "detector_id BIGINT, held_out_scores BIGINT")
+    return read_validation_scores(spark, folder).groupBy("detector_id").agg(F.count("*").alias("held_out_scores"))
+
+
+def copy_archive(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Write the detectors and held-out scores of ``folder``, with all its versions, as one new archive."""
+    registry = read_registry(spark, folder)
+    tables = {
+        "validation_scores": read_validation_scores(spark, folder),
+        "tree_nodes": registry.tree_nodes,
+        "detectors": registry.detectors,
+        "fold_models": registry.fold_models,
+    }
+    for name, table in tables.items():
+        table.write.parquet(table_path(new_folder, name))
+
+
 def load_detector(spark: SparkSession, folder: str) -> Detector:
     """Load the current detector of ``folder``. Having no usable one is an error."""
     return read_registry(spark, folder).current()
