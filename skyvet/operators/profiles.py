@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvet.operators.features import EpochFeatures
+from skyvet.operators.ranks import feature_quantiles
 from skyvet.operators.series import channel_rows
 from skyvet.operators.sky import EPOCH_LABEL, LEAST_DEVIATION, with_epoch_statistics
 from skyvet.operators.windows import physics_residuals
@@ -16,14 +17,14 @@ SATELLITE_COUNT = 32
 
 def class_contrast(epochs: EpochFeatures) -> DataFrame:
     """Per feature, the gap between the medians of the two classes in interquartile ranges of all epochs."""
-    values = epochs.with_rows(materialize(epochs.rows.select("features", "spoofed"))).values("spoofed")
-    medians = exact_quantiles(values, ["feature_no", "spoofed"], "value", {"median": 0.5})
-    by_class = medians.groupBy("feature_no").agg(
-        F.expr("max(IF(spoofed = 0, median, NULL)) AS authentic_median"),
-        F.expr("max(IF(spoofed = 1, median, NULL)) AS spoofed_median"),
-    )
-    quartiles = exact_quantiles(values, ["feature_no"], "value", {"lower": 0.25, "upper": 0.75})
-    return by_class.join(quartiles.selectExpr("feature_no", "upper - lower AS spread"), "feature_no").select(
+    wanted = {
+        "authentic_median": (0.5, "spoofed = 0"),
+        "spoofed_median": (0.5, "spoofed = 1"),
+        "lower": (0.25, "true"),
+        "upper": (0.75, "true"),
+    }
+    quantiles = feature_quantiles(epochs.with_rows(materialize(epochs.rows)), wanted)
+    return quantiles.withColumn("spread", F.expr("upper - lower")).select(
         epochs.feature_name(),
         "authentic_median",
         "spoofed_median",

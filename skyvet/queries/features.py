@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyvet.functions.signal import SIGNAL_QUALITY, with_signal_quality
 from skyvet.functions.times import MICROS_PER_SECOND, arrival_micros
-from skyvet.operators import episodes, profiles, sky, windows
+from skyvet.operators import episodes, profiles, ranks, sky, windows
 from skyvet.operators.cleaning import clean_log
 from skyvet.operators.features import epoch_features
 from skyvet.operators.series import channel_rows
@@ -16,7 +16,7 @@ from skyvet.plans.refresh import FeatureStore
 from skyvet.queries.inputs import log_path, scoring_log, training_log
 from skyvet.schema import EPOCH, LINE, READINGS
 from skyvet.streaming.replay import split_by_arrival
-from skyvet.workspace import scratch_path
+from skyvet.workspace import materialize, scratch_path
 
 # When the first load and the first weekly merge of the training log ended.
 REFRESH_CUTOFFS = (datetime(2025, 3, 23, tzinfo=UTC), datetime(2025, 3, 30, tzinfo=UTC))
@@ -100,6 +100,12 @@ def feature_class_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.class_contrast(epoch_features(training_log(spark, data_dir)))
 
 
+def feature_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features tell a tree model the same thing: the rank correlation of every pair, within 0.01."""
+    epochs = epoch_features(training_log(spark, data_dir))
+    return ranks.rank_correlations(epochs.with_rows(materialize(epochs.rows)))
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, its estimated normal range in authentic epochs."""
     epochs = epoch_features(training_log(spark, data_dir))
