@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+_RUN_DIGITS = 6
+_RUN = "run-" + "[0-9]" * _RUN_DIGITS
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern names."""
@@ -35,6 +38,26 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def new_run(spark: SparkSession, folder: str) -> str:
+    """The next unused subfolder ``run-000001``, ``run-000002``, ... of an output location, for one writer at a time.
+
+    Output never goes over earlier output, so a write that fails leaves the last good one in place. A location that
+    holds anything but such runs is taken to be mistyped, and refused.
+    """
+    runs = matching_paths(spark, f"{folder}/{_RUN}")
+    is_file = any(status.isFile() for status in _matches(spark, folder)[1])
+    if is_file or len(_matches(spark, f"{folder}/[^_.]*")[1]) > len(runs):
+        raise ValueError(f"{folder} holds something other than earlier runs, and is left untouched.")
+    last = max((int(run[-_RUN_DIGITS:]) for run in runs), default=0)
+    return f"{folder.rstrip('/')}/run-{last + 1:0{_RUN_DIGITS}}"
+
+
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The last of the runs in ``folder`` that was written to its end."""
+    markers = matching_paths(spark, f"{folder}/{_RUN}/_SUCCESS")
+    return max(markers).removesuffix("/_SUCCESS") if markers else None
+
+
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The name of one file at or below ``pattern`` that is not a marker or hidden."""
     file_system, statuses = _matches(spark, pattern)

@@ -13,7 +13,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, so that tests can make it do so.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # Merging the tiny partitions of test data into one would hide mistakes in partitioning.
