@@ -2,13 +2,13 @@
 
 Each partition keeps a fixed number of open windows. A piece goes into the window that it fills best. If it fits
 none and no more may be opened, the fullest window is emitted. The windows that are still open at the end of the
-partitions are then merged. Only those leftovers are shuffled.
+partitions are then merged. Only those leftovers are shuffled, and every sequence leaves its task as one row.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, count
+from itertools import accumulate, batched, count
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -32,8 +32,8 @@ _ID_BYTES = 4
 _PARTITION_SHIFT = 32
 # The leftovers of this many partitions are merged by one task.
 _MERGED_PARTITIONS = 4
-_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
-_PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary()), ("open", pa.bool_())])
+_PLACE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
+_SEQUENCES = pa.schema({"sequence_id": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PLACE), "open": pa.bool_()})
 
 
 class Piece(NamedTuple):
@@ -103,18 +103,16 @@ class Packer:
 
 
 def _to_batches(windows: Iterable[Window], sequence_ids: Iterator[int], is_open: bool) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for window, sequence_id in zip(windows, sequence_ids):
-            offset = 0
-            for piece in window.pieces:
-                yield piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.ids, is_open
-                offset += piece.length
+    def row(window: Window, sequence_id: int) -> tuple:
+        offsets = accumulate((piece.length for piece in window.pieces), initial=0)
+        places = [(p.doc_id, p.start, p.length, p.doc_tokens, offset) for p, offset in zip(window.pieces, offsets)]
+        return sequence_id, b"".join(piece.ids for piece in window.pieces), places, is_open
 
-    for some in batched(rows(), 1000):
-        yield pa.record_batch([list(column) for column in zip(*some)], schema=_PIECES)
+    for some in batched(map(row, windows, sequence_ids), 500):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=_SEQUENCES)
 
 
-def pack_documents(
+def pack_sequences(
     docs: DataFrame,
     tokenizer: TokenizerFile,
     sequence_length: int = SEQUENCE_LENGTH,
@@ -127,8 +125,9 @@ def pack_documents(
     A document is cut at multiples of ``sequence_length``. Otherwise it is cut only to fill a window that would be
     emitted with more than ``max_padding`` ids of room, so at most one sequence per four partitions has more.
 
-    Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` (in the sequence, gapless from 0) and ``ids`` (little-endian unsigned 32-bit).
+    Returns one row per sequence: ``sequence_id``, its unpadded ``ids`` (little-endian unsigned 32-bit), and its
+    ``pieces`` in order. Each has a ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``
+    and ``offset`` (in the sequence, gapless from 0), which is what a mask between documents is made from.
     Sequence ids are unique but not consecutive, and the layout follows the partitioning of ``docs``. Of equally
     full windows, the one that got so first is chosen.
 
@@ -160,10 +159,30 @@ def pack_documents(
         windows = [window for row in rows.select(Piece._fields).to_pylist() for window in packer.place(Piece(**row))]
         # Open windows were numbered last in their partitions, so the ids after the highest are free.
         sequence_ids = count(max(rows["sequence_id"].to_pylist()))
-        return pa.Table.from_batches(_to_batches([*windows, *packer.drain()], sequence_ids, is_open=False), _PIECES)
+        return pa.Table.from_batches(_to_batches([*windows, *packer.drain()], sequence_ids, is_open=False), _SEQUENCES)
 
-    schema = from_arrow_schema(_PIECES)
+    schema = from_arrow_schema(_SEQUENCES)
     packed = store(docs.select(F.col("text").cast("binary"), F.col("doc_id").cast("long")).mapInArrow(pack, schema))
     group = F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / _MERGED_PARTITIONS)
-    merged = packed.where("open").withColumn("group", group).groupBy("group").applyInArrow(merge, schema)
+    merged = pieces_of(packed.where("open")).withColumn("group", group).groupBy("group").applyInArrow(merge, schema)
     return packed.where("not open").unionByName(merged).drop("open")
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row for each of the sequences' ``pieces``, with its ``sequence_id`` and its own ``ids``."""
+    first, size = ((F.col(name) * _ID_BYTES).cast("int") for name in ("offset", "length"))
+    placed = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    ids = F.substring("ids", first + 1, size).alias("ids")
+    return placed.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", ids)
+
+
+def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, **settings: int) -> DataFrame:
+    """The pieces of ``pack_sequences``, which takes the ``settings`` and says what becomes of awkward rows."""
+    return pieces_of(pack_sequences(docs, tokenizer, **settings))
+
+
+def pad_sequences(sequences: DataFrame, sequence_length: int = SEQUENCE_LENGTH, padding_id: int = 0) -> DataFrame:
+    """Fill ``ids`` up to ``sequence_length`` and add ``n_tokens``, their number before. Longer ones stay whole."""
+    size = F.greatest(F.length("ids"), F.lit(sequence_length * _ID_BYTES))
+    padded = F.rpad("ids", size, F.lit(padding_id.to_bytes(_ID_BYTES, "little")))
+    return sequences.withColumns({"ids": padded, "n_tokens": (F.length("ids") / _ID_BYTES).cast("long")})

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyvet.llm.packing import Packer, Piece, pack_documents
+from skyvet.llm.packing import Packer, Piece, pack_documents, pack_sequences, pad_sequences, pieces_of
 from skyvet.llm.tokenization import TokenizerFile
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
 
@@ -59,5 +59,17 @@ def test_round_trip(spark, tokenizer):
     assert max(filled.values()) == 128 and sum(length < 126 for length in filled.values()) <= 1
 
 
+def test_padded_sequences_hold_their_pieces(spark, tokenizer):
+    docs = documents(spark, [*((number, prose(number, 3 * number)) for number in range(40)), *ODD_ROWS])
+    sequences = pack_sequences(docs, tokenizer, sequence_length=64, open_windows=4)
+    padded = pad_sequences(sequences, 64, padding_id=70_000)
+    for row in padded.collect():
+        assert row.n_tokens == sum(p.length for p in row.pieces) == row.pieces[-1].offset + row.pieces[-1].length
+        assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [70_000] * (64 - row.n_tokens)
+    expected = in_order(pieces_of(sequences).collect())
+    assert in_order(pieces_of(padded).collect()) == expected
+    assert in_order(pieces_of(pad_sequences(sequences, 8)).collect()) == expected
+
+
 def test_an_empty_table(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
