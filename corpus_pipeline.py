@@ -4,13 +4,18 @@ Every stage takes the session, the documents that the stage before it kept, and
 All but the last return the columns they were given, whatever those are, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.llm import packing, quality_classifier, quality_rules, simhash, substrings
 from skyvet.llm.queries import PACKING_TOKENIZER, read_labels, trusted_documents
+from skyvet.llm.stages import StageResult, run_stages
 from skyvet.llm.tables import scratch_tables, store
 from skyvet.llm.tokenization import TokenizerFile
+from skyvet.session import build_session
 from skyvet.sources.tables import read_table
 
 
@@ -43,6 +48,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences of ``pack`` as a trainer reads them: one row each, padded to 1,024 ids, with its pieces."""
+    return packing.pad_sequences(packing.pack_sequences(docs, TokenizerFile.load(PACKING_TOKENIZER)))
+
+
 STAGES = [
     ("quality_classifier", filter_by_classifier),
     ("quality_rules", filter_by_rules),
@@ -59,3 +69,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = keep(stage(spark, docs, sf_dir))
         return store(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, output: str) -> list[StageResult]:
+    """Store each stage's documents in ``output``, and last the padded sequences. Call it again to resume."""
+    return run_stages(spark, [*STAGES[:-1], ("sequences", pack_for_training)], sf_dir, output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training set, or resume one, and print how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    args = parser.parse_args(arguments)
+    for result in build_training_set(build_session("skyvet-corpus"), args.tables, args.output):
+        print(f"{result.name}: {result.rows} rows {'found in' if result.reused else 'written to'} {result.path}")
+
+
+if __name__ == "__main__":
+    main()
