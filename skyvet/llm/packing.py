@@ -21,13 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyvet.llm.tables import store
 from skyvet.llm.text import text_batches
-from skyvet.llm.tokenization import TOKENIZER_BATCH_BYTES, TokenizerFile
+from skyvet.llm.tokenization import TokenizerFile
 
 SEQUENCE_LENGTH = 1024
 OPEN_WINDOWS = 64
 MAX_PADDING = 8
 
 _ID_BYTES = 4
+_BATCH_BYTES = 2 << 20
 # A sequence's id is its partition's number above these bits, and a running number in them.
 _PARTITION_SHIFT = 32
 # The leftovers of this many partitions are merged by one task.
@@ -138,9 +139,10 @@ def pack_sequences(
         raise ValueError("sequence_length and open_windows must be at least 1.")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        encode = tokenizer.encoder()
         for batch in batches:
-            for texts, doc_ids in text_batches(batch, TOKENIZER_BATCH_BYTES):
-                for doc_id, encoded in zip(doc_ids.to_pylist(), tokenizer.encode(texts)):
+            for texts, doc_ids in text_batches(batch, _BATCH_BYTES):
+                for doc_id, encoded in zip(doc_ids.to_pylist(), encode(texts)):
                     ids = np.append(encoded.values.to_numpy(), separator_id).astype("<u4")
                     whole = Piece(doc_id, 0, len(ids), ids.tobytes())
                     for start in range(0, len(ids), sequence_length):

@@ -17,6 +17,8 @@ from skyvet.llm.text import Texts, binary_array, list_array, offsets
 
 # Larger batches repeat more of their words, and this size keeps a task's arrays to about 100 MB.
 TOKENIZER_BATCH_BYTES = 8 << 20
+# A task that remembers the ids of this many bytes of words does as well with far smaller batches.
+MEMORY_BYTES = 12 << 20
 
 # Byte-level vocabularies write a printable Latin-1 byte as itself and number the other bytes from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -38,7 +40,10 @@ _ONE_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def _fragments(texts: Texts) -> pa.ListArray:
-    """Cut texts where a word surely ends: at white space after a visible character, or at a stop after a letter."""
+    """Cut texts where a word surely ends.
+
+    That is at white space after a visible character, at a stop after a letter, and around a line feed before a letter.
+    """
     data = texts.data
     visible = data - np.uint8(0x21) <= 0x7E - 0x21
     visible[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
@@ -47,7 +52,8 @@ def _fragments(texts: Texts) -> pa.ListArray:
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & texts.is_space[1:] | letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cut[texts.bounds] = True
+    line_starts = np.flatnonzero((data[:-1] == 0x0A) & letter[1:]) + 1
+    cut[line_starts - 1] = cut[line_starts] = cut[texts.bounds] = True
     line_feeds = texts.bounds[1:] - 1
     cuts = np.flatnonzero(np.delete(cut, line_feeds))
     per_text = np.searchsorted(cuts, texts.bounds - np.arange(len(texts) + 1)).astype(np.int32)
@@ -69,6 +75,29 @@ def _interleave(mask: pa.Array, where_true: pa.Array, where_false: pa.Array) ->
     return pa.concat_arrays([where_true, where_false]).take(position)
 
 
+class _Remembering:
+    """A function from distinct items to their results that keeps the most recently used, up to ``max_bytes``."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.ListArray], max_bytes: int):
+        self.function, self.max_bytes = function, max_bytes
+        self.items, self.results = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, items: pa.Array) -> pa.ListArray:
+        asked_at = pc.index_in(self.items, items).fill_null(-1).to_numpy()
+        place = np.full(len(items), -1)
+        place[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        is_new = pa.array(place < 0)
+        new = self.function(items.filter(is_new)) if is_new.true_count else self.results[:0]
+        results = _interleave(is_new, new, self.results.take(place[place >= 0]))
+
+        self.items = pa.concat_arrays([items, self.items.filter(asked_at < 0)])
+        self.results = pa.concat_arrays([results, self.results.filter(asked_at < 0)])
+        sizes = pc.binary_length(self.items).to_numpy() + 4 * self.results.value_lengths().to_numpy()
+        kept = np.searchsorted(np.cumsum(sizes), self.max_bytes, "right")
+        self.items, self.results = self.items[:kept], self.results[:kept]
+        return results
+
+
 class TokenizerFile:
     """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library.
 
@@ -113,11 +142,15 @@ class TokenizerFile:
         """The special tokens, which stand for their ids wherever a text spells them out."""
         return {token.content: number for number, token in self.library.get_added_tokens_decoder().items()}
 
+    @cached_property
+    def _special_pattern(self) -> re.Pattern:
+        specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
+        return re.compile(f"({specials})")
+
     def _split(self, fragment: str) -> list[str]:
         """The words of any fragment, by the library's rules. A leading space, which no word has, marks a special."""
-        specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
         words, normalizer = [], self.library.normalizer
-        for number, part in enumerate(re.split(f"({specials})", fragment)):
+        for number, part in enumerate(self._special_pattern.split(fragment)):
             if number % 2:
                 words.append(f" {part}")
             else:
@@ -142,14 +175,23 @@ class TokenizerFile:
 
         ``encode_words`` gives the ids of distinct words in the vocabulary's spelling; by default the library does.
         """
+        return _flat_map_distinct(_fragments(texts), lambda parts: self._encode_fragments(parts, encode_words))
+
+    def encoder(self, memory_bytes: int = MEMORY_BYTES) -> Callable[[Texts], pa.ListArray]:
+        """``encode`` for the batches of one task. It does not encode again what recent batches held."""
+        remembering = _Remembering(self._encode_fragments, memory_bytes)
+        return lambda texts: _flat_map_distinct(_fragments(texts), remembering)
 
+    def _encode_fragments(
+        self, fragments: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray] | None = None
+    ) -> pa.ListArray:
         def ids_of(words: pa.Array) -> pa.ListArray:
             is_special = pc.starts_with(words, " ")
             ordinary = (encode_words or self._encode_by_library)(words.filter(pc.invert(is_special)))
             special = [[self.special_ids[word[1:]]] for word in words.filter(is_special).to_pylist()]
             return _interleave(is_special, pa.array(special, ordinary.type), ordinary)
 
-        return _flat_map_distinct(_fragments(texts), lambda parts: _flat_map_distinct(self._words(parts), ids_of))
+        return _flat_map_distinct(self._words(fragments), ids_of)
 
     def _encode_by_library(self, words: pa.Array) -> pa.ListArray:
         tokenize, ids, bounds = self.library.model.tokenize, [], [0]

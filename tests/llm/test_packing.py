@@ -3,12 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyvet.llm.packing import Packer, Piece, pack_documents, pack_sequences, pad_sequences, pieces_of
+from skyvet.llm.text import Texts
 from skyvet.llm.tokenization import TokenizerFile
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
 
@@ -71,5 +73,17 @@ def test_padded_sequences_hold_their_pieces(spark, tokenizer):
     assert in_order(pieces_of(pad_sequences(sequences, 8)).collect()) == expected
 
 
+SNIPPETS = ["\n", "\n\n", "\r\n", " ", "\t", "\xa0", "Word", "é", "×", "'s", ".", "7", "中", "<|endoftext|>", "\u0301"]
+TEXT_BATCHES = st.lists(st.lists(st.lists(st.sampled_from(SNIPPETS)).map("".join), min_size=1, max_size=4), max_size=5)
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXT_BATCHES, st.sampled_from([0, 20, 100, 10_000]))
+def test_ids_do_not_depend_on_what_a_task_remembers(tokenizer, batches, memory_bytes):
+    encode = tokenizer.encoder(memory_bytes)
+    for texts in batches:
+        assert encode(Texts(pa.array(texts))).to_pylist() == [tokenizer.library.encode(text).ids for text in texts]
+
+
 def test_an_empty_table(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
