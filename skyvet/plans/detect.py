@@ -42,7 +42,7 @@ def detect_spoofing(
     scored = scoring.score_epochs(epochs, detector, adaptive)
     predictions = scoring.complete_predictions(measured.lines, scored.scores, scored.threshold)
     predictions = materialize(predictions.withColumn("detector_id", F.lit(detector.detector_id)))
-    write_predictions(predictions, predictions_path, single_file)
+    reports.add("output", [{"folder": write_predictions(predictions, predictions_path, single_file)}])
 
     scores = predictions.where("scored").select(
         "detector_id", F.lit(detector.threshold).alias("stored_threshold"), F.col("confidence").alias("p")

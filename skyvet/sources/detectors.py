@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvet.operators.registry import Detector, Registry
-from skyvet.sources.files import exists, matching_paths, require_replaceable
+from skyvet.sources.files import current_output, exists, matching_paths, new_run
 from skyvet.sources.reports import Reports
 from skyvet.sources.tables import read_table, small_table, table_path
 
@@ -111,14 +111,13 @@ def save_detector(
 
 
 def write_thresholds(thresholds: DataFrame, path: str) -> None:
-    """Store one JSON object per detector, replacing earlier ones. The numbers read back exactly."""
-    require_replaceable(thresholds.sparkSession, path, "json")
-    thresholds.select("detector_id", "threshold").write.json(path, mode="overwrite")
+    """Store one JSON object per detector as a new run of ``path``. The numbers read back exactly."""
+    thresholds.select("detector_id", "threshold").write.json(new_run(thresholds.sparkSession, path))
 
 
 def read_thresholds(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_thresholds`` stored."""
-    return spark.read.json(path, schema=_THRESHOLD_SCHEMA, mode="FAILFAST")
+    """Read what ``write_thresholds`` stored last."""
+    return spark.read.json(current_output(spark, path, "threshold"), schema=_THRESHOLD_SCHEMA, mode="FAILFAST")
 
 
 def _threshold_path(folder: str) -> str:

@@ -22,20 +22,9 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"There is no {what} at {path}.")
 
 
-def require_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
-    """Fail unless ``folder`` is absent, empty or the output of a Spark write of ``extension`` files.
-
-    Overwriting clears a location, so a mistyped one must not get that far.
-    """
-    is_file = any(status.isFile() for status in _matches(spark, folder)[1])
-    visible, parts = (len(_matches(spark, f"{folder}/{names}")[1]) for names in ("[^_.]*", f"part-*.{extension}"))
-    if is_file or visible > parts:
-        raise ValueError(f"{folder} holds something other than earlier {extension} output, and is left untouched.")
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    """Whether a Spark write to ``folder``, or to one of its runs, ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS") or latest_run(spark, folder) is not None
 
 
 def new_run(spark: SparkSession, folder: str) -> str:
@@ -58,6 +47,15 @@ def latest_run(spark: SparkSession, folder: str) -> str | None:
     return max(markers).removesuffix("/_SUCCESS") if markers else None
 
 
+def current_output(spark: SparkSession, path: str, what: str) -> str:
+    """Where to read ``what`` from: the latest run of ``path``, or ``path`` itself if it has no runs."""
+    require(spark, path, what)
+    latest = latest_run(spark, path)
+    if latest is None and exists(spark, f"{path}/{_RUN}"):
+        raise FileNotFoundError(f"No {what} at {path} was written to its end.")
+    return latest or path
+
+
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The name of one file at or below ``pattern`` that is not a marker or hidden."""
     file_system, statuses = _matches(spark, pattern)

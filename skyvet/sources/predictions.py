@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvet.schema import EPOCH
-from skyvet.sources.files import require_replaceable
+from skyvet.sources.files import current_output, new_run
 
 _HEADER = {"receiver_id": "receiver_id", "epoch_time": "time", "spoofed": "Spoofed", "confidence": "Confidence"}
 
 
-def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write predictions by receiver and time, replacing earlier output. Ask for one file only if they are few."""
-    require_replaceable(predictions.sparkSession, path, "csv")
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write predictions by receiver and time as a new run of ``path``, and return its folder.
+
+    Ask for one file only if they are few.
+    """
+    run = new_run(predictions.sparkSession, path)
     ordered = predictions.orderBy(*EPOCH).select(*_HEADER).toDF(*_HEADER.values())
-    (ordered.coalesce(1) if single_file else ordered).write.csv(path, mode="overwrite", header=True)
+    (ordered.coalesce(1) if single_file else ordered).write.csv(run, header=True)
+    return run
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prediction file under the library's column names."""
+    """Read a prediction file, or the latest run of a location, under the library's column names."""
+    path = current_output(spark, path, "prediction file")
     schema = "receiver_id BIGINT, time BIGINT, Spoofed INT, Confidence DOUBLE"
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False).toDF(*_HEADER)

@@ -5,7 +5,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyvet.sources.files import require_replaceable
 from skyvet.sources.tables import small_table
 
 logger = logging.getLogger("skyvet")
@@ -22,7 +21,6 @@ class Reports(dict[str, list[dict]]):
         return self[name]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store one JSON line per report, replacing earlier ones."""
-        require_replaceable(spark, path, "txt")
+        """Store one JSON line per report, in a folder that does not exist yet."""
         lines = [(json.dumps({"report": name, "rows": rows}),) for name, rows in self.items()]
-        small_table(spark, lines, "value STRING").coalesce(1).write.mode("overwrite").text(path)
+        small_table(spark, lines, "value STRING").coalesce(1).write.text(path)

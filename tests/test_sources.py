@@ -18,6 +18,7 @@ from skyvet.plans.ingest import UploadStore, ingest_uploads
 from skyvet.primitives.slices import SLICE_ROWS_SETTING
 from skyvet.queries import detection, detection_sql, features_sql, logs, logs_sql
 from skyvet.sources.batches import BatchTable
+from skyvet.sources.batches import BatchTable
 from skyvet.sources.detectors import load_detector, read_registry, save_detector
 from skyvet.sources.features import read_features, write_features
 from skyvet.sources.logs import conform_log, read_log
@@ -146,7 +147,7 @@ def test_a_saved_detector_loads_unchanged_and_replaces_the_earlier_one(spark, aw
     assert (loaded.detector_id, loaded.threshold) == (3, 0.5200000000000001)
     assert loaded.forest.models == current.forest.models
     assert_same_rows(loaded.forest.nodes, current.forest.nodes)
-    stored = "".join(path.read_text() for path in (tmp_path / version / "threshold.json").glob("*.json"))
+    stored = "".join(path.read_text() for path in (tmp_path / version / "threshold.json").glob("run-*/*.json"))
     assert json.loads(stored)["threshold"] == 0.5200000000000001
 
 
@@ -218,6 +219,39 @@ def test_output_replaces_only_earlier_output(spark, awkward_dir, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_a_failed_write_leaves_the_last_good_output(spark, tmp_path):
+    def epochs(value):
+        rows = spark.range(2).selectExpr("id AS receiver_id", "id AS epoch_time", f"{value} AS a")
+        return EpochFeatures.from_columns(rows)
+
+    def stored(path):
+        return {row.features[0] for row in read_features(spark, path).rows.collect()}
+
+    def fail_to_write():
+        with pytest.raises(Exception, match="disk full"):
+            write_features(epochs("IF(id = 0, 0, raise_error('disk full'))"), str(tmp_path))
+
+    fail_to_write()
+    with pytest.raises(FileNotFoundError, match="to its end"):
+        stored(str(tmp_path))
+    first = write_features(epochs(1), str(tmp_path))
+    fail_to_write()
+    assert stored(str(tmp_path)) == {1}
+    write_features(epochs(2), str(tmp_path))
+    assert (stored(str(tmp_path)), stored(first)) == ({2}, {1})
+
+
+def test_the_last_complete_attempt_at_a_batch_counts(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    spark.range(5, 6).write.parquet(f"{tmp_path}/batch_id=0")
+    for value in (6, 7):
+        table.write(spark.range(value, value + 1), 1)
+    with pytest.raises(Exception, match="disk full"):
+        table.write(spark.range(2).where("assert_true(id = 0, 'disk full') IS NULL"), 1)
+    assert sorted(table.read().collect()) == [(5, 0), (7, 1)]
+    assert [spark.read.parquet(path).first().id for path in table.superseded()] == [6]
+
+
 def test_a_folder_of_files_is_ingested_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "receiver_id=12").mkdir(parents=True)

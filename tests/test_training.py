@@ -223,7 +223,7 @@ def test_detection_writes_what_it_returns_and_lowers_an_unreachable_threshold(sp
 
     arguments = [f"--{name}={path}" for name, path in zip(("log", "detector", "predictions"), locations)]
     assert cli.main(["detect", *arguments, "--fixed-threshold", "--single-file"]) == 0
-    (only_file,) = (tmp_path / "predictions").glob("*.csv")
+    (only_file,) = (tmp_path / "predictions" / "run-000002").glob("*.csv")
     header, *lines = [line.split(",") for line in only_file.read_text().splitlines()]
     assert header == ["receiver_id", "time", "Spoofed", "Confidence"]
     assert {line[2] for line in lines} == {"0"}
