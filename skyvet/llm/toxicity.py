@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyvet.llm.label_model import LabelModel
-from skyvet.llm.labels import sample_texts
 from skyvet.llm.linear import LogisticModel, SparseRows
+from skyvet.llm.near_copies import representative_texts
 from skyvet.llm.tables import checkpoint_small
 from skyvet.llm.text import Texts, map_text, text_batches
 from skyvet.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, find_terms
 
 THRESHOLD = 0.5
 MAX_DOCUMENTS = 8_000
-MAX_TERMS = 2_000
 # The label model is fitted to one row per pattern of votes, so the voters bound what is collected.
 MAX_VOTERS = 20
 
@@ -40,6 +39,12 @@ def _text() -> Column:
     return F.make_valid_utf8("text")
 
 
+def _sample(docs: DataFrame, representatives: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the ``representatives``, chosen by their hash, as ``key``, ``text`` and ``label``."""
+    chosen = F.broadcast(representatives.orderBy("key").limit(limit))
+    return docs.select(F.xxhash64("text").alias("key"), "text").join(chosen, "key").dropDuplicates(["key"])
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word and stem of a batch of texts and labels, the sum of its texts' labels and their number."""
     for batch in batches:
@@ -55,7 +60,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(sample: DataFrame) -> list[str]:
-    """The terms whose texts have a high ``label``, most surely so first, by a binomial likelihood ratio."""
+    """All terms whose texts have a high ``label``, most surely so first, by a binomial likelihood ratio."""
     base = sample.agg(F.avg("label")).first()[0] or 0
     if not 0 < base < 1:
         return []
@@ -68,14 +73,15 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     toxic, clean, share = F.col("toxic"), F.expr("texts - toxic"), F.expr("toxic / texts")
     evidence = toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0))
     telling = counts.where((toxic > 1.5) & (share > (1 + base) / 2))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()]
+    table = telling.select("term", evidence.alias("evidence")).toArrow()
+    return table.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     """Disjoint lexicons of precise terms, each of which covers the toxic texts as well as the remaining terms can.
 
-    A term joins a lexicon only if a good part of its texts is new to it. The many rare words that copies of one
-    toxic text happen to share so add one term at most.
+    A term joins a lexicon only if a good part of its texts is new to it. The many rare words of a passage that
+    toxic texts share so add one term to each lexicon at most.
     """
     terms = _telling_terms(labelled)
     holds = map_text(lambda texts: find_terms(texts.folded(), terms)[0].to_lists(), "array<long>", _text())
@@ -84,8 +90,9 @@ def _mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     # So many texts of the corpus' share of toxic ones rarely hold a term by chance.
     least = max(3, np.log(1e-4) / np.log(np.clip(is_toxic.sum() / max(len(table), 1), 1e-4, 0.9)))
     lexicons, covered = {}, np.zeros((_MINED_LEXICONS, len(table)), bool)
-    for number, term in enumerate(terms):
-        rows = found.rows[found.columns == number]
+    by_term = SparseRows.of_pairs(found.columns, found.rows, len(terms))
+    for term, holders in zip(terms, by_term.to_lists()):
+        rows = holders.values.to_numpy()
         toxic = rows[is_toxic[rows]]
         if len(toxic) >= max(least, _LEXICON_PRECISION * len(rows)):
             for lexicon in np.flatnonzero((~covered[:, toxic]).mean(axis=1) >= 0.3)[:1]:
@@ -94,16 +101,15 @@ def _mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     return lexicons
 
 
-def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
-    """Count the vote patterns of all distinct texts, and fit to those counts."""
+def _fit_label_model(docs: DataFrame, representatives: DataFrame, voters: Voters) -> LabelModel:
+    """Count the vote patterns of all ``representatives``, and fit to those counts."""
     bits = 1 << np.arange(len(voters.names))
     votes = map_text(lambda texts: pa.array(voters.read(texts)[0] @ bits), "long", _text())
     patterns = (
-        docs.select("doc_id", F.xxhash64("text").alias("key"), votes.alias("votes"))
-        .join(labels.select("doc_id", "label"), "doc_id", "left")
-        .groupBy("key", "votes")
-        .agg(F.round(F.avg("label")).alias("label"))
-        .groupBy("votes", "label")
+        docs.select(F.xxhash64("text").alias("key"), votes.alias("votes"))
+        .distinct()
+        .join(representatives, "key")
+        .groupBy("votes", F.round("label").alias("label"))
         .count()
         .toArrow()
         .sort_by([("votes", "ascending"), ("label", "ascending")])
@@ -149,18 +155,18 @@ def fit_toxicity(
     """Train on a corpus and ``labels`` (``doc_id``, ``label``), where 1 marks a toxic text. There may be none.
 
     Lexicons are mined from at most ``max_documents`` distinct labelled texts, and the classifier is fitted on at most
-    as many texts, labelled or not. The label model counts the votes on the whole corpus, copies once. Trained on an
-    empty table, the model scores 0.5 throughout.
+    as many texts, labelled or not. The label model counts the votes on the whole corpus. In all three, a group of
+    copies or near copies counts once. Trained on an empty table, the model scores 0.5 throughout.
     """
     if not 0 < len(lexicons) + len(patterns) <= MAX_VOTERS - _MINED_LEXICONS:
         raise ValueError(f"Give between 1 and {MAX_VOTERS - _MINED_LEXICONS} lexicons and patterns.")
-    labels = labels.where("label is not null")
-    mined = _mine_lexicons(checkpoint_small(sample_texts(docs, labels, max_documents)))
+    representatives = checkpoint_small(representative_texts(docs, labels))
+    mined = _mine_lexicons(checkpoint_small(_sample(docs, representatives.where("label is not null"), max_documents)))
     voters = Voters({**lexicons, **mined}, patterns)
-    label_model = _fit_label_model(docs, labels, voters)
+    label_model = _fit_label_model(docs, representatives, voters)
 
     posterior = map_text(lambda texts: pa.array(label_model.posterior(voters.read(texts)[0])), "double", _text())
-    sample = sample_texts(docs, labels, max_documents, unlabelled_too=True)
+    sample = _sample(docs, representatives, max_documents)
     sample = checkpoint_small(sample.withColumn("label", F.coalesce("label", posterior)))
     further_terms = sorted(set(_telling_terms(sample)) - set(voters.terms))
     features = map_text(lambda texts: _features(texts, voters, further_terms).to_lists(), "array<long>", _text())

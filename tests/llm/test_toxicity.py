@@ -25,6 +25,19 @@ def labels(spark, doc_ids):
     return small_table(spark, [(number, int(number % 5 == 0)) for number in doc_ids], "doc_id long, label int")
 
 
+def rare_words(count):
+    return [f"{number * 7919 % 16**5:05x}q" for number in range(count)]
+
+
+def flagged_beside(spark, toxic_texts, **settings):
+    """The model and the ids it flags in a corpus with slang, when trained with further texts labelled toxic."""
+    rows, extra = corpus(lambda n: f"{SLANG[n % 5]} {SLANG[n % 3]}"), list(zip(range(1_000, 10**6, 5), toxic_texts))
+    known = labels(spark, [*range(300), *(doc_id for doc_id, _ in extra)])
+    model = fit_toxicity(documents(spark, rows + extra), known, **settings)
+    result = classify_toxicity(documents(spark, rows), model).collect()
+    return model, sorted(row.doc_id for row in result if row.predicted)
+
+
 def test_voters_match_words_stems_and_phrases():
     voters = Voters(LEXICONS, PATTERNS)
     votes, *_ = voters.read(Texts(pa.array(["Loser", "closer to the scumble", None, "“Idiots”\nshut up", "scum"])))
@@ -64,6 +77,21 @@ def test_without_labels_the_classifier_learns_terms_that_no_voter_knows(spark):
     assert slang.score > 10 * plain.score
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_push_slang_out(spark):
+    words = rare_words(1_500)
+    copies = [" ".join([*words[:n], "ba", *words[n + 1 :]]) for n in range(400)]
+    model, flagged = flagged_beside(spark, copies, max_documents=400)
+    assert flagged == [*range(0, 500, 5)]
+    assert not set(words) & {*model.voters.terms, *model.further_terms}
+
+
+def test_every_telling_term_is_kept_when_distinct_texts_share_a_passage(spark):
+    words = rare_words(800)
+    model, flagged = flagged_beside(spark, [f"{prose(1_000 + n, 2_000)} {' '.join(words)}" for n in range(70)])
+    assert flagged == [*range(0, 500, 5)]
+    assert {*words, *SLANG} <= {*model.voters.terms, *model.further_terms}
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert classify_toxicity(empty, fit_toxicity(empty, labels(spark, []))).collect() == []
