@@ -29,7 +29,7 @@ def _bands(texts: Texts) -> pa.Array:
     return list_array(bands.view(np.int64).ravel(), np.full(len(texts), _BANDS))
 
 
-def representative_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def representative_texts(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """The ``key`` (XXH64) and ``label`` of every distinct, non-empty text that is no near copy of another.
 
     Where exact copies disagree, ``label`` is their mean. Labelled texts stand for their unlabelled near copies. Near
@@ -41,13 +41,15 @@ def representative_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         key = F.when(among, F.col("key"))
         return F.struct(F.min(key).alias("key"), F.min_by("label", key).alias("label"))
 
-    label, bands = F.col("label"), map_text(_bands, "array<long>", F.col("text"))
+    docs, label = docs.where(F.col("text") != ""), F.col("label")
+    hashes = F.xxhash64("text").alias("key"), map_text(_bands, "array<long>", F.col("text")).alias("bands")
+    if labels is None:
+        marked = docs.select(*hashes, F.lit(None).cast("double").alias("label"))
+    else:
+        marked = docs.select("doc_id", *hashes).join(labels.select("doc_id", "label"), "doc_id", "left")
     leaders = F.array(leader(label >= 0.5), leader(label < 0.5), F.when(F.count(label) == 0, leader(label.isNull())))
     return (
-        docs.where(F.col("text") != "")
-        .select("doc_id", F.xxhash64("text").alias("key"), bands.alias("bands"))
-        .join(labels.select("doc_id", "label"), "doc_id", "left")
-        .groupBy("key", "bands")
+        marked.groupBy("key", "bands")
         .agg(F.avg("label").alias("label"))
         .select("key", "label", F.explode_outer("bands").alias("band"))
         .groupBy("band")

@@ -8,15 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyvet.llm.near_copies import representative_texts
+from skyvet.llm.tables import checkpoint_small
 from skyvet.llm.text import Texts, map_text, struct_array, text_batches, window_hashes, with_fields
+from skyvet.primitives.joins import broadcast_if_small
 
 BUCKETS = 1 << 16
 SMOOTHING = 5.0
-# In nats per n-gram. Clean text scores about 0, also in a corpus without junk, so the cut lies well below 0.
-THRESHOLD = -0.2
+# In nats per n-gram: how far below the median trusted text the cut lies. All scores shift with the corpus' junk.
+MARGIN = 0.2
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+_MEDIAN_DECIMALS = 4
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -46,6 +50,40 @@ def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every ``text``, but only one of each group of copies or near copies.
+
+    While the hashes of the copies can be broadcast, no text without a copy is shuffled.
+    """
+    keyed = docs.select("text", F.xxhash64("text").alias("key"))
+    chosen = representative_texts(docs).select("key", F.lit(True).alias("chosen"))
+    copied = keyed.groupBy("key").count().join(chosen, "key", "left").where("count > 1 or chosen is null")
+    copied = checkpoint_small(copied.select("key", "chosen"))
+    single = keyed.join(broadcast_if_small(copied), "key", "left_anti")
+    copies = keyed.join(broadcast_if_small(copied.where("chosen")), "key", "left_semi")
+    return single.select("text").union(copies.select("text").distinct())
+
+
+def _median_trusted_score(trusted: DataFrame, seen: np.ndarray, expected: np.ndarray, smoothing: float) -> float:
+    """The median score of all trusted texts with a word, from the counts of their rounded scores, or else 0.
+
+    Each is scored as if it were not trusted. Its own n-grams would otherwise lift it above other clean text.
+    """
+    total = max(seen.sum(), 1)
+
+    def score(texts: Texts) -> pa.Array:
+        bucket, owner = _ngram_buckets(texts, len(seen))
+        pairs, own = np.unique(owner * len(seen) + bucket, return_counts=True)
+        (owner, bucket), sizes = np.divmod(pairs, len(seen)), np.maximum(2 * texts.n_words - 1, 1)
+        ratios = (seen[bucket] - own + smoothing) / (expected[bucket] * (1 - sizes / total)[owner] + smoothing)
+        return pa.array(np.bincount(owner, own * np.log(ratios), len(texts)) / sizes, mask=texts.n_words == 0)
+
+    rounded = F.round(map_text(score, "double", F.col("text")), _MEDIAN_DECIMALS)
+    table = trusted.select(rounded.alias("score")).groupBy("score").count().toArrow().drop_null().sort_by("score")
+    reached = np.cumsum(table["count"].to_numpy())
+    return table["score"][np.searchsorted(reached, reached[-1] / 2)].as_py() if len(table) else 0.0
+
+
 def _base_counts(texts: Texts) -> dict[str, np.ndarray]:
     def bytes_per_text(marked: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(marked), texts.bounds))
@@ -66,7 +104,7 @@ class QualityRules:
     """Each bucket's log of its trusted probability over its raw one, and the least mean of them that passes."""
 
     log_ratios: np.ndarray
-    threshold: float = THRESHOLD
+    threshold: float
 
     def verdict(self, text: Column) -> Column:
         """The columns of ``apply_quality_rules`` as one struct."""
@@ -84,17 +122,22 @@ class QualityRules:
 def fit_quality_rules(
     trusted: DataFrame,
     raw: DataFrame,
-    threshold: float = THRESHOLD,
+    threshold: float | None = None,
     buckets: int = BUCKETS,
     smoothing: float = SMOOTHING,
+    margin: float = MARGIN,
 ) -> QualityRules:
-    """Estimate both multinomials from all texts of their tables.
+    """Estimate both multinomials from all texts of their tables. A group of copies or near copies counts once.
 
     The raw counts are scaled to the trusted total before ``smoothing`` is added to both, so a bucket with little
-    evidence has a ratio near 1 however unequal the tables are. If either has no words, every ratio is 1.
+    evidence has a ratio near 1 however unequal the tables are. If either has no words, every ratio is 1. Unless a
+    ``threshold`` is given, the cut lies ``margin`` below the median score of the trusted texts.
     """
-    seen, background = ngram_counts(trusted, buckets), ngram_counts(raw, buckets)
+    trusted = _distinct_texts(trusted)
+    seen, background = ngram_counts(trusted, buckets), ngram_counts(_distinct_texts(raw), buckets)
     expected = background * (seen.sum() / background.sum()) if background.any() else seen
+    if threshold is None:
+        threshold = _median_trusted_score(trusted, seen, expected, smoothing) - margin
     return QualityRules(np.log((seen + smoothing) / (expected + smoothing)), threshold)
 
 

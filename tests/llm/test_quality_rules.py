@@ -1,12 +1,14 @@
 """The base counts against plain Python, and the likelihood ratio against unhashed counts."""
 
 import math
+import statistics
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyvet.llm.quality_rules import SMOOTHING, apply_quality_rules, fit_quality_rules
+from skyvet.primitives.joins import BROADCAST_ROWS, BROADCAST_ROWS_SETTING
 from tests.llm.made_up import ODD_ROWS, documents, in_order, junk, prose, words_of
 
 CLEAN = [(number, prose(number, 120)) for number in range(300)]
@@ -29,6 +31,10 @@ def ngrams(text):
     return [*words, *zip(words, words[1:])]
 
 
+def kept_ids(spark, rows, rules):
+    return sorted(row.doc_id for row in apply_quality_rules(documents(spark, rows), rules).where("kept").collect())
+
+
 def test_base_counts_and_no_trusted_text(spark):
     half = " ".join([*map(str, range(15)), *map(str, range(45))])
     rows = [*ODD_ROWS, *JUNK[:3], (1, prose(1, 49)), (2, prose(2, 50)), (3, half), (4, half[:-3]), (5, "a a a a <b>")]
@@ -57,6 +63,35 @@ def test_junk_goes_and_clean_text_stays(spark, rows):
     assert sorted(row.doc_id for row in result.where("kept").collect()) == [doc_id for doc_id, _ in CLEAN]
 
 
+@pytest.mark.parametrize(
+    ("text", "is_clean", "broadcast_rows"),
+    [(junk(999, 120), False, BROADCAST_ROWS), (prose(999, 120), True, 0)],
+    ids=["junk", "clean, without a broadcast"],
+)
+def test_copies_that_hold_a_third_of_the_rows_change_nothing(spark, configure, text, is_clean, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    once, copies = [*CLEAN, *JUNK, (999, text)], [(number, text) for number in range(1_000, 1_179)]
+    plain = fit_quality_rules(documents(spark, CLEAN[:150]), documents(spark, once))
+    rules = fit_quality_rules(documents(spark, CLEAN[:150] + CLEAN[:1] * 75), documents(spark, once + copies))
+    assert (rules.log_ratios == plain.log_ratios).all() and rules.threshold == plain.threshold
+    assert kept_ids(spark, once, rules) == [*range(300), *[999] * is_clean]
+
+
+def test_near_copies_of_a_clean_text_stay_and_take_no_other_text_along(spark):
+    rows = CLEAN + JUNK + [(number, f"{prose(999, 120)} {number}") for number in range(1_000, 1_180)]
+    rules = fit_quality_rules(documents(spark, CLEAN[:150]), documents(spark, rows))
+    assert kept_ids(spark, rows, rules) == [*range(300), *range(1_000, 1_180)]
+
+
+def test_the_cut_follows_the_scores_when_much_junk_lifts_them(spark):
+    more_junk = [(number, junk(number, 600)) for number in range(1_002, 1_542, 3)]
+    rules = fit_quality_rules(documents(spark, CLEAN[:150]), documents(spark, CLEAN + JUNK + more_junk))
+    scores = [row.log_ratio for row in apply_quality_rules(documents(spark, CLEAN[150:]), rules).collect()]
+    assert rules.threshold == pytest.approx(statistics.median(scores) - 0.2, abs=0.02)
+    assert kept_ids(spark, CLEAN + JUNK, rules) == [*range(300)]
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert apply_quality_rules(empty, fit_quality_rules(empty, empty)).collect() == []
