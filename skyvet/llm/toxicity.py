@@ -167,7 +167,7 @@ def fit_toxicity(
 
     posterior = map_text(lambda texts: pa.array(label_model.posterior(voters.read(texts)[0])), "double", _text())
     sample = _sample(docs, representatives, max_documents)
-    sample = checkpoint_small(sample.withColumn("label", F.coalesce("label", posterior)))
+    sample = checkpoint_small(sample.withColumn("label", posterior))
     further_terms = sorted(set(_telling_terms(sample)) - set(voters.terms))
     features = map_text(lambda texts: _features(texts, voters, further_terms).to_lists(), "array<long>", _text())
     table = sample.select("key", "label", features.alias("features")).toArrow().sort_by("key")

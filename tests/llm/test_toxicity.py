@@ -92,6 +92,13 @@ def test_every_telling_term_is_kept_when_distinct_texts_share_a_passage(spark):
     assert {*words, *SLANG} <= {*model.voters.terms, *model.further_terms}
 
 
+def test_the_classifier_is_fitted_to_posteriors_also_where_a_label_is_known(spark):
+    mislabelled = [f"{prose(1_000 + n, 40)} blenk" for n in range(3)]
+    model, flagged = flagged_beside(spark, mislabelled)
+    assert flagged == [*range(0, 500, 5)]
+    assert classify_toxicity(documents(spark, list(enumerate(mislabelled))), model).where("predicted = 1").isEmpty()
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert classify_toxicity(empty, fit_toxicity(empty, labels(spark, []))).collect() == []
