@@ -29,6 +29,7 @@ _MAX_DEPTH = 64
 
 # Epochs descend in blocks of about this many (epoch, tree) positions, which fit the processor's cache.
 _BLOCK_POSITIONS = 16_384
+_MOST_BLOCK_EPOCHS = 512
 
 # Given the trees as arrays, returns a function from a block of feature vectors to one row of totals each.
 _Measure = Callable[[SimpleNamespace], Callable[[np.ndarray], np.ndarray]]
@@ -190,13 +191,23 @@ def _descend(trees: SimpleNamespace, features: np.ndarray) -> Iterator[np.ndarra
         yield nodes
 
 
+def _in_blocks(totals_of: Callable[[np.ndarray], np.ndarray], features: np.ndarray, tree_count: int) -> np.ndarray:
+    """``totals_of`` the features and a column of zeros behind them. Only one block of epochs is copied at a time."""
+    height = min(max(_BLOCK_POSITIONS // max(tree_count, 1), 1), _MOST_BLOCK_EPOCHS)
+    padded = np.zeros((height, features.shape[1] + 1))
+    totals = np.empty((len(features), totals_of(padded[:1]).shape[1]))
+    for first in range(0, len(features), height):
+        block = features[first : first + height]
+        padded[: len(block), :-1] = block
+        totals[first : first + height] = totals_of(padded[: len(block)])
+    return totals
+
+
 def _apply(measure: _Measure, trees: Broadcast, width: int) -> Column:
     """``measure`` of the column ``features`` as an array of doubles."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def walk_trees(vectors: pa.Array) -> pa.Array:
-        features = np.pad(to_matrix(vectors, width), ((0, 0), (0, 1)))
-        blocks = np.array_split(features, max(len(features) * len(trees.value.roots) // _BLOCK_POSITIONS, 1))
-        return from_matrix(np.vstack(list(map(measure(trees.value), blocks))).astype(float))
+        return from_matrix(_in_blocks(measure(trees.value), to_matrix(vectors, width), len(trees.value.roots)))
 
     return walk_trees("features")
