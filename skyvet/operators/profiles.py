@@ -9,6 +9,7 @@ from skyvet.operators.series import channel_rows
 from skyvet.operators.sky import EPOCH_LABEL, LEAST_DEVIATION, with_epoch_statistics
 from skyvet.operators.windows import physics_residuals
 from skyvet.primitives.quantiles import exact_quantiles
+from skyvet.primitives.sketches import approx_array_quantiles
 from skyvet.workspace import materialize
 
 RANGE_LEVELS = {"q01": 0.01, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
@@ -35,23 +36,14 @@ def class_contrast(epochs: EpochFeatures) -> DataFrame:
 
 def approx_feature_ranges(epochs: EpochFeatures, rank_error: float = 0.005) -> DataFrame:
     """Per feature, its extremes and five quantiles that are off by at most ``rank_error`` of the epochs."""
-    sketch = F.percentile_approx("value", list(RANGE_LEVELS.values()), int(2 / rank_error))
-    return (
-        epochs.values()
-        .groupBy("feature_no")
-        .agg(
-            F.count("*").alias("epochs"),
-            F.min("value").alias("min_value"),
-            sketch.alias("quantiles"),
-            F.max("value").alias("max_value"),
-        )
-        .select(
-            epochs.feature_name(),
-            "epochs",
-            "min_value",
-            *(F.col("quantiles")[number].alias(name) for number, name in enumerate(RANGE_LEVELS)),
-            "max_value",
-        )
+    levels = list(RANGE_LEVELS.values())
+    ranges = approx_array_quantiles(epochs.rows.select("features"), len(epochs.names), levels, rank_error)
+    return ranges.withColumnRenamed("place", "feature_no").select(
+        epochs.feature_name(),
+        F.col("count").alias("epochs"),
+        F.col("least").alias("min_value"),
+        *(F.col("quantiles")[number].alias(name) for number, name in enumerate(RANGE_LEVELS)),
+        F.col("greatest").alias("max_value"),
     )
 
 
