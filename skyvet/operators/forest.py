@@ -8,6 +8,7 @@ add up over trees, so a forest too large for one broadcast is applied in several
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from skyvet.functions.arrays import from_matrix, literal_array, to_matrix
 from skyvet.operators.features import EpochFeatures
+from skyvet.operators.tree_walks import leaf_sums, path_totals
 from skyvet.primitives.joins import broadcast_limit
 from skyvet.workspace import materialize
 
@@ -27,9 +29,7 @@ ALL_TREES = 2**31 - 1
 
 _MAX_DEPTH = 64
 
-# Epochs descend in blocks of about this many (epoch, tree) positions, which fit the processor's cache.
-_BLOCK_POSITIONS = 16_384
-_MOST_BLOCK_EPOCHS = 512
+_BLOCK_EPOCHS = 1_024
 
 # Given the trees as arrays, returns a function from a block of feature vectors to one row of totals each.
 _Measure = Callable[[SimpleNamespace], Callable[[np.ndarray], np.ndarray]]
@@ -82,13 +82,12 @@ class Forest:
         model_ids = np.array([stage.model.model_id for stage in stages])
         last_trees = np.array([stage.last_tree for stage in stages])
 
-        def leaf_sums(trees: SimpleNamespace) -> Callable[[np.ndarray], np.ndarray]:
-            in_stage = ((trees.model_id[:, None] == model_ids) & (trees.tree_no[:, None] <= last_trees)).astype(float)
-            return lambda features: trees.value.take(list(_descend(trees, features))[-1]) @ in_stage
+        def stage_sums(trees: SimpleNamespace) -> Callable[[np.ndarray], np.ndarray]:
+            return leaf_sums(trees, (trees.model_id[:, None] == model_ids) & (trees.tree_no[:, None] <= last_trees))
 
         base_margins = literal_array([stage.model.base_margin for stage in stages], "double")
         probabilities = F.zip_with("_totals", base_margins, lambda leaves, base: 1 / (1 + F.exp(-(base + leaves))))
-        return self._sum_over_trees(epochs, leaf_sums).withColumn("probabilities", probabilities).drop("_totals")
+        return self._sum_over_trees(epochs, stage_sums).withColumn("probabilities", probabilities).drop("_totals")
 
     def stage_scores(self, epochs: EpochFeatures, stages: Sequence[Stage]) -> DataFrame:
         """One row per epoch and stage, with ``model_id``, ``model_fold``, ``last_tree`` and the probability ``p``."""
@@ -108,18 +107,8 @@ class Forest:
     def with_path_gains(self, epochs: EpochFeatures) -> DataFrame:
         """Add two arrays by feature: the ``path_splits`` on it that an epoch passes, and their ``path_gains``."""
         width = len(epochs.names)
-
-        def path_totals(trees: SimpleNamespace) -> Callable[[np.ndarray], np.ndarray]:
-            def totals(features: np.ndarray) -> np.ndarray:
-                path = np.hstack(list(_descend(trees, features)))
-                cells = (trees.column.take(path) + np.arange(len(features))[:, None] * features.shape[1]).ravel()
-                sums = [np.bincount(cells, weights, features.size) for weights in (trees.gain.take(path).ravel(), None)]
-                return np.hstack([values.reshape(features.shape)[:, :width] for values in sums])
-
-            return totals
-
         halves = {"path_gains": F.slice("_totals", 1, width), "path_splits": F.slice("_totals", width + 1, width)}
-        return self._sum_over_trees(epochs, path_totals).withColumns(halves).drop("_totals")
+        return self._sum_over_trees(epochs, partial(path_totals, width=width)).withColumns(halves).drop("_totals")
 
     def _sum_over_trees(self, epochs: EpochFeatures, measure: _Measure) -> DataFrame:
         """Add ``_totals``: the sum of ``measure`` over as many parts of the forest as the broadcast limit demands."""
@@ -180,27 +169,14 @@ def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
     raise ValueError(f"A saved tree has a cycle or more than {_MAX_DEPTH} levels.")
 
 
-def _descend(trees: SimpleNamespace, features: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield, level by level, the node at which each epoch stands in each tree."""
-    row_starts = np.arange(len(features))[:, None] * features.shape[1]
-    nodes = np.tile(trees.roots, (len(features), 1))
-    yield nodes
-    for _ in range(trees.depth):
-        goes_right = features.take(row_starts + trees.column.take(nodes)) >= trees.value.take(nodes)
-        nodes = trees.children.take(2 * nodes + goes_right)
-        yield nodes
-
-
-def _in_blocks(totals_of: Callable[[np.ndarray], np.ndarray], features: np.ndarray, tree_count: int) -> np.ndarray:
+def _in_blocks(totals_of: Callable[[np.ndarray], np.ndarray], features: np.ndarray) -> np.ndarray:
     """``totals_of`` the features and a column of zeros behind them. Only one block of epochs is copied at a time."""
-    height = min(max(_BLOCK_POSITIONS // max(tree_count, 1), 1), _MOST_BLOCK_EPOCHS)
-    padded = np.zeros((height, features.shape[1] + 1))
-    totals = np.empty((len(features), totals_of(padded[:1]).shape[1]))
-    for first in range(0, len(features), height):
-        block = features[first : first + height]
+    blocks = np.array_split(features, max(math.ceil(len(features) / _BLOCK_EPOCHS), 1))
+    padded, totals = np.zeros((max(len(blocks[0]), 1), features.shape[1] + 1), order="F"), []
+    for block in blocks:
         padded[: len(block), :-1] = block
-        totals[first : first + height] = totals_of(padded[: len(block)])
-    return totals
+        totals.append(totals_of(padded)[: len(block)].copy())
+    return np.concatenate(totals)
 
 
 def _apply(measure: _Measure, trees: Broadcast, width: int) -> Column:
@@ -208,6 +184,6 @@ def _apply(measure: _Measure, trees: Broadcast, width: int) -> Column:
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def walk_trees(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_in_blocks(measure(trees.value), to_matrix(vectors, width), len(trees.value.roots)))
+        return from_matrix(_in_blocks(measure(trees.value), to_matrix(vectors, width)))
 
     return walk_trees("features")
