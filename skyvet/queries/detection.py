@@ -41,7 +41,7 @@ def aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current detector's mean probability for every clean scoring epoch, and how far its models disagree."""
     detector = load_detector(spark, data_dir)
-    return scoring.ensemble_scores(epoch_features(scoring_log(spark, data_dir)), detector).drop("features")
+    return scoring.ensemble_scores(epoch_features(scoring_log(spark, data_dir)), detector, keep_features=False)
 
 
 def detect_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
