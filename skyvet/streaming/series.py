@@ -43,7 +43,7 @@ class SpoofingAlarms(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         excerpt = self.history.add(batch.drop("spoofed"), batch_id)
-        scores = ensemble_scores(changed_epochs(excerpt), self.detector).select(*EPOCH, "p")
+        scores = ensemble_scores(changed_epochs(excerpt), self.detector, keep_features=False).select(*EPOCH, "p")
         is_new_and_corrupt = F.bool_or("fresh") & ~F.bool_or(is_intact(excerpt))
         epochs = excerpt.where("epoch_time IS NOT NULL").groupBy(*EPOCH).agg(is_new_and_corrupt.alias("unscored"))
         scores = scores.union(epochs.where("unscored").select(*EPOCH, F.lit(0.0)))
