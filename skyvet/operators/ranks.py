@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvet.functions.arrays import from_matrix, literal_array, to_matrix
+from skyvet.functions.arrays import from_matrix, in_pieces, literal_array, to_matrix
 from skyvet.operators.features import EpochFeatures
 from skyvet.primitives.scans import with_preceding
 from skyvet.schema import EPOCH
@@ -28,6 +28,8 @@ DECIMALS = 6
 _SAMPLED_EPOCHS = 8_192
 _MOST_EDGES = 1_024
 
+_EPOCHS_AT_ONCE = 4_096
+
 
 def feature_quantiles(epochs: EpochFeatures, wanted: Mapping[str, tuple[float, str]]) -> DataFrame:
     """One row per ``feature_no`` with the exact ``wanted`` quantiles, each a level and an SQL condition on epochs.
@@ -41,13 +43,12 @@ def feature_quantiles(epochs: EpochFeatures, wanted: Mapping[str, tuple[float, s
     rows = epochs.rows.selectExpr(*flags, "features")
     edges = spark.sparkContext.broadcast(_sample_edges(epochs, epochs.rows.count()))
 
-    def place(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        values = _by_feature(batch["features"], width)
-        return values, _cells(values, edges.value), [flag.to_numpy(zero_copy_only=False) for flag in batch.columns[:-1]]
+    def groups_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [flag.to_numpy(zero_copy_only=False) for flag in batch.columns[:-1]]
 
     def count_cells(batch: pa.RecordBatch) -> np.ndarray:
-        _, cells, groups = place(batch)
-        return np.vstack([_count(cells[:, members], edges.value) for members in groups])
+        cells = _cells(_by_feature(batch["features"], width), edges.value)
+        return np.vstack([_count(cells.compress(members, axis=1), edges.value) for members in groups_of(batch)])
 
     counts = _collect_sum(rows, count_cells, (len(conditions) * width, _cell_count(edges.value)))
     counts = counts.reshape(len(conditions), width, -1).astype(np.int64)
@@ -60,10 +61,12 @@ def feature_quantiles(epochs: EpochFeatures, wanted: Mapping[str, tuple[float, s
     targets = [(counts[group].cumsum(axis=1) <= rank).sum(axis=1) for group, rank in probes]
 
     def inner_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values, cells, groups in map(place, batches):
-            for probe, ((group, _), target) in enumerate(zip(probes, targets)):
-                inside = (cells == np.where(target % 2, -1, target)[:, None]) & groups[group]
-                found = [np.full(inside.sum(), probe), inside.nonzero()[0], values[inside]]
+        bounds = [_inner_bounds(edges.value, target) for target in targets]
+        for batch in in_pieces(batches, _EPOCHS_AT_ONCE):
+            values, groups = to_matrix(batch["features"], width), groups_of(batch)
+            for probe, ((group, _), (lower, upper)) in enumerate(zip(probes, bounds)):
+                inside = np.flatnonzero((values > lower) & (values < upper) & groups[group][:, None])
+                found = [np.full(len(inside), probe), inside % width, values.take(inside)]
                 yield pa.record_batch(found, names=["probe", "feature_no", "value"])
 
     keys = ["probe", "feature_no"]
@@ -162,6 +165,12 @@ def _cells(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return 2 * below + (np.take_along_axis(edges, np.minimum(below, edges.shape[1] - 1), axis=1) == values)
 
 
+def _inner_bounds(edges: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per feature, the edges on both sides of its cell. For the cell of an edge they are equal, and enclose nothing."""
+    padded, features = np.pad(edges, ((0, 0), (1, 1)), constant_values=(-np.inf, np.inf)), np.arange(len(edges))
+    return padded[features, (cells + 1) // 2], padded[features, cells // 2 + 1]
+
+
 def _count(cells: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(row, minlength=_cell_count(edges)) for row in cells])
 
@@ -191,7 +200,10 @@ def _sum_matrices(rows: DataFrame, measure: Callable, shape: tuple[int, int]) ->
             yield pa.record_batch([used, from_matrix(total[used])], names=["number", "totals"])
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_rows(sum(map(measure, batches), np.zeros(shape)))
+        total = np.zeros(shape)
+        for batch in in_pieces(batches, _EPOCHS_AT_ONCE):
+            total += measure(batch)
+        return as_rows(total)
 
     def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
