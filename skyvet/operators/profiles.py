@@ -1,13 +1,19 @@
 """What the features look like, with no model involved: by class, by log and by satellite."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyvet.functions.arrays import to_matrix
 from skyvet.operators.features import EpochFeatures
 from skyvet.operators.ranks import feature_quantiles
 from skyvet.operators.series import channel_rows
 from skyvet.operators.sky import EPOCH_LABEL, LEAST_DEVIATION, with_epoch_statistics
 from skyvet.operators.windows import physics_residuals
+from skyvet.primitives.moments import column_moments
 from skyvet.primitives.quantiles import exact_quantiles
 from skyvet.primitives.sketches import approx_array_quantiles
 from skyvet.workspace import materialize
@@ -49,16 +55,7 @@ def approx_feature_ranges(epochs: EpochFeatures, rank_error: float = 0.005) -> D
 
 def feature_drift(training: EpochFeatures, scoring: EpochFeatures) -> DataFrame:
     """Per feature of either set, how far its mean has moved since training, in training deviations."""
-
-    def moments(epochs: EpochFeatures, side: str) -> DataFrame:
-        return (
-            epochs.values()
-            .groupBy("feature_no")
-            .agg(F.avg("value").alias(f"{side}_mean"), F.stddev_samp("value").alias(f"{side}_std"))
-            .select(epochs.feature_name(), f"{side}_mean", f"{side}_std")
-        )
-
-    both = moments(training, "train").join(moments(scoring, "scoring"), "feature", "full")
+    both = _feature_moments(training, "train").join(_feature_moments(scoring, "scoring"), "feature", "full")
     shift = f"IF(train_std >= {LEAST_DEVIATION}, (scoring_mean - train_mean) / train_std, NULL)"
     return both.withColumn("mean_shift", F.expr(shift))
 
@@ -86,3 +83,27 @@ def satellite_profile(log: DataFrame) -> DataFrame:
         )
     )
     return totals.join(medians, keys, "left")
+
+
+def _feature_moments(epochs: EpochFeatures, side: str) -> DataFrame:
+    """Each feature's mean and sample deviation. A task reduces its epochs to one row per feature."""
+    width = len(epochs.names)
+
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, mean, squares = column_moments(to_matrix(batch["features"], width) for batch in batches)
+        if count:
+            columns = {"feature_no": np.arange(width, dtype=np.int32), "epochs": np.full(width, count)}
+            yield pa.record_batch(columns | {"mean": mean, "squares": squares})
+
+    parts = epochs.map_batches(task_moments, "feature_no INT, epochs LONG, mean DOUBLE, squares DOUBLE")
+    total, count, least, greatest = (
+        F.expr(aggregate).over(Window.partitionBy("feature_no"))
+        for aggregate in ("sum(epochs * mean)", "sum(epochs)", "min(mean)", "max(mean)")
+    )
+    variance = "try_divide(sum(squares + epochs * pow(mean - pooled, 2)), sum(epochs) - 1)"
+    return (
+        parts.withColumn("pooled", F.least(F.greatest(total / count, least), greatest))
+        .groupBy("feature_no")
+        .agg(F.max("pooled").alias(f"{side}_mean"), F.sqrt(F.expr(variance)).alias(f"{side}_std"))
+        .select(epochs.feature_name(), f"{side}_mean", f"{side}_std")
+    )

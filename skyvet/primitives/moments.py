@@ -79,6 +79,18 @@ def summarize_runs(read: Callable[[str], np.ndarray], starts: np.ndarray, arrays
     return results
 
 
+def column_moments(matrices: Iterable[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Inside a task, the number of rows of all ``matrices``, and each column's mean and sum of squared deviations."""
+    count, mean, squares = 0, np.zeros(1), np.zeros(1)
+    for values in filter(len, matrices):
+        with np.errstate(all="ignore"):
+            own_mean = np.clip(values.mean(axis=0), values.min(axis=0), values.max(axis=0))
+            offset, share = own_mean - mean, len(values) / (count + len(values))
+            squares = squares + ((values - own_mean) ** 2).sum(axis=0) + count * share * offset * offset
+            count, mean = count + len(values), mean + share * offset
+    return count, mean, squares
+
+
 class _Summary:
     """The steps from rows through moments to the statistics that ``arrays`` asks for."""
 
