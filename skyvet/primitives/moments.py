@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from skyvet.functions.arrays import from_matrix, to_matrix
+from skyvet.functions.arrays import from_matrix, in_pieces, to_matrix
 
 # Where each statistic lies in the result of _statistics. A condition counts as 1 or 0.
 _PLANES = {"mean": 0, "std": 1, "max": 2, "any": 2, "min": 3, "range": 4, "sum": 5, "count": 5, "zero": 6}
@@ -22,6 +22,9 @@ _PLANES = {"mean": 0, "std": 1, "max": 2, "any": 2, "min": 3, "range": 4, "sum":
 _MOMENT_COUNT = 5
 _Keyed = tuple[pa.RecordBatch, np.ndarray]
 
+# Merging holds a dozen copies of its moments, so a batch is taken in pieces of about this many values.
+_VALUES_PER_PIECE = 65_536
+
 _Arrays = Mapping[str, Sequence[tuple[str, str]]]
 _Reducers = Mapping[str, Callable[[pa.Array], pa.Array]]
 
@@ -130,9 +133,10 @@ class _Summary:
     ) -> DataFrame:
         """Sort each partition, ``merge`` the moments that are ``read`` from it and ``write`` the arrays ``names``."""
         keys, merge = self.keys, merge or _merge_sorted
+        height = max(_VALUES_PER_PIECE // len(self.columns), 1)
 
         def reduce_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = ((batch.select(keys), read(batch)) for batch in batches if batch.num_rows)
+            parts = ((batch.select(keys), read(batch)) for batch in in_pieces(batches, height))
             for groups, moments in merge(parts):
                 results = [from_matrix(matrix.T) for matrix in write(moments)]
                 yield pa.record_batch([*groups.columns, *results], names=[*keys, *names])
