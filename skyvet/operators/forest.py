@@ -111,7 +111,7 @@ class Forest:
         """Add two arrays by feature: the ``path_splits`` on it that an epoch passes, and their ``path_gains``."""
         width = len(epochs.names)
         halves = {"path_gains": F.slice("_totals", 1, width), "path_splits": F.slice("_totals", width + 1, width)}
-        summed = self._sum_over_trees(epochs, partial(path_totals, width=width), keep_features=True, in_batches=False)
+        summed = self._sum_over_trees(epochs, partial(path_totals, width=width), keep_features=True, in_batches=True)
         return summed.withColumns(halves).drop("_totals")
 
     def _sum_over_trees(
