@@ -76,9 +76,9 @@ def summarize_runs(read: Callable[[str], np.ndarray], starts: np.ndarray, arrays
         for row, (statistic, column) in zip(result, pairs):
             uses.setdefault(column, []).append((row, _PLANES[statistic]))
     for column, rows in uses.items():
-        statistics = _statistics(_merge(_of_values(read(column)[None]), starts))
+        statistics = _statistics(_of_runs(read(column), starts))
         for row, plane in rows:
-            row[:] = statistics[plane, 0]
+            row[:] = statistics[plane]
     return results
 
 
@@ -207,6 +207,23 @@ def _of_values(values: np.ndarray) -> np.ndarray:
     return np.stack([present, np.where(present, values, 0.0), np.zeros_like(values), extreme, extreme])
 
 
+def _of_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The moments of the values from each of ``starts`` up to the next, without forming those of single values."""
+    moments, sizes = np.empty((_MOMENT_COUNT, len(starts))), np.diff(starts, append=len(values))
+    absent = np.flatnonzero(~np.isfinite(values))
+    values = values.astype(float)
+    with np.errstate(all="ignore"):
+        moments[0] = sizes - np.bincount(starts.searchsorted(absent, "right") - 1, minlength=len(starts))
+        values[absent] = 0
+        moments[1] = np.add.reduceat(values, starts)
+        values[absent] = np.nan
+        moments[3], moments[4] = np.fmax.reduceat(values, starts), np.fmin.reduceat(values, starts)
+        values -= np.repeat(_mean(moments), sizes)
+        values[absent] = 0
+        moments[2] = np.add.reduceat(values**2, starts)
+    return moments
+
+
 def _mean(moments: np.ndarray) -> np.ndarray:
     """The mean, held within the extremes so that equal values have no deviation however large they are."""
     count, total, _, greatest, least = moments
