@@ -30,6 +30,9 @@ _MOST_EDGES = 1_024
 
 _EPOCHS_AT_ONCE = 4_096
 
+# So many values fit the processor's cache.
+_VALUES_AT_ONCE = 16_384
+
 
 def feature_quantiles(epochs: EpochFeatures, wanted: Mapping[str, tuple[float, str]]) -> DataFrame:
     """One row per ``feature_no`` with the exact ``wanted`` quantiles, each a level and an SQL condition on epochs.
@@ -161,8 +164,19 @@ def _cell_count(edges: np.ndarray) -> int:
 
 def _cells(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each value's cell. Odd cells hold the value of an edge, and even ones what lies between two edges."""
-    below = np.stack([np.searchsorted(along, row) for along, row in zip(edges, values)])
-    return 2 * below + (np.take_along_axis(edges, np.minimum(below, edges.shape[1] - 1), axis=1) == values)
+    # One bisection takes its steps for many values together, so there is no branch to mispredict.
+    span = 2 ** edges.shape[1].bit_length()
+    padded = np.pad(edges, ((0, 0), (0, span - edges.shape[1])), constant_values=np.inf).ravel()
+    cells = np.empty(values.shape, np.min_scalar_type(_cell_count(edges)))
+    at_once = max(_VALUES_AT_ONCE // values.shape[1], 1)
+    for first in range(0, len(values), at_once):
+        some = values[first : first + at_once]
+        origins = (first + np.arange(len(some))[:, None]) * span
+        below = np.repeat(origins, some.shape[1], axis=1)
+        for power in reversed(range(edges.shape[1].bit_length())):
+            below += (padded[2**power - 1 :].take(below, mode="wrap") < some) * np.uint16(2**power)
+        cells[first : first + at_once] = 2 * (below - origins) + (padded.take(below, mode="wrap") == some)
+    return cells
 
 
 def _inner_bounds(edges: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
