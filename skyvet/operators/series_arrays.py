@@ -22,6 +22,7 @@ from skyvet.schema import EPOCH
 
 _SLICE_KEYS = ["receiver_id", SLICE]
 _ROWS_PER_RESULT = 2_048
+_LARGE_SLICE_LINES = 25_000
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -106,15 +107,29 @@ def _map_slices(lines: DataFrame, step: Callable, schema: StructType | str, then
         for batch in filter(len, batches):
             last = int(run_starts(batch.select(_SLICE_KEYS))[-1])
             if last or (held and any(held[-1][key][-1] != batch[key][0] for key in _SLICE_KEYS)):
-                complete, held = pa.concat_batches([*held, batch[:last]]), []
-                yield from step(complete)
+                held.append(batch[:last])
+                yield from _drained(held, step)
             held.append(batch[last:])
         if held:
-            yield from step(pa.concat_batches(held))
+            yield from _drained(held, step)
 
     return lines.mapInArrow(chained(map_slices, then) if then else map_slices, schema)
 
 
+def _drained(held: list[pa.RecordBatch], step: Callable) -> Iterator[pa.RecordBatch]:
+    """Empty ``held`` into one batch and apply ``step`` to it. No copy of the lines outlives its use."""
+    lines = pa.concat_batches(held)
+    held.clear()
+    # Workers are reused, and their allocators would each keep the memory of the largest slice that they ever met.
+    pools = (pa.default_memory_pool(), pa.system_memory_pool()) if len(lines) > _LARGE_SLICE_LINES else ()
+    for pool in pools:
+        pool.release_unused()
+    yield from step(lines)
+    del lines
+    for pool in pools:
+        pool.release_unused()
+
+
 def chained(first: BatchStep, second: BatchStep) -> BatchStep:
     """Both steps as one, which plans show under the name of the second."""
 
